@@ -1,7 +1,12 @@
-"""Text-to-type parsing for CRM extract fields, as native Spark column expressions.
+"""Text-to-type parsing for CRM extract fields, as native Spark expressions.
 
 Every raw field arrives as text. These builders null the export's null tokens,
 test whether a field can be typed, and type it, without leaving the JVM.
+
+Each rule is written once as Spark SQL expression text over a column name
+(``*_sql``) and wrapped as a ``Column`` with ``F.expr``: a wide table's rules
+then reach the JVM as one expression per column instead of one remote call
+per literal, which keeps plan construction fast.
 """
 
 from __future__ import annotations
@@ -34,60 +39,100 @@ NULL_TOKENS = [
 ]
 
 # Plain decimal number: optional sign, digits, optional point followed by digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = "^[+-]?[0-9]+([.][0-9]+)?$"
 # Timestamp: date, 'T' or space, time, optional fraction, optional zone suffix.
 TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+    "(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 )
 # Zone suffix dropped to keep the written wall-clock time.
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ZONE_SUFFIX_PATTERN = "(Z|[+-][0-9]{2}:?[0-9]{2})$"
 # Spellings of a valid flag, compared after lower-casing.
 FLAG_SPELLINGS = ["true", "false", "1", "0"]
 TRUE_SPELLINGS = ["true", "1"]
 
 
-def is_null_token(c: Column) -> Column:
-    """True when the field equals one of the null tokens (null stays null)."""
-    return c.isin(NULL_TOKENS)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKEN_LIST = ", ".join(_literal(t) for t in NULL_TOKENS)
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_token_sql(c: str) -> str:
+    return f"({c} IN ({_TOKEN_LIST}))"
+
+
+def clean_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END"
+
+
+def valid_sql(c: str, kind: str) -> str:
+    if kind in ("number", "integer"):
+        return f"({c} RLIKE {_literal(NUMBER_PATTERN)})"
+    if kind == "flag":
+        return f"(lower({c}) IN ({', '.join(_literal(s) for s in FLAG_SPELLINGS)}))"
+    if kind == "time":
+        return f"({c} RLIKE {_literal(TIME_PATTERN)})"
+    return "true"
+
 
+def invalid_sql(c: str, kind: str) -> str:
+    """True for a raw field that is neither null, nor a null token, nor
+    typeable as ``kind``; never null. No null token is a valid number, flag
+    or time, so the test reads the raw text directly."""
+    if kind == "text":
+        return "false"
+    return f"coalesce(NOT {valid_sql(c, kind)} AND NOT {null_token_sql(c)}, false)"
 
-def null_tokens_to_null(c: Column) -> Column:
-    """The field, or null when it is a null token."""
-    return F.when(~is_null_token(c), c)
 
+def typed_sql(c: str, kind: str) -> str:
+    """A valid (or null) field typed as ``kind``."""
+    if kind == "number":
+        return f"try_cast({c} AS DOUBLE)"
+    if kind == "integer":
+        # Read as a number, then rounded half to even ('29.7' and '30.5' give 30).
+        return f"CAST(bround(try_cast({c} AS DOUBLE), 0) AS INT)"
+    if kind == "flag":
+        trues = ", ".join(_literal(s) for s in TRUE_SPELLINGS)
+        return f"CASE WHEN lower({c}) IN ({trues}) THEN true WHEN {c} IS NOT NULL THEN false END"
+    if kind == "time":
+        # The zone suffix is dropped, not applied: the wall-clock time is kept,
+        # so no value moves to another day or month whatever the session zone.
+        return (
+            f"try_cast(replace(regexp_replace({c}, {_literal(ZONE_SUFFIX_PATTERN)}, ''), 'T', ' ') "
+            "AS TIMESTAMP_NTZ)"
+        )
+    return c
 
-def is_valid_number(c: Column) -> Column:
-    return c.rlike(NUMBER_PATTERN)
 
+def is_null_token(c: str) -> Column:
+    return F.expr(null_token_sql(quoted(c)))
 
-def is_valid_flag(c: Column) -> Column:
-    return F.lower(c).isin(FLAG_SPELLINGS)
 
+def null_tokens_to_null(c: str) -> Column:
+    return F.expr(clean_sql(quoted(c)))
 
-def is_valid_time(c: Column) -> Column:
-    return c.rlike(TIME_PATTERN)
 
+def is_valid_number(c: str) -> Column:
+    return F.expr(valid_sql(quoted(c), "number"))
 
-def to_double(c: Column) -> Column:
-    return c.try_cast("double")
 
+def field_is_invalid(c: str, kind: str) -> Column:
+    return F.expr(invalid_sql(quoted(c), kind))
 
-def to_int_half_even(c: Column) -> Column:
-    """Number text to int, rounding half to even ('29.7' and '30.5' give 30)."""
-    return F.bround(c.try_cast("double"), 0).cast("int")
 
+def typed(c: str, kind: str) -> Column:
+    return F.expr(typed_sql(quoted(c), kind))
 
-def to_flag(c: Column) -> Column:
-    low = F.lower(c)
-    return F.when(low.isin(TRUE_SPELLINGS), F.lit(True)).when(low.isNotNull(), F.lit(False))
 
+def to_double(c: str) -> Column:
+    return typed(c, "number")
 
-def to_wallclock(c: Column) -> Column:
-    """Timestamp text to timestamp_ntz holding the written wall-clock time.
 
-    Any zone suffix is dropped rather than applied, so no value moves to
-    another day or month whatever the session time zone.
-    """
-    text = F.regexp_replace(F.regexp_replace(c, ZONE_SUFFIX_PATTERN, ""), "T", " ")
-    return text.try_cast("timestamp_ntz")
+def to_wallclock(c: str) -> Column:
+    return typed(c, "time")

@@ -14,16 +14,7 @@ from pretlake.functions import parsing, rules
 
 
 def _typed(header: str, kind: str) -> Column:
-    c = F.col(f"`{header}`")
-    if kind == "number":
-        return parsing.to_double(c)
-    if kind == "integer":
-        return parsing.to_int_half_even(c)
-    if kind == "flag":
-        return parsing.to_flag(c)
-    if kind == "time":
-        return parsing.to_wallclock(c)
-    return c
+    return parsing.typed(header, kind)
 
 
 def _lineage(df: DataFrame, table: str, load_time: str | None) -> list[Column]:

@@ -266,7 +266,7 @@ FROM silver_offers GROUP BY partenaire_id
 """
 
 SOURCE_PERFORMANCE_SQL = """
-, joined AS (
+WITH joined AS (
   SELECT o.*, p.proposition_id FROM silver_opportunities o
   LEFT JOIN silver_offers p ON o.opportunity_id = p.opportunity_id
 ), g AS (
@@ -293,7 +293,7 @@ FROM g
 """
 
 SOURCE_PERFORMANCE_PER_APPLICATION_SQL = """
-, per_app AS (
+WITH per_app AS (
   SELECT opportunity_id, count(DISTINCT proposition_id) AS n_offers FROM silver_offers
   WHERE opportunity_id IS NOT NULL GROUP BY 1
 ), keyed AS (
@@ -341,7 +341,7 @@ FROM silver_opportunities GROUP BY ALL
 """
 
 RATES_BY_PROFILE_SQL = """
-, keyed AS (
+WITH keyed AS (
   SELECT *, {age} AS segment_age, {income} AS segment_revenus, {debt} AS segment_endettement FROM silver_offers
 )
 SELECT categorie_professionnelle, contrat_travail, segment_age, segment_revenus, segment_endettement,

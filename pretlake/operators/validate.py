@@ -8,8 +8,6 @@ can be traced back without failing the whole load.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +20,12 @@ QUARANTINE_COLUMNS = ["Id", "LastModifiedDate", "field", "value"]
 def clean_tokens(raw: DataFrame) -> DataFrame:
     """Turn null tokens into nulls in every text column; other values unchanged."""
     return raw.select(
-        *[
-            parsing.null_tokens_to_null(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`")
-            for c, t in raw.dtypes
-        ]
+        *[parsing.null_tokens_to_null(c).alias(c) if t == "string" else F.col(parsing.quoted(c)) for c, t in raw.dtypes]
     )
 
 
-def field_is_invalid(value: Column, kind: str) -> Column:
-    """True for a raw field that is neither null, nor a null token, nor
-    typeable as ``kind``. No null token is a valid number, flag or time, so the
-    test reads the raw text directly; it is never null."""
-    if kind in ("number", "integer"):
-        ok = parsing.is_valid_number(value)
-    elif kind == "flag":
-        ok = parsing.is_valid_flag(value)
-    elif kind == "time":
-        ok = parsing.is_valid_time(value)
-    else:
-        return F.lit(False)
-    return F.coalesce(~ok & ~parsing.is_null_token(value), F.lit(False))
+def _any_invalid_sql(kinds: dict[str, str]) -> str:
+    return " OR ".join(parsing.invalid_sql(parsing.quoted(h), k) for h, k in kinds.items())
 
 
 def split_valid(raw: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, DataFrame]:
@@ -51,18 +35,19 @@ def split_valid(raw: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, DataF
     boolean expression, so the accepted path stays in whole-stage code
     generation; the per-field breakdown is built for rejected rows only.
     """
-    invalid = {h: field_is_invalid(F.col(f"`{h}`"), k) for h, k in kinds.items()}
-    any_invalid = reduce(lambda a, b: a | b, invalid.values())
-    accepted = clean_tokens(raw.where(~any_invalid))
-    candidates = [
-        F.when(bad, F.struct(F.lit(h).alias("field"), F.col(f"`{h}`").alias("value"))) for h, bad in invalid.items()
-    ]
+    any_invalid = _any_invalid_sql(kinds)
+    accepted = clean_tokens(raw.where(f"NOT ({any_invalid})"))
+    candidates = ", ".join(
+        f"CASE WHEN {parsing.invalid_sql(parsing.quoted(h), k)} "
+        f"THEN named_struct('field', '{h}', 'value', {parsing.quoted(h)}) END"
+        for h, k in kinds.items()
+    )
     quarantine = (
         raw.where(any_invalid)
         .select(
-            parsing.null_tokens_to_null(F.col("Id")).alias("Id"),
-            parsing.null_tokens_to_null(F.col("LastModifiedDate")).alias("LastModifiedDate"),
-            F.explode(F.array(*candidates)).alias("bad"),
+            parsing.null_tokens_to_null("Id").alias("Id"),
+            parsing.null_tokens_to_null("LastModifiedDate").alias("LastModifiedDate"),
+            F.expr(f"explode(array({candidates}))").alias("bad"),
         )
         .where(F.col("bad").isNotNull())
         .select("Id", "LastModifiedDate", "bad.field", "bad.value")
@@ -72,8 +57,7 @@ def split_valid(raw: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, DataF
 
 def rejected_rows(raw: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """Raw rows with at least one invalid field (each counted once)."""
-    invalid = [field_is_invalid(F.col(f"`{h}`"), k) for h, k in kinds.items()]
-    return raw.where(reduce(lambda a, b: a | b, invalid))
+    return raw.where(_any_invalid_sql(kinds))
 
 
 def validate_opportunities(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,6 +68,6 @@ def validate_offers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_valid(raw, schemas.kinds(schemas.OFFER_COLUMNS))
 
 
-def invalid_count(raw: DataFrame, kinds: dict[str, str]) -> dict[str, Column]:
+def invalid_count(kinds: dict[str, str]) -> dict[str, Column]:
     """Per-field count expressions of invalid values, for profiling."""
-    return {h: F.count_if(field_is_invalid(F.col(f"`{h}`"), k)) for h, k in kinds.items()}
+    return {h: F.count_if(parsing.field_is_invalid(h, k)) for h, k in kinds.items()}

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pretlake.operators import bronze, silver, validate
+from pretlake.operators import bronze, silver, validate, versions
 from pretlake.sources import extracts
 
 # Load time of the extracts (taken at midnight on 2025-01-01).
@@ -26,13 +26,18 @@ class Layers:
     load_time: str | None = DEFAULT_LOAD_TIME
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, load_time: str | None = DEFAULT_LOAD_TIME) -> "Layers":
-        """Layers over the Parquet extracts stored in ``folder``."""
-        return cls(
-            extracts.extract_table(spark, folder, extracts.APPLICATIONS),
-            extracts.extract_table(spark, folder, extracts.OFFERS),
-            load_time,
-        )
+    def from_folder(
+        cls, spark: SparkSession, folder: str, load_time: str | None = DEFAULT_LOAD_TIME, current: bool = False
+    ) -> "Layers":
+        """Layers over the Parquet extracts stored in ``folder``.
+
+        With ``current`` the applications are first reduced to the current
+        version of each id.
+        """
+        apps = extracts.extract_table(spark, folder, extracts.APPLICATIONS)
+        if current:
+            apps = versions.dedupe_opportunities(apps)
+        return cls(apps, extracts.extract_table(spark, folder, extracts.OFFERS), load_time)
 
     @cached_property
     def _applications_split(self) -> tuple[DataFrame, DataFrame]:
