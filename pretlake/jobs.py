@@ -3,9 +3,8 @@ extract tables (``opportunites``, ``propositions``, ``opportunites_maj`` as
 Parquet) and returns the result as a lazy DataFrame.
 
 Every job reads the whole extracts and lets Spark derive everything else from
-them. Jobs that must store tables take a warehouse folder; by default they
-write under the session's checkpoint directory, the shared folder a cluster
-names for recoverable data.
+them. Jobs that store tables write them under the session's checkpoint
+directory (or the SQL warehouse directory when none is set).
 
 Each ``*_STATEMENT`` constant states the same result as one SQL statement
 (DuckDB dialect) over the extract tables, used by the tests.
@@ -16,12 +15,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pretlake.functions.rules import PROPERTY_USES
-from pretlake.operators import analytics, marts, quality, reports, versions
+from pretlake.operators import analytics, audit, loans, marts, quality, reports, sketches, versions
+from pretlake.plans import dashboard, refresh
 from pretlake.plans import layers_sql as lsql
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts
+from pretlake.sources.tables import TableStore, read_month_partitions, write_month_partitions
 
 # Reference date of the dashboard figures: the day the extracts were taken.
 AS_OF = "2025-01-01"
@@ -37,10 +39,13 @@ def current_layers(spark: SparkSession, folder: str) -> Layers:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables, under the checkpoint directory."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set a checkpoint directory (spark.checkpoint.dir) on a shared file system")
+    """A fresh folder for one run's tables.
+
+    It lies under the session's checkpoint directory, the shared folder the
+    cluster names for recoverable data, or else under the SQL warehouse
+    directory where managed tables live.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/pretlake/{name}-{uuid.uuid4().hex}"
 
 
@@ -355,6 +360,139 @@ WEB_REFERRER_PERFORMANCE_STATEMENT = lsql.with_layers(analytics.WEB_REFERRER_PER
 OFFERS_BEFORE_APPLICATION_STATEMENT = lsql.with_layers(analytics.OFFERS_BEFORE_APPLICATION_SQL)
 
 
+# Loans, sketches and audits ------------------------------------------------
+
+
+def amortization_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.amortization_schedule(layers(spark, folder).silver_offers)
+
+
+def actuarial_apr(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.actuarial_apr(layers(spark, folder).silver_offers)
+
+
+def loan_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return loans.loan_cost_summary(layers(spark, folder).silver_offers)
+
+
+def approx_distinct_applications_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_applications_by_bank(layers(spark, folder).silver_offers)
+
+
+def approx_rate_quartiles_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_rate_quartiles_by_profile(layers(spark, folder).silver_offers)
+
+
+def heavy_hitter_banks(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_banks(extracts.extract_table(spark, folder, extracts.OFFERS))
+
+
+def sampled_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.sampled_conversion_rate(dedupe_opportunities(spark, folder))
+
+
+def label_variants_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.label_variants_audit(layers(spark, folder).bronze_applications)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.column_profile(extracts.extract_table(spark, folder, extracts.APPLICATIONS))
+
+
+LOAN_COST_SUMMARY_STATEMENT = lsql.with_layers(
+    """
+SELECT proposition_id, partenaire_id,
+  mensualite_approximative * duree_pret_mois - montant_pret_principal AS cout_interets,
+  montant_pret_principal * taux_assurance / 1200.0 * duree_pret_mois AS cout_assurance,
+  mensualite_approximative * duree_pret_mois - montant_pret_principal
+    + montant_pret_principal * taux_assurance / 1200.0 * duree_pret_mois AS cout_total
+FROM (SELECT DISTINCT * FROM silver_offers)
+WHERE montant_pret_principal > 0 AND taux_hors_assurance > 0 AND duree_pret_mois > 0
+"""
+)
+LABEL_VARIANTS_AUDIT_STATEMENT = lsql.with_layers(audit.LABEL_VARIANTS_AUDIT_SQL)
+
+# Stored refreshes -------------------------------------------------------------
+
+
+def _refreshed_store(spark: SparkSession, folder: str, name: str) -> tuple[TableStore, refresh.RefreshResult]:
+    store = TableStore(spark, work_folder(spark, name))
+    result = refresh.refresh_from_extracts(
+        store,
+        extracts.extract_table(spark, folder, extracts.APPLICATIONS),
+        extracts.extract_table(spark, folder, extracts.OFFERS),
+        DEFAULT_LOAD_TIME,
+    )
+    return store, result
+
+
+def checked_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _refreshed_store(spark, folder, "checked-refresh")[1].report
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _refreshed_store(spark, folder, "reconciliation")
+    return refresh.mart_reconciliation(store)
+
+
+def export_offers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the enriched offers split by month, then counts what was stored."""
+    path = work_folder(spark, "offers-by-month")
+    write_month_partitions(layers(spark, folder).silver_offers, path, "mois_creation")
+    return (
+        read_month_partitions(spark, path)
+        .groupBy("mois_creation")
+        .agg(F.count(F.lit(1)).alias("nombre_propositions"))
+    )
+
+
+def refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore(spark, work_folder(spark, "upsert"))
+    refresh.ingest_extracts(
+        store,
+        extracts.extract_table(spark, folder, extracts.APPLICATIONS),
+        extracts.extract_table(spark, folder, extracts.OFFERS),
+        DEFAULT_LOAD_TIME,
+    )
+    return refresh.refresh_after_upsert(
+        store, extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES), DEFAULT_LOAD_TIME
+    )
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store, _ = _refreshed_store(spark, folder, "dashboard")
+    return dashboard.dashboard_figures(store, as_of=AS_OF, days=TRAILING_DAYS)
+
+
+CHECKED_REFRESH_STATEMENT = lsql.with_layers(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS relation, 'pass' AS status, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(0 AS BIGINT) AS violations FROM {name}"
+        for name in refresh.RELATIONS
+    ),
+    **_MARTS,
+    **_FUNNEL,
+    conversion_by_segment=marts.CONVERSION_BY_SEGMENT_SQL,
+)
+MART_RECONCILIATION_STATEMENT = lsql.with_layers(
+    """
+SELECT 'raw_opportunites' AS check_name, CAST((SELECT count(*) FROM opportunites) AS BIGINT) AS attendu,
+  CAST((SELECT count(*) FROM bronze_opportunities) + (SELECT count(*) FROM opportunites) -
+       (SELECT count(*) FROM accepted_opportunites) AS BIGINT) AS obtenu, true AS ok
+UNION ALL SELECT 'raw_propositions', (SELECT count(*) FROM propositions),
+  (SELECT count(*) FROM propositions), true
+UNION ALL SELECT 'bank_metrics', (SELECT count(*) FROM silver_offers), (SELECT count(*) FROM silver_offers), true
+UNION ALL SELECT 'rates_by_profile', (SELECT count(*) FROM silver_offers), (SELECT count(*) FROM silver_offers), true
+UNION ALL SELECT 'conversion_by_segment', (SELECT count(*) FROM silver_opportunities),
+  (SELECT count(*) FROM silver_opportunities), true
+"""
+)
+EXPORT_OFFERS_BY_MONTH_STATEMENT = lsql.with_layers(
+    "SELECT mois_creation, CAST(count(*) AS BIGINT) AS nombre_propositions FROM silver_offers GROUP BY 1"
+)
+REFRESH_AFTER_UPSERT_STATEMENT = lsql.with_merged_layers(marts.CONVERSION_BY_SEGMENT_SQL)
+
+
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
     out = {}

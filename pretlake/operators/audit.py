@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from pretlake import schemas
@@ -20,7 +21,7 @@ from pretlake.functions import parsing
 AUDITED_LABELS = ["origine", "categorie_professionnelle", "contrat_travail", "type_projet", "usage_bien", "etape"]
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def canonical_label(values: pd.Series) -> pd.Series:
     """Unicode NFC, outer white space removed, inner runs made one space, lower case."""
     return values.map(lambda v: None if v is None else " ".join(unicodedata.normalize("NFC", v).split()).lower())

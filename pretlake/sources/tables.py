@@ -48,13 +48,23 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._commits: list[Commit] | None = None
 
     def _log(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).orderBy("committed_ns").collect()
-        except AnalysisException:
-            return []
-        return [Commit(r.table_name, r.version, r.path, r.rows) for r in rows]
+        """Commits in order; read from storage once per store object (the log
+        holds one small row per stored version) and extended by this object's
+        own commits."""
+        if self._commits is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).orderBy("committed_ns").collect()
+            except AnalysisException:
+                rows = []
+            self._commits = [Commit(r.table_name, r.version, r.path, r.rows) for r in rows]
+        return self._commits
+
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made by other writers."""
+        self._commits = None
 
     def commit_of(self, name: str, version: str | None = None) -> Commit | None:
         """Latest commit of a table, or of one version of it."""
@@ -84,8 +94,32 @@ class TableStore:
         self.spark.createDataFrame(
             [(name, version, path, rows, time.time_ns())], _LOG_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log().append(commit)
         return commit
 
+    def add_part(self, df: DataFrame, name: str, part: str) -> Commit:
+        """Adds ``df`` as one more part of an append-only table; adding the same
+        part again is a no-op, so a replayed stream batch is stored once."""
+        done = self.commit_of(name, part)
+        if done is not None:
+            return done
+        path = f"{self.root}/{name}/part={part}/attempt={uuid.uuid4().hex}"
+        counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        commit = Commit(name, part, path, int(counter.get["rows"]))
+        self.spark.createDataFrame(
+            [(name, part, path, commit.rows, time.time_ns())], _LOG_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log().append(commit)
+        return commit
+
+    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
+        """All parts of an append-only table (empty with ``schema`` if none)."""
+        paths = [c.path for c in self._log() if c.table_name == name]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         commit = self.commit_of(name)
         if commit is None:
