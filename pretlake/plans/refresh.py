@@ -11,6 +11,7 @@ failing one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,35 +116,39 @@ def _builders(store: TableStore, load_time: str) -> dict[str, Callable[[], DataF
     }
 
 
+# Relations in dependency levels: those of one level read only earlier levels
+# and are written concurrently, as parallel Spark jobs.
+LEVELS = [
+    ["bronze_opportunities", "bronze_offers"],
+    ["silver_opportunities", "silver_offers"],
+    ["bank_metrics", "source_performance", "conversion_by_segment", "rates_by_profile"],
+]
+
+
 def checked_refresh(
     store: TableStore,
     load_time: str,
     overrides: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     after_write: Callable[[str], None] | None = None,
+    parallelism: int = 4,
 ) -> RefreshResult:
     """Rebuild bronze, silver and the marts from the stored raw tables, with checks.
 
     ``overrides`` maps a relation to a function applied to its built rows
     before storing (for instance to reproduce a damaged table); ``after_write``
-    is called with each relation's name once it is stored. Reading the raw
-    tables, quarantines are stored alongside bronze. A relation whose declared
+    is called with each relation's name once it is stored. Quarantines of the
+    rejected raw rows are stored alongside bronze. A relation whose declared
     checks fail is marked 'fail' and the relations reading it are 'skipped'.
+    Relations of one dependency level are built concurrently.
     """
     version = version_of(load_time)
     build = _builders(store, load_time)
     overrides = overrides or {}
-    for raw_name, quarantine, kinds in (
-        (schemas.RAW_APPLICATIONS, QUARANTINE_APPLICATIONS, schemas.kinds(schemas.APPLICATION_COLUMNS)),
-        (schemas.RAW_OFFERS, QUARANTINE_OFFERS, schemas.kinds(schemas.OFFER_COLUMNS)),
-    ):
+
+    def write_quarantine(raw_name: str, quarantine: str, kinds: dict[str, str]) -> None:
         store.replace(validate.split_valid(store.read(raw_name), kinds)[1], quarantine, version)
-    statuses: dict[str, str] = {}
-    report = []
-    for name in RELATIONS:
-        if any(statuses.get(dep) in ("fail", "skipped") for dep in INPUTS[name]):
-            statuses[name] = "skipped"
-            report.append((name, "skipped", None, 0))
-            continue
+
+    def write_relation(name: str) -> tuple[str, int, int]:
         df = build[name]()
         if name in overrides:
             df = overrides[name](df)
@@ -151,12 +156,33 @@ def checked_refresh(
         if after_write is not None:
             after_write(name)
         violations = 0
-        declared = [c for c in quality.DECLARED_CHECKS if c.relation == name]
-        if declared:
+        if any(c.relation == name for c in quality.DECLARED_CHECKS):
             results = quality.run_checks(name, store.read(name)).collect()
             violations = int(sum(r.violations for r in results))
-        statuses[name] = "fail" if violations else "pass"
-        report.append((name, statuses[name], commit.rows, violations))
+        return ("fail" if violations else "pass", commit.rows, violations)
+
+    statuses: dict[str, str] = {}
+    outcome: dict[str, tuple] = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        side = [
+            pool.submit(write_quarantine, schemas.RAW_APPLICATIONS, QUARANTINE_APPLICATIONS,
+                        schemas.kinds(schemas.APPLICATION_COLUMNS)),
+            pool.submit(write_quarantine, schemas.RAW_OFFERS, QUARANTINE_OFFERS, schemas.kinds(schemas.OFFER_COLUMNS)),
+        ]
+        for level in LEVELS:
+            running = {}
+            for name in level:
+                if any(statuses.get(dep) in ("fail", "skipped") for dep in INPUTS[name]):
+                    statuses[name] = "skipped"
+                    outcome[name] = ("skipped", None, 0)
+                else:
+                    running[name] = pool.submit(write_relation, name)
+            for name, future in running.items():
+                outcome[name] = future.result()
+                statuses[name] = outcome[name][0]
+        for future in side:
+            future.result()
+    report = [(name, *outcome[name]) for name in RELATIONS]
     return RefreshResult(store.spark.createDataFrame(report, REPORT_SCHEMA), statuses)
 
 

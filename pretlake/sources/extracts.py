@@ -18,13 +18,27 @@ OFFERS = "propositions"
 APPLICATION_UPDATES = "opportunites_maj"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it yields fewer splits than cores.
+
+    Parsing and validating text fields is CPU-heavy. A scan of many files or
+    row groups already has at least one split per core and is left untouched
+    (no shuffle); a small extract stored as a single row group would otherwise
+    be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 def extract_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return parquet_scan(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def csv_reader(spark: SparkSession, multi_line: bool = True):

@@ -13,6 +13,7 @@ place for audit and can be expired by the operator's own retention policy.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -49,11 +50,18 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
         self._commits: list[Commit] | None = None
+        # Commit-log appends share one output folder, so writers of the same
+        # store object take turns; table data is written in parallel.
+        self._lock = threading.RLock()
 
     def _log(self) -> list[Commit]:
         """Commits in order; read from storage once per store object (the log
         holds one small row per stored version) and extended by this object's
         own commits."""
+        with self._lock:
+            return self._load_log()
+
+    def _load_log(self) -> list[Commit]:
         if self._commits is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).orderBy("committed_ns").collect()
@@ -89,14 +97,17 @@ class TableStore:
         path = f"{self.root}/{name}/version={version}/attempt={uuid.uuid4().hex}"
         counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(counter.get["rows"])
-        commit = Commit(name, version, path, rows)
-        self.spark.createDataFrame(
-            [(name, version, path, rows, time.time_ns())], _LOG_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log().append(commit)
+        commit = Commit(name, version, path, int(counter.get["rows"]))
+        self._append_log(commit)
         return commit
 
+    def _append_log(self, commit: Commit) -> None:
+        with self._lock:
+            self.spark.createDataFrame(
+                [(commit.table_name, commit.version, commit.path, commit.rows, time.time_ns())], _LOG_SCHEMA
+            ).coalesce(1).write.mode("append").parquet(self.log_path)
+            self._load_log().append(commit)
+
     def add_part(self, df: DataFrame, name: str, part: str) -> Commit:
         """Adds ``df`` as one more part of an append-only table; adding the same
         part again is a no-op, so a replayed stream batch is stored once."""
@@ -107,10 +118,7 @@ class TableStore:
         counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         commit = Commit(name, part, path, int(counter.get["rows"]))
-        self.spark.createDataFrame(
-            [(name, part, path, commit.rows, time.time_ns())], _LOG_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log().append(commit)
+        self._append_log(commit)
         return commit
 
     def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
