@@ -164,3 +164,30 @@ def offer_eligibility(status: Column) -> Column:
 def percent(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator, null for a zero denominator."""
     return F.try_divide(numerator.cast("double") * 100.0, denominator.cast("double"))
+
+
+def load_time_key(loaded_at: Column) -> Column:
+    """A load time 'yyyy-MM-dd HH:mm:ss' as the number yyyyMMddHHmmss.
+
+    Both sort the same way, and a numeric maximum keeps aggregations on
+    Spark's hash-based path, where a maximum over strings would force a
+    sort-based aggregation.
+    """
+    return F.regexp_replace(loaded_at, "[^0-9]", "").cast("long")
+
+
+def load_time_text(key: Column) -> Column:
+    """Inverse of ``load_time_key``."""
+    digits = F.lpad(key.cast("string"), 14, "0")
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(digits, start, length)
+
+    text = F.concat(part(1, 4), F.lit("-"), part(5, 2), F.lit("-"), part(7, 2), F.lit(" "),
+                    part(9, 2), F.lit(":"), part(11, 2), F.lit(":"), part(13, 2))
+    return F.when(key.isNotNull(), text)
+
+
+def latest_load_time(loaded_at: Column) -> Column:
+    """Aggregate: the latest load time, as text."""
+    return load_time_text(F.max(load_time_key(loaded_at)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pretlake.functions.rules import PROPERTY_USES
-from pretlake.operators import analytics, audit, loans, marts, quality, reports, sketches, versions
+from pretlake.operators import analytics, audit, loans, marts, quality, reports, silver, sketches, versions
 from pretlake.plans import dashboard, refresh
 from pretlake.plans import layers_sql as lsql
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
@@ -493,10 +493,186 @@ EXPORT_OFFERS_BY_MONTH_STATEMENT = lsql.with_layers(
 REFRESH_AFTER_UPSERT_STATEMENT = lsql.with_merged_layers(marts.CONVERSION_BY_SEGMENT_SQL)
 
 
+# Single rules and measure groups ------------------------------------------------
+#
+# Each business rule and each group of mart measures, on its own: the key, the
+# rule's inputs and its result, so a single rule can be checked or reused.
+
+
+def _rule(layer: str, key: str, columns: list[str]):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(layers(spark, folder), layer).select(key, *columns)
+
+    return job
+
+
+def _measures(mart, keys: list[str], columns: list[str]):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return mart(spark, folder).select(*keys, *columns)
+
+    return job
+
+
+sales_phase = _rule("silver_applications", "opportunity_id", ["etape", "phase_commerciale"])
+total_loan = _rule("silver_applications", "opportunity_id", ["montant_pret_principal", "montant_total_pret"])
+age_segment = _rule("silver_applications", "opportunity_id", ["age_emprunteur", "segment_age"])
+income_segment = _rule("silver_applications", "opportunity_id", ["total_revenus", "segment_revenus"])
+employment_segment = _rule(
+    "silver_applications", "opportunity_id", ["contrat_travail", "categorie_professionnelle", "segment_emploi"]
+)
+converted_flag = _rule("silver_applications", "opportunity_id", ["etape", "is_converted"])
+has_offers_flag = _rule("silver_applications", "opportunity_id", ["total_propositions", "has_propositions"])
+calendar_keys = _rule("silver_applications", "opportunity_id", ["date_creation", "mois_creation", "annee_creation"])
+all_in_rate = _rule(
+    "silver_offers", "proposition_id", ["taux_hors_assurance", "taux_assurance", "taux_effectif_global"]
+)
+monthly_payment = _rule(
+    "silver_offers",
+    "proposition_id",
+    ["montant_pret_principal", "taux_hors_assurance", "duree_pret_mois", "mensualite_approximative"],
+)
+rate_band = _rule("silver_offers", "proposition_id", ["taux_hors_assurance", "categorie_taux"])
+offer_source = _rule("silver_offers", "proposition_id", ["etape_source", "source_proposition"])
+offer_eligibility = _rule("silver_offers", "proposition_id", ["etape_source", "eligibilite"])
+normalize_project_type = _rule("bronze_applications", "opportunity_id", ["type_projet"])
+
+
+def debt_segment(spark: SparkSession, folder: str) -> DataFrame:
+    offers = marts.with_profile_keys(layers(spark, folder).silver_offers)
+    return offers.select("proposition_id", "taux_endettement", "segment_endettement")
+
+
+def offers_with_application(spark: SparkSession, folder: str) -> DataFrame:
+    lay = layers(spark, folder)
+    joined = silver.offers_with_application(lay.bronze_offers, lay.bronze_applications)
+    return joined.select("proposition_id", "opportunity_id", F.col("_app_origine").alias("origine_opportunite"))
+
+
+def applications_with_offers(spark: SparkSession, folder: str) -> DataFrame:
+    lay = layers(spark, folder)
+    return marts.applications_with_offers(lay.silver_applications, lay.silver_offers).select(
+        "opportunity_id", "proposition_id"
+    )
+
+
+_BANK = ["partenaire_id"]
+_FUNNEL_KEYS = ["origine", "mois_acquisition"]
+_TERMS = ["count_duree_15ans_ou_moins", "count_duree_15_20ans", "count_duree_20_25ans", "count_duree_plus_25ans"]
+MEASURE_GROUPS = {
+    "bank_volumes": (bank_metrics, _BANK, ["nombre_propositions", "nombre_opportunites"]),
+    "bank_average_rates": (
+        bank_metrics, _BANK, ["taux_moyen_hors_assurance", "taux_moyen_assurance", "taux_moyen_effectif_global"]
+    ),
+    "bank_segment_rates": (
+        bank_metrics,
+        _BANK,
+        ["taux_moyen_residence_principale", "taux_moyen_investissement_locatif", "taux_moyen_salarie_prive",
+         "taux_moyen_fonctionnaire"],
+    ),
+    "bank_term_histogram": (bank_metrics, _BANK, _TERMS),
+    "bank_amount_stats": (bank_metrics, _BANK, ["montant_min", "montant_max", "montant_moyen"]),
+    "bank_eligibility_share": (bank_metrics, _BANK, ["pourcentage_eligibilite"]),
+    "bank_activity_span": (
+        bank_metrics, _BANK, ["premiere_proposition", "derniere_proposition", "derniere_mise_a_jour"]
+    ),
+    "source_conversion": (
+        source_performance, _FUNNEL_KEYS, ["nombre_opportunites", "nombre_converties", "taux_conversion"]
+    ),
+    "source_offer_coverage": (
+        source_performance,
+        _FUNNEL_KEYS,
+        ["opportunites_avec_propositions", "taux_generation_propositions", "ratio_propositions_par_opportunite"],
+    ),
+    "source_value": (
+        source_performance,
+        _FUNNEL_KEYS,
+        ["montant_moyen_pret", "esperance_gain_total", "esperance_gain_moyen_par_opportunite", "gain_realise"],
+    ),
+    "segment_conversion": (
+        conversion_by_segment, marts.CONVERSION_KEYS, ["total_opportunites", "nombre_converties", "taux_conversion"]
+    ),
+    "segment_offer_coverage": (
+        conversion_by_segment, marts.CONVERSION_KEYS, ["nombre_avec_propositions", "taux_generation_propositions"]
+    ),
+    "segment_value": (
+        conversion_by_segment,
+        marts.CONVERSION_KEYS,
+        ["montant_moyen_converties", "montant_moyen_global", "esperance_gain_total",
+         "esperance_gain_moyen_opportunites_converties"],
+    ),
+    "profile_rate_stats": (
+        rates_by_profile,
+        marts.PROFILE_KEYS,
+        ["taux_moyen_hors_assurance", "taux_min_hors_assurance", "taux_max_hors_assurance"],
+    ),
+    "profile_rate_quartiles": (rates_by_profile, marts.PROFILE_KEYS, ["taux_q1", "taux_median", "taux_q3"]),
+    "profile_volumes": (
+        rates_by_profile,
+        marts.PROFILE_KEYS,
+        ["taux_moyen_assurance", "nombre_propositions", "nombre_opportunites", "nombre_banques",
+         "derniere_date_proposition"],
+    ),
+    "mart_freshness": (rates_by_profile, marts.PROFILE_KEYS, ["derniere_mise_a_jour"]),
+}
+
+bank_volumes = _measures(*MEASURE_GROUPS["bank_volumes"])
+bank_average_rates = _measures(*MEASURE_GROUPS["bank_average_rates"])
+bank_segment_rates = _measures(*MEASURE_GROUPS["bank_segment_rates"])
+bank_term_histogram = _measures(*MEASURE_GROUPS["bank_term_histogram"])
+bank_amount_stats = _measures(*MEASURE_GROUPS["bank_amount_stats"])
+bank_eligibility_share = _measures(*MEASURE_GROUPS["bank_eligibility_share"])
+bank_activity_span = _measures(*MEASURE_GROUPS["bank_activity_span"])
+source_conversion = _measures(*MEASURE_GROUPS["source_conversion"])
+source_offer_coverage = _measures(*MEASURE_GROUPS["source_offer_coverage"])
+source_value = _measures(*MEASURE_GROUPS["source_value"])
+segment_conversion = _measures(*MEASURE_GROUPS["segment_conversion"])
+segment_offer_coverage = _measures(*MEASURE_GROUPS["segment_offer_coverage"])
+segment_value = _measures(*MEASURE_GROUPS["segment_value"])
+profile_rate_stats = _measures(*MEASURE_GROUPS["profile_rate_stats"])
+profile_rate_quartiles = _measures(*MEASURE_GROUPS["profile_rate_quartiles"])
+profile_volumes = _measures(*MEASURE_GROUPS["profile_volumes"])
+mart_freshness = _measures(*MEASURE_GROUPS["mart_freshness"])
+
+
+def _subset_statement(statement_sql: str, keys: list[str], columns: list[str], **relations: str) -> str:
+    return lsql.with_layers(
+        f"SELECT {', '.join(keys + columns)} FROM final_relation", **relations, final_relation=statement_sql
+    )
+
+
+_MART_SQL = {
+    bank_metrics: marts.BANK_METRICS_SQL,
+    source_performance: marts.SOURCE_PERFORMANCE_SQL,
+    conversion_by_segment: marts.CONVERSION_BY_SEGMENT_SQL,
+    rates_by_profile: marts.RATES_BY_PROFILE_SQL,
+}
+MEASURE_STATEMENTS = {
+    name: _subset_statement(_MART_SQL[mart], keys, cols) for name, (mart, keys, cols) in MEASURE_GROUPS.items()
+}
+RULE_STATEMENTS = {
+    "sales_phase": lsql.with_layers("SELECT opportunity_id, etape, phase_commerciale FROM silver_opportunities"),
+    "total_loan": lsql.with_layers(
+        "SELECT opportunity_id, montant_pret_principal, montant_total_pret FROM silver_opportunities"
+    ),
+    "age_segment": lsql.with_layers("SELECT opportunity_id, age_emprunteur, segment_age FROM silver_opportunities"),
+    "income_segment": lsql.with_layers(
+        "SELECT opportunity_id, total_revenus, segment_revenus FROM silver_opportunities"
+    ),
+    "rate_band": lsql.with_layers("SELECT proposition_id, taux_hors_assurance, categorie_taux FROM silver_offers"),
+    "offer_eligibility": lsql.with_layers("SELECT proposition_id, etape_source, eligibilite FROM silver_offers"),
+    "monthly_payment": lsql.with_layers(
+        "SELECT proposition_id, montant_pret_principal, taux_hors_assurance, duree_pret_mois, "
+        "mensualite_approximative FROM silver_offers"
+    ),
+}
+
+
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
     out = {}
     for name, value in globals().items():
         if name.endswith("_STATEMENT"):
             out[name[: -len("_STATEMENT")].lower()] = value
+    out.update(MEASURE_STATEMENTS)
+    out.update(RULE_STATEMENTS)
     return out

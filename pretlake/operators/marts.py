@@ -49,7 +49,7 @@ def bank_metrics(silver_offers: DataFrame) -> DataFrame:
         ),
         F.min("date_creation").alias("premiere_proposition"),
         F.max("date_creation").alias("derniere_proposition"),
-        F.max(schemas.LOADED_AT).alias("derniere_mise_a_jour"),
+        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
     )
 
 
@@ -103,7 +103,7 @@ def source_performance(silver_apps: DataFrame, silver_offers: DataFrame) -> Data
         F.avg("montant_total_pret").alias("montant_moyen_pret"),
         F.sum(gain).alias("esperance_gain_total"),
         F.sum(F.when(won, F.coalesce(gain, F.lit(0.0))).otherwise(F.lit(0.0))).alias("gain_realise"),
-        F.max(schemas.LOADED_AT).alias("derniere_mise_a_jour"),
+        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
     )
     return _funnel_ratios(agg)
 
@@ -132,7 +132,7 @@ def source_performance_per_application(silver_apps: DataFrame, silver_offers: Da
         F.sum(gain).alias("_gain"),
         F.sum(F.when(won, F.coalesce(gain, F.lit(0.0))).otherwise(F.lit(0.0))).alias("_won_gain"),
         F.max("_n_offers").alias("_n_offers"),
-        F.max(schemas.LOADED_AT).alias("_loaded"),
+        F.max(rules.load_time_key(F.col(schemas.LOADED_AT))).alias("_loaded"),
     )
     app_id = F.col("opportunity_id")
     agg = per_pair.groupBy("origine", "mois_acquisition").agg(
@@ -143,7 +143,7 @@ def source_performance_per_application(silver_apps: DataFrame, silver_offers: Da
         F.try_divide(F.sum("_amount_sum"), F.sum("_amount_n").cast("double")).alias("montant_moyen_pret"),
         F.sum("_gain").alias("esperance_gain_total"),
         F.sum("_won_gain").alias("gain_realise"),
-        F.max("_loaded").alias("derniere_mise_a_jour"),
+        rules.load_time_text(F.max("_loaded")).alias("derniere_mise_a_jour"),
     )
     return _funnel_ratios(agg)
 
@@ -165,7 +165,7 @@ def conversion_by_segment(silver_apps: DataFrame) -> DataFrame:
         F.avg("montant_total_pret").alias("montant_moyen_global"),
         F.sum("esperance_gain_plateforme").alias("esperance_gain_total"),
         _avg_where(won, F.col("esperance_gain_plateforme")).alias("esperance_gain_moyen_opportunites_converties"),
-        F.max(schemas.LOADED_AT).alias("derniere_mise_a_jour"),
+        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
     )
     return agg.select(
         *CONVERSION_KEYS,
@@ -219,7 +219,7 @@ def rates_by_profile(silver_offers: DataFrame) -> DataFrame:
         F.countDistinct("opportunity_id").alias("nombre_opportunites"),
         F.countDistinct("partenaire_id").alias("nombre_banques"),
         F.max("date_creation").alias("derniere_date_proposition"),
-        F.max(schemas.LOADED_AT).alias("derniere_mise_a_jour"),
+        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
     )
     return agg.select(
         *PROFILE_KEYS,

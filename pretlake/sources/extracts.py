@@ -53,6 +53,8 @@ def csv_reader(spark: SparkSession, multi_line: bool = True):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
@@ -76,13 +78,19 @@ def offers_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_extract_csv(df: DataFrame, path: str) -> None:
-    """Writes a table as a headed, quoted CSV extract (quotes doubled, UTF-8)."""
+    """Writes a table as a headed, quoted CSV extract (quotes doubled, UTF-8).
+
+    Values are written byte for byte: the writer's default trimming of
+    leading and trailing spaces is turned off.
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("emptyValue", "")
         .csv(path)

@@ -50,6 +50,8 @@ def read_extract_stream(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(folder)
     )
@@ -212,7 +214,7 @@ def _partials(offers: DataFrame) -> DataFrame:
             "elig": F.count_if(F.col("eligibilite") == "Éligible"),
             "first": F.min("date_creation"),
             "last": F.max("date_creation"),
-            "loaded": F.max(schemas.LOADED_AT),
+            "loaded": F.max(rules.load_time_key(F.col(schemas.LOADED_AT))),
         }
     )
     return offers.groupBy("partenaire_id").agg(*[e.alias(k) for k, e in aggs.items()])
@@ -264,7 +266,7 @@ def _scorecard(partials: DataFrame, pairs: DataFrame) -> DataFrame:
         rules.percent(F.col("elig"), F.col("n")).alias("pourcentage_eligibilite"),
         F.col("first").alias("premiere_proposition"),
         F.col("last").alias("derniere_proposition"),
-        F.col("loaded").alias("derniere_mise_a_jour"),
+        rules.load_time_text(F.col("loaded")).alias("derniere_mise_a_jour"),
     )
 
 
