@@ -63,6 +63,61 @@ def exact_median(value: Column) -> Column:
     return F.percentile(value, 0.5)
 
 
+def bucketed_quantiles(
+    df: DataFrame, groups: list[str], value: str, fractions: list[float], width: float, names: list[str]
+) -> DataFrame:
+    """Exact quantiles (linear interpolation at position p*(n-1)) per group,
+    with memory bounded whatever the size of a group.
+
+    Values are first counted per (group, bucket of ``width``); cumulative counts
+    over a group's buckets locate the bucket of each needed order statistic.
+    Only the rows of those buckets are then counted per distinct value, so no
+    task ever holds more than the distinct values of one bucket of one group.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    rows = rows.withColumn("_b", F.floor(F.col("_v") / width))
+    hist = rows.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_group = Window.partitionBy(*groups)
+    ordered = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumns(
+        {"_before": F.coalesce(F.sum("_c").over(ordered), F.lit(0)), "_n": F.sum("_c").over(per_group)}
+    )
+    # The order statistics needed: floor and ceiling of each position.
+    stats = []
+    for i, p in enumerate(fractions):
+        pos = (F.col("_n") - 1) * p
+        stats.append(F.struct(F.lit(i).alias("_q"), F.lit(0).alias("_side"), F.floor(pos).alias("_r"), pos.alias("_pos")))
+        stats.append(F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"), F.ceil(pos).alias("_r"), pos.alias("_pos")))
+    wanted = hist.select(*groups, "_b", "_before", "_c", F.explode(F.array(*stats)).alias("_s")).select(
+        *groups, "_b", "_before", "_s._q", "_s._side", "_s._r", "_s._pos"
+    ).where((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_c")))
+    wanted = wanted.withColumn("_rank_in_bucket", F.col("_r") - F.col("_before"))
+    buckets = wanted.select(*groups, "_b").distinct()
+    keys = groups + ["_b"]
+    in_buckets = rows.join(buckets, [rows[k].eqNullSafe(buckets[k]) for k in keys], "left_semi")
+    values = in_buckets.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("_below", F.coalesce(F.sum("_k").over(within), F.lit(0))).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_v", "_k", "_below"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [
+        F.col("_rank_in_bucket") >= F.col("_below"),
+        F.col("_rank_in_bucket") < F.col("_below") + F.col("_k"),
+    ]
+    picked = wanted.join(values, cond, "inner").select(*groups, "_q", "_side", "_pos", "_v")
+    per_quantile = picked.groupBy(*groups, "_q").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
+        F.max("_pos").alias("_pos"),
+    )
+    interpolated = per_quantile.withColumn(
+        "_value", F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
+    )
+    return interpolated.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(name) for i, name in enumerate(names)]
+    )
+
+
 def application_offer_summary(silver_offers: DataFrame) -> DataFrame:
     rate = F.col("taux_hors_assurance")
     return (
@@ -149,12 +204,17 @@ def bank_response_time(bronze_offers: DataFrame, bronze_apps: DataFrame) -> Data
         F.col("partenaire_id").isNotNull() & F.col("opportunity_id").isNotNull() & F.col("date_creation").isNotNull()
     ).distinct()
     dates = application_first_dates(bronze_apps)
-    joined = offers.join(dates, offers["opportunity_id"] == dates["_app_id"], "inner")
-    delay = hours_between(F.col("_app_date"), F.col("date_creation"))
-    return joined.groupBy("partenaire_id").agg(
-        F.count(F.lit(1)).alias("nombre_propositions"),
-        F.avg(delay).alias("delai_moyen_heures"),
-        exact_median(delay).alias("delai_median_heures"),
+    joined = offers.join(dates, offers["opportunity_id"] == dates["_app_id"], "inner").select(
+        "partenaire_id", hours_between(F.col("_app_date"), F.col("date_creation")).alias("_delay")
+    )
+    # Delays are continuous (second resolution), so the exact median is taken
+    # through one-hour buckets rather than a per-bank buffer of every delay.
+    medians = bucketed_quantiles(joined, ["partenaire_id"], "_delay", [0.5], 1.0, ["delai_median_heures"])
+    stats = joined.groupBy("partenaire_id").agg(
+        F.count(F.lit(1)).alias("nombre_propositions"), F.avg("_delay").alias("delai_moyen_heures")
+    )
+    return stats.join(medians, stats["partenaire_id"].eqNullSafe(medians["partenaire_id"]), "left").select(
+        stats["partenaire_id"], "nombre_propositions", "delai_moyen_heures", "delai_median_heures"
     )
 
 
