@@ -411,6 +411,7 @@ WHERE montant_pret_principal > 0 AND taux_hors_assurance > 0 AND duree_pret_mois
 """
 )
 LABEL_VARIANTS_AUDIT_STATEMENT = lsql.with_layers(audit.LABEL_VARIANTS_AUDIT_SQL)
+COLUMN_PROFILE_STATEMENT = audit.COLUMN_PROFILE_SQL
 
 # Stored refreshes -------------------------------------------------------------
 

@@ -100,3 +100,30 @@ WITH l AS (
 SELECT column_name, forme_canonique, valeur, n FROM k
 QUALIFY count(*) OVER (PARTITION BY column_name, forme_canonique) >= 2
 """
+
+
+def _column_profile_sql() -> str:
+    from pretlake.plans import layers_sql
+
+    kinds = {h: k for h, _, k in schemas.APPLICATION_COLUMNS}
+    invalid_cases = " ".join(
+        f"WHEN '{h}' THEN {layers_sql.invalid_sql_of('v', kinds[h])}" for h in schemas.APPLICATION_HEADERS
+        if kinds.get(h, "text") != "text"
+    )
+    token = f"v IN ({layers_sql.TOKENS_SQL})"
+    cols = ", ".join('"' + h + '"' for h in schemas.APPLICATION_HEADERS)
+    return f"""
+WITH l AS (
+  SELECT column_name, v FROM (SELECT {cols} FROM opportunites)
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN ({cols}))
+)
+SELECT column_name, CAST(count(*) AS BIGINT) AS lignes, CAST(count_if(v IS NULL) AS BIGINT) AS nuls,
+  CAST(count_if({token}) AS BIGINT) AS jetons_nuls,
+  CAST(count_if(CASE column_name {invalid_cases} ELSE false END) AS BIGINT) AS invalides,
+  CAST(count(DISTINCT CASE WHEN NOT {token} THEN v END) AS BIGINT) AS distincts,
+  CAST(max(CASE WHEN NOT {token} THEN length(v) END) AS INTEGER) AS longueur_max
+FROM l GROUP BY 1
+"""
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
