@@ -52,11 +52,12 @@ FLAG_SPELLINGS = ["true", "false", "1", "0"]
 TRUE_SPELLINGS = ["true", "1"]
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-_TOKEN_LIST = ", ".join(_literal(t) for t in NULL_TOKENS)
+_TOKEN_LIST = ", ".join(sql_literal(t) for t in NULL_TOKENS)
 
 
 def quoted(name: str) -> str:
@@ -73,11 +74,11 @@ def clean_sql(c: str) -> str:
 
 def valid_sql(c: str, kind: str) -> str:
     if kind in ("number", "integer"):
-        return f"({c} RLIKE {_literal(NUMBER_PATTERN)})"
+        return f"({c} RLIKE {sql_literal(NUMBER_PATTERN)})"
     if kind == "flag":
-        return f"(lower({c}) IN ({', '.join(_literal(s) for s in FLAG_SPELLINGS)}))"
+        return f"(lower({c}) IN ({', '.join(sql_literal(s) for s in FLAG_SPELLINGS)}))"
     if kind == "time":
-        return f"({c} RLIKE {_literal(TIME_PATTERN)})"
+        return f"({c} RLIKE {sql_literal(TIME_PATTERN)})"
     return "true"
 
 
@@ -98,13 +99,13 @@ def typed_sql(c: str, kind: str) -> str:
         # Read as a number, then rounded half to even ('29.7' and '30.5' give 30).
         return f"CAST(bround(try_cast({c} AS DOUBLE), 0) AS INT)"
     if kind == "flag":
-        trues = ", ".join(_literal(s) for s in TRUE_SPELLINGS)
+        trues = ", ".join(sql_literal(s) for s in TRUE_SPELLINGS)
         return f"CASE WHEN lower({c}) IN ({trues}) THEN true WHEN {c} IS NOT NULL THEN false END"
     if kind == "time":
         # The zone suffix is dropped, not applied: the wall-clock time is kept,
         # so no value moves to another day or month whatever the session zone.
         return (
-            f"try_cast(replace(regexp_replace({c}, {_literal(ZONE_SUFFIX_PATTERN)}, ''), 'T', ' ') "
+            f"try_cast(replace(regexp_replace({c}, {sql_literal(ZONE_SUFFIX_PATTERN)}, ''), 'T', ' ') "
             "AS TIMESTAMP_NTZ)"
         )
     return c

@@ -6,39 +6,36 @@ text is kept byte for byte except the one project-type spelling rewrite.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pretlake import schemas
 from pretlake.functions import parsing, rules
 
 
-def _typed(header: str, kind: str) -> Column:
-    return parsing.typed(header, kind)
+def _typed_exprs(mapping: list[tuple[str, str, str]]) -> list[str]:
+    """One SQL expression per bronze column, sent to the JVM in one call."""
+    return [f"{parsing.typed_sql(parsing.quoted(h), k)} AS {n}" for h, n, k in mapping]
 
 
-def _lineage(df: DataFrame, table: str, load_time: str | None) -> list[Column]:
-    """Lineage columns: stamped with ``load_time`` when given, else carried over
-    from a raw table that already holds them."""
+def _lineage_exprs(df: DataFrame, load_time: str | None) -> list[str]:
+    """Load time stamped with ``load_time`` when given, else carried over from
+    a raw table that already holds it; the source column is added after."""
     if load_time is not None or schemas.LOADED_AT not in df.columns:
-        loaded = F.lit(load_time).cast("string")
-    else:
-        loaded = F.col(schemas.LOADED_AT)
-    return [loaded.alias(schemas.LOADED_AT), F.lit(table).alias(schemas.SOURCE_FILE)]
+        value = "CAST(NULL AS STRING)" if load_time is None else parsing.sql_literal(load_time)
+        return [f"{value} AS {schemas.LOADED_AT}", f"'' AS {schemas.SOURCE_FILE}"]
+    return [schemas.LOADED_AT, f"'' AS {schemas.SOURCE_FILE}"]
 
 
 def bronze_opportunities(accepted: DataFrame, load_time: str | None = None) -> DataFrame:
     """46 business columns plus lineage, one row per accepted raw row."""
-    cols = []
-    for header, name, kind in schemas.APPLICATION_COLUMNS:
-        expr = _typed(header, kind)
-        if name == "type_projet":
-            expr = rules.normalize_project_type(expr)
-        cols.append(expr.alias(name))
-    return accepted.select(*cols, *_lineage(accepted, schemas.RAW_APPLICATIONS, load_time))
+    typed = accepted.selectExpr(*_typed_exprs(schemas.APPLICATION_COLUMNS), *_lineage_exprs(accepted, load_time))
+    return typed.withColumn("type_projet", rules.normalize_project_type(F.col("type_projet"))).withColumn(
+        schemas.SOURCE_FILE, F.lit(schemas.RAW_APPLICATIONS)
+    )
 
 
 def bronze_offers(accepted: DataFrame, load_time: str | None = None) -> DataFrame:
     """Eight business columns plus lineage, one row per accepted raw row."""
-    cols = [_typed(h, k).alias(n) for h, n, k in schemas.OFFER_COLUMNS]
-    return accepted.select(*cols, *_lineage(accepted, schemas.RAW_OFFERS, load_time))
+    typed = accepted.selectExpr(*_typed_exprs(schemas.OFFER_COLUMNS), *_lineage_exprs(accepted, load_time))
+    return typed.withColumn(schemas.SOURCE_FILE, F.lit(schemas.RAW_OFFERS))

@@ -18,10 +18,16 @@ QUARANTINE_COLUMNS = ["Id", "LastModifiedDate", "field", "value"]
 
 
 def clean_tokens(raw: DataFrame) -> DataFrame:
-    """Turn null tokens into nulls in every text column; other values unchanged."""
-    return raw.select(
-        *[parsing.null_tokens_to_null(c).alias(c) if t == "string" else F.col(parsing.quoted(c)) for c, t in raw.dtypes]
-    )
+    """Turn null tokens into nulls in every text column; other values unchanged.
+
+    The projection is sent as one list of SQL expressions (one call to the
+    JVM for the whole table).
+    """
+    exprs = [
+        f"{parsing.clean_sql(parsing.quoted(c))} AS {parsing.quoted(c)}" if t == "string" else parsing.quoted(c)
+        for c, t in raw.dtypes
+    ]
+    return raw.selectExpr(*exprs)
 
 
 def _any_invalid_sql(kinds: dict[str, str]) -> str:
