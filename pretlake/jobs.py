@@ -546,7 +546,7 @@ def debt_segment(spark: SparkSession, folder: str) -> DataFrame:
 def offers_with_application(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     joined = silver.offers_with_application(lay.bronze_offers, lay.bronze_applications)
-    return joined.select("proposition_id", "opportunity_id", F.col("_app_origine").alias("origine_opportunite"))
+    return joined.select("proposition_id", "opportunity_id", F.col("_app_origine_opportunite").alias("origine_opportunite"))
 
 
 def applications_with_offers(spark: SparkSession, folder: str) -> DataFrame:
