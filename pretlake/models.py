@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pretlake.functions import rules
 from pretlake import schemas
 from pretlake.operators import bronze, marts, validate, versions
-from pretlake.operators.sketches import attach_total
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts
 
@@ -132,8 +131,8 @@ PROFILE_NUMERIC = ["montant_pret_principal", "montant_apport_personnel", "total_
 def _trend(train: DataFrame) -> DataFrame:
     """Least-squares line of rate against month over the latest training
     months, as a one-row frame (intercept, slope)."""
-    last = train.agg(F.max("_month").alias("_last"))
-    recent = attach_total(train, last).where(F.col("_month") > F.col("_last") - TREND_MONTHS)
+    last = train.agg(F.max("_month")).scalar()
+    recent = train.where(F.col("_month") > last - TREND_MONTHS)
     s = recent.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("_month").alias("sx"),
@@ -163,8 +162,10 @@ def offer_rate_predictions(silver_offers: DataFrame) -> DataFrame:
     # Market level: the month's mean rate for training months, the trend line
     # extrapolated for later months.
     monthly = train.groupBy(F.col("_month").alias("_m")).agg(F.avg("taux_hors_assurance").alias("_month_mean"))
-    with_trend = attach_total(offers, trend).join(monthly, F.col("_month") == F.col("_m"), "left")
-    level = F.coalesce(F.col("_month_mean"), F.col("_a") + F.col("_b") * F.col("_month"))
+    # Intercept and slope are scalar subqueries, computed once.
+    intercept, slope = trend.select("_a").scalar(), trend.select("_b").scalar()
+    with_trend = offers.join(monthly, F.col("_month") == F.col("_m"), "left")
+    level = F.coalesce(F.col("_month_mean"), intercept + slope * F.col("_month"))
     with_trend = _filled(
         with_trend.withColumn("_level", level).withColumn(
             "_spread", F.col("taux_hors_assurance") - F.col("_level")

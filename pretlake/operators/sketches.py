@@ -24,16 +24,6 @@ HEAVY_SHARE = 0.05
 SAMPLE_FRACTION = 0.1
 
 
-def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Adds the columns of a one-row ``total`` to every row.
-
-    The one-row side is broadcast through an equi-join on a constant key; its
-    size is fixed at one row whatever the data.
-    """
-    key = "_one"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(total.withColumn(key, F.lit(0))), key).drop(key)
-
-
 def approx_distinct_applications_by_bank(silver_offers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     return silver_offers.groupBy("partenaire_id").agg(
         F.count(F.lit(1)).alias("nombre_propositions"),
@@ -60,11 +50,10 @@ def heavy_hitter_banks(raw_offers: DataFrame, share: float = HEAVY_SHARE) -> Dat
     """Banks holding at least ``share`` of the offers naming a bank."""
     offers = raw_offers.where(F.col("Partenaire__c").isNotNull())
     counts = offers.groupBy(F.col("Partenaire__c").alias("partenaire_id")).agg(F.count(F.lit(1)).alias("_n"))
-    total = offers.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        attach_total(counts, total)
-        .where(F.col("_n") >= F.col("_total") * share)
-        .select("partenaire_id", F.col("_n").cast("double").alias("nombre_estime"))
+    # The total is a scalar subquery: computed once, then used as a value.
+    total = offers.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("_n") >= total * share).select(
+        "partenaire_id", F.col("_n").cast("double").alias("nombre_estime")
     )
 
 

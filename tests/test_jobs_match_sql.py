@@ -23,8 +23,13 @@ def test_job_matches_statement(spark, con, name):
     assert_matches_sql(df, con, STATEMENTS[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["bank_metrics", "source_performance", "silver_offers", "dedupe_opportunities"])
-def test_job_matches_statement_on_odd_rows(spark, name):
-    folder = f"{sf_dir('sf0.01')}/../odd"
-    df = getattr(jobs, name)(spark, folder)
-    assert_matches_sql(df, duck(folder), STATEMENTS[name])
+@pytest.fixture(scope="module")
+def odd_con():
+    return duck(sf_dir("odd"))
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_statement_on_odd_rows(spark, odd_con, name):
+    """The same on the small tables holding nulls, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, sf_dir("odd"))
+    assert_matches_sql(df, odd_con, STATEMENTS[name], ordered=name in ORDERED)
