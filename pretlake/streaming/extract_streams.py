@@ -6,10 +6,13 @@ how the files were split into micro-batches or on restarts:
 
 * ``ingest_offer_files`` appends raw offers through the Parquet file sink,
   whose commit log makes the output exactly-once across restarts;
-* ``current_offers`` and ``channel_funnel`` keep the latest version of every
-  id in Spark's checkpointed state store (a streaming ``max_by`` aggregation)
-  and append each batch's changed ids to a change table, stored once per
-  batch id, from which the current table is read;
+* ``current_offers`` keeps the latest version of every id in Spark's
+  checkpointed state store (a streaming ``max_by`` aggregation) and appends
+  each batch's changed ids to a change table, stored once per batch id, from
+  which the current table is read;
+* ``channel_funnel`` keeps each application's current version in
+  ``applyInPandasWithState`` state and adds each batch's moves between funnel
+  groups to the stored funnel;
 * ``bank_scorecard`` merges each batch's additive per-bank partial aggregates
   into a stored state table, plus the distinct (bank, application) pairs, and
   rewrites the small scorecard after every batch.
@@ -19,9 +22,11 @@ No watermark is set: late rows are never dropped.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pretlake import schemas
 from pretlake.functions import parsing, rules
@@ -139,37 +144,87 @@ def current_offers(
     )
 
 
+FUNNEL_TABLE = "entonnoir_canaux"
+_TRANSITION_SCHEMA = "origine string, mois_creation timestamp_ntz, converted int, delta int"
+_VERSION_STATE_SCHEMA = "version string, origine string, mois_creation timestamp_ntz, converted int"
+
+
+def _version_transitions(key, batches, state: GroupState):
+    """Per application id: keeps its current version in state and emits the
+    funnel changes when a newer version arrives (-1 for the group it leaves,
+    +1 for the group it joins); an older version arriving late emits nothing."""
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            row = pdf.sort_values("version").iloc[-1]
+            if best is None or row["version"] > best["version"]:
+                best = row
+    if best is None:
+        return
+    out = []
+    if state.exists:
+        version, origine, month, converted = state.get
+        if best["version"] <= version:
+            return
+        out.append((origine, month, converted, -1))
+    out.append((best["origine"], best["mois_creation"], int(best["is_converted"]), 1))
+    state.update((best["version"], best["origine"], best["mois_creation"], int(best["is_converted"])))
+    yield pd.DataFrame(out, columns=["origine", "mois_creation", "converted", "delta"])
+
+
 def channel_funnel(
     spark: SparkSession, source: str, store: TableStore, checkpoint: str, load_time: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Applications and wins per channel and creation month, over the latest
-    valid version of every application id; rewritten after each batch."""
+    valid version of every application id, updated after each batch.
+
+    Valid rows get the enriched layer's channel, month and conversion rules as
+    they arrive. A stateful operator keyed by application id
+    (``applyInPandasWithState``, checkpointed) turns each newer version into a
+    move between funnel groups; each batch's moves are summed per group and
+    added to the stored funnel, so a batch costs work in proportion to its own
+    rows, not to all applications seen so far. ``load_time`` is accepted for
+    symmetry with the batch jobs; the funnel carries no lineage column.
+    """
     kinds = schemas.kinds(schemas.APPLICATION_COLUMNS)
+    rows = validate.split_valid(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch), kinds)[0]
+    modified = F.date_format(parsing.to_wallclock("LastModifiedDate"), "yyyyMMddHHmmssSSSSSS")
+    versions_in = rows.select(
+        F.col("Id").alias("_id"),
+        F.concat(F.coalesce(modified, F.lit("")), F.lit("|"), F.col("LastModifiedDate")).alias("version"),
+        F.col("Origine__c").alias("origine"),
+        rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
+        rules.converted_flag(F.col("StageName")).alias("is_converted"),
+    )
+    moves = versions_in.groupBy("_id").applyInPandasWithState(
+        _version_transitions, _TRANSITION_SCHEMA, _VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
-    def valid_only(rows: DataFrame) -> DataFrame:
-        return validate.split_valid(rows, kinds)[0]
-
-    changes = "opportunites_courantes_changements"
-
-    def funnel_now() -> DataFrame:
-        current = _latest_of_changes(
-            store.read_parts(changes, _change_schema(schemas.APPLICATION_HEADERS)), schemas.APPLICATION_HEADERS
+    def add_moves(batch: DataFrame, batch_id: int) -> None:
+        part = f"{batch_id:012d}"
+        deltas = batch.groupBy("origine", "mois_creation").agg(
+            F.sum("delta").alias("nombre_opportunites"),
+            F.sum(F.col("delta") * F.col("converted")).alias("nombre_converties"),
         )
-        apps = silver.silver_opportunities(bronze.bronze_opportunities(current, load_time))
-        return apps.groupBy("origine", "mois_creation").agg(
-            F.countDistinct("opportunity_id").alias("nombre_opportunites"),
-            F.countDistinct(F.when(F.col("is_converted") == 1, F.col("opportunity_id"))).alias("nombre_converties"),
+        funnel = deltas
+        if store.exists(FUNNEL_TABLE):
+            funnel = store.read(FUNNEL_TABLE).unionByName(deltas)
+        merged = (
+            funnel.groupBy("origine", "mois_creation")
+            .agg(
+                F.sum("nombre_opportunites").cast("long").alias("nombre_opportunites"),
+                F.sum("nombre_converties").cast("long").alias("nombre_converties"),
+            )
+            .where(F.col("nombre_opportunites") > 0)
         )
+        store.replace(merged, FUNNEL_TABLE, part)
 
-    def after_batch(batch_id: int) -> None:
-        store.replace(funnel_now(), "entonnoir_canaux", f"{batch_id:012d}")
-
-    _keep_current(
-        spark, source, store, changes, schemas.APPLICATION_HEADERS, checkpoint, files_per_batch, valid_only, after_batch
+    _run(moves.writeStream.outputMode("append").foreachBatch(add_moves), checkpoint)
+    if store.exists(FUNNEL_TABLE):
+        return store.read(FUNNEL_TABLE)
+    return spark.createDataFrame(
+        [], "origine string, mois_creation timestamp_ntz, nombre_opportunites bigint, nombre_converties bigint"
     )
-    if store.exists("entonnoir_canaux"):
-        return store.read("entonnoir_canaux")
-    return funnel_now()
 
 
 # Bank scorecard -------------------------------------------------------------
