@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pretlake.functions import rules
-from pretlake import schemas
 from pretlake.operators import bronze, marts, validate, versions
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts

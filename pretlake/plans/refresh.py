@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -219,21 +220,55 @@ def _sum(df: DataFrame, column: str) -> int:
     return int(df.agg(F.coalesce(F.sum(column), F.lit(0))).first()[0])
 
 
-def refresh_after_upsert(store: TableStore, updates: DataFrame, load_time: str) -> DataFrame:
-    """Merge a re-export into the stored applications and rebuild the segment
-    conversion mart from the merged table.
+CURRENT_APPLICATIONS = "opportunites_courantes"
+CURRENT_SILVER = "silver_opportunities_courantes"
+
+
+def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    return [left[k].eqNullSafe(right[k]) for k in keys]
 
-    The merged applications are stored as ``opportunites_courantes``; the
-    mart is recomputed in full from them and replaces ``conversion_by_segment``.
+
+def refresh_after_upsert(store: TableStore, updates: DataFrame, load_time: str) -> DataFrame:
+    """Merge a re-export into the stored applications and bring the segment
+    conversion mart up to date.
+
+    The first merge starts from the raw applications; later ones from the
+    stored merged table (``opportunites_courantes``). The merged rows are
+    validated, typed and enriched under ``load_time`` and stored as
+    ``silver_opportunities_courantes``. When a mart over an earlier merge is
+    stored, only the segment groups that a re-exported id leaves or joins are
+    recomputed; the other groups keep their figures (their load time becomes
+    ``load_time``, as every merged row is restamped). The result equals a full
+    recomputation over the merged table. Each call stores new versions.
     """
-    version = version_of(load_time)
-    merged = versions.upsert_opportunities(store.read(schemas.RAW_APPLICATIONS), updates)
-    store.replace(merged, "opportunites_courantes", version)
-    accepted = validate.split_valid(
-        store.read("opportunites_courantes"), schemas.kinds(schemas.APPLICATION_COLUMNS)
-    )[0]
-    apps = silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time))
-    store.replace(marts.conversion_by_segment(apps), "conversion_by_segment", f"{version}-merged")
+    version = f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}"
+    previous = store.commit_of(CURRENT_APPLICATIONS)
+    base = store.read(CURRENT_APPLICATIONS) if previous else store.read(schemas.RAW_APPLICATIONS)
+    had_mart = previous is not None and store.exists(CURRENT_SILVER) and store.exists("conversion_by_segment")
+    store.replace(versions.upsert_opportunities(base, updates), CURRENT_APPLICATIONS, version)
+    accepted = validate.split_valid(store.read(CURRENT_APPLICATIONS), schemas.kinds(schemas.APPLICATION_COLUMNS))[0]
+    new_silver = silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time))
+    if had_mart:
+        keys = marts.CONVERSION_KEYS
+        old_silver = store.read(CURRENT_SILVER)
+        ids = updates.select(F.col("Id").alias("_id")).distinct()
+
+        def touched_by(df: DataFrame) -> DataFrame:
+            return df.join(ids, df["opportunity_id"] == ids["_id"], "left_semi").select(*keys)
+
+        touched = touched_by(old_silver).unionByName(touched_by(new_silver)).distinct()
+        recomputed = marts.conversion_by_segment(
+            new_silver.join(touched, _null_safe_keys(new_silver, touched, keys), "left_semi")
+        )
+        old_mart = store.read("conversion_by_segment")
+        kept = old_mart.join(touched, _null_safe_keys(old_mart, touched, keys), "left_anti").withColumn(
+            "derniere_mise_a_jour", F.lit(load_time)
+        )
+        mart = kept.unionByName(recomputed)
+    else:
+        mart = marts.conversion_by_segment(new_silver)
+    store.replace(new_silver, CURRENT_SILVER, version)
+    store.replace(mart, "conversion_by_segment", version)
     return store.read("conversion_by_segment")
 
 

@@ -121,9 +121,10 @@ class TableStore:
         self._append_log(commit)
         return commit
 
-    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
-        """All parts of an append-only table (empty with ``schema`` if none)."""
-        paths = [c.path for c in self._log() if c.table_name == name]
+    def read_parts(self, name: str, schema: T.StructType, after: str | None = None) -> DataFrame:
+        """Parts of an append-only table, all of them or those added after part
+        ``after`` (empty with ``schema`` if none)."""
+        paths = [c.path for c in self._log() if c.table_name == name and (after is None or c.version > after)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

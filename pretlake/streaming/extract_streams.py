@@ -8,8 +8,9 @@ how the files were split into micro-batches or on restarts:
   whose commit log makes the output exactly-once across restarts;
 * ``current_offers`` keeps the latest version of every id in Spark's
   checkpointed state store (a streaming ``max_by`` aggregation) and appends
-  each batch's changed ids to a change table, stored once per batch id, from
-  which the current table is read;
+  each batch's changed ids to a change table, stored once per batch id and
+  folded into a compact base every few batches, from which the current table
+  is read;
 * ``channel_funnel`` keeps each application's current version in
   ``applyInPandasWithState`` state and adds each batch's moves between funnel
   groups to the stored funnel;
@@ -117,9 +118,23 @@ def _change_schema(headers: list[str]) -> T.StructType:
     )
 
 
+# Change parts are folded into a compact base table every this many batches.
+COMPACT_EVERY = 8
+
+
+def _current_changes(store: TableStore, changes: str, headers: list[str]) -> DataFrame:
+    """Latest compact base (if any) plus the change parts added after it."""
+    schema = _change_schema(headers)
+    base_name = f"{changes}_base"
+    base = store.commit_of(base_name)
+    if base is None:
+        return store.read_parts(changes, schema)
+    return store.read(base_name).unionByName(store.read_parts(changes, schema, after=base.version))
+
+
 def _keep_current(
     spark: SparkSession, source: str, store: TableStore, changes: str, headers: list[str], checkpoint: str,
-    files_per_batch: int, rows_filter=None, after_batch=None,
+    files_per_batch: int, rows_filter=None, after_batch=None, compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     rows = read_extract_stream(spark, source, headers, files_per_batch)
     if rows_filter is not None:
@@ -127,20 +142,34 @@ def _keep_current(
     latest = _latest_stream(rows, headers)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store.add_part(batch, changes, f"{batch_id:012d}")
+        part = f"{batch_id:012d}"
+        store.add_part(batch, changes, part)
+        if (batch_id + 1) % compact_every == 0:
+            # One row per id: the latest of the base and the parts since.
+            current = _current_changes(store, changes, headers)
+            compact = current.groupBy("_id").agg(
+                F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order")
+            )
+            store.replace(compact, f"{changes}_base", part)
         if after_batch is not None:
             after_batch(batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint)
-    return _latest_of_changes(store.read_parts(changes, _change_schema(headers)), headers)
+    return _latest_of_changes(_current_changes(store, changes, headers), headers)
 
 
 def current_offers(
-    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    store: TableStore,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Current version of every offer id, whatever the arrival order."""
     return _keep_current(
-        spark, source, store, "offres_courantes_changements", schemas.OFFER_HEADERS, checkpoint, files_per_batch
+        spark, source, store, "offres_courantes_changements", schemas.OFFER_HEADERS, checkpoint, files_per_batch,
+        compact_every=compact_every,
     )
 
 

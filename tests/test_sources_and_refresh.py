@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import sf_dir
+from conftest import assert_rows_equal, rows_of, sf_dir
 from fixture import raw_applications, raw_offers
 from pyspark.sql import functions as F
 
@@ -138,3 +138,24 @@ def test_month_partitions_replace_only_written_months(spark, scratch_dir):
     after = {r[0]: r[1] for r in read_month_partitions(spark, path).groupBy("mois_creation").count().collect()}
     assert after[month] == 1
     assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
+
+
+def test_incremental_merge_equals_full_recomputation(spark, scratch_dir):
+    from pretlake.operators import bronze, marts, silver, validate, versions
+
+    folder = sf_dir("sf0.001")
+    apps = extracts.extract_table(spark, folder, "opportunites")
+    updates = extracts.extract_table(spark, folder, "opportunites_maj")
+    first, second = updates.randomSplit([0.5, 0.5], seed=11)
+    store = TableStore(spark, scratch_dir)
+    refresh.ingest_extracts(store, apps, extracts.extract_table(spark, folder, "propositions"), "2025-01-01 00:00:00")
+    refresh.refresh_after_upsert(store, first, "2025-01-08 00:00:00")
+    got = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
+    merged = versions.upsert_opportunities(apps, updates)
+    accepted = validate.validate_opportunities(merged)[0]
+    full = marts.conversion_by_segment(
+        silver.silver_opportunities(bronze.bronze_opportunities(accepted, "2025-01-08 00:00:00"))
+    )
+    assert_rows_equal(rows_of(got.toPandas()), rows_of(full.toPandas()))
+    again = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
+    assert_rows_equal(rows_of(again.toPandas()), rows_of(full.toPandas()))

@@ -43,13 +43,15 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     assert got.where(F.col(schemas.LOADED_AT).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")).count() == got.count()
 
 
-@pytest.mark.parametrize("files", [1, 4])
-def test_current_offers_match_batch_dedupe(spark, scratch_dir, files):
+@pytest.mark.parametrize("files,compact_every", [(1, 8), (4, 8), (5, 2)])
+def test_current_offers_match_batch_dedupe(spark, scratch_dir, files, compact_every):
     offers = extracts.extract_table(spark, sf_dir(FOLDER), "propositions")
     source = os.path.join(scratch_dir, "in")
     deliver(offers, schemas.OFFER_HEADERS, source, files)
     store = TableStore(spark, os.path.join(scratch_dir, "tables"))
-    got = extract_streams.current_offers(spark, source, store, os.path.join(scratch_dir, "cp"))
+    got = extract_streams.current_offers(
+        spark, source, store, os.path.join(scratch_dir, "cp"), compact_every=compact_every
+    )
     expected = jobs.dedupe_offers(spark, sf_dir(FOLDER))
     assert_rows_equal(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
