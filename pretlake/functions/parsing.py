@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field values read as missing, as the CSV reader of the original ingestion
-# (pandas defaults) treats them; the empty field is included.
+# Field values read as missing: the null tokens of pandas' CSV reader
+# defaults, which the extracts' producers use; the empty field is included.
 NULL_TOKENS = [
     "",
     "#N/A",

@@ -89,7 +89,9 @@ def _funnel_ratios(df: DataFrame) -> DataFrame:
 
 def source_performance(silver_apps: DataFrame, silver_offers: DataFrame) -> DataFrame:
     """Funnel per channel and application month over applications joined to
-    their offers; won applications weigh once per offer, as the original mart does."""
+    their offers; won applications weigh once per offer, as the funnel is
+    reported (see ``source_performance_per_application`` for one weight per
+    application)."""
     joined = applications_with_offers(silver_apps, silver_offers)
     gain = F.col("esperance_gain_plateforme")
     won = F.col("is_converted") == 1
