@@ -17,8 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pretlake import schemas
 from pretlake.functions.rules import PROPERTY_USES
-from pretlake.operators import analytics, audit, loans, marts, quality, reports, silver, sketches, versions
+from pretlake.operators import analytics, audit, loans, marts, quality, reports, silver, sketches, validate, versions
 from pretlake.plans import dashboard, refresh
 from pretlake.plans import layers_sql as lsql
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
@@ -668,6 +669,60 @@ RULE_STATEMENTS = {
 }
 
 
+# Sources and sinks on their own ------------------------------------------------
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers extract as stored, every column text."""
+    return extracts.extract_table(spark, folder, extracts.OFFERS)
+
+
+def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers extract with its load time and source table name."""
+    return refresh.stamp(parquet_scan(spark, folder), schemas.RAW_OFFERS, DEFAULT_LOAD_TIME)
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Application fields under their business names, still as text."""
+    raw = validate.clean_tokens(extracts.extract_table(spark, folder, extracts.APPLICATIONS))
+    return raw.select(*[F.col(f"`{h}`").alias(n) for h, n, _ in schemas.APPLICATION_COLUMNS])
+
+
+def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted offers typed: numbers, half-even integers and wall-clock times."""
+    return layers(spark, folder).bronze_offers.drop(schemas.LOADED_AT, schemas.SOURCE_FILE)
+
+
+def table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the stamped offers as the raw offers table, then reads it back."""
+    store = TableStore(spark, work_folder(spark, "raw-offers"))
+    store.replace(lineage_stamp(spark, folder), schemas.RAW_OFFERS, refresh.version_of(DEFAULT_LOAD_TIME))
+    return store.read(schemas.RAW_OFFERS)
+
+
+def view_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the bank scorecard and reads it through a temporary view."""
+    store = TableStore(spark, work_folder(spark, "scorecard"))
+    store.replace(bank_metrics(spark, folder), "metriques_banques", refresh.version_of(DEFAULT_LOAD_TIME))
+    store.publish("metriques_banques")
+    return spark.table("metriques_banques")
+
+
+PARQUET_SCAN_STATEMENT = "SELECT * FROM propositions"
+LINEAGE_STAMP_STATEMENT = (
+    f"SELECT *, '{DEFAULT_LOAD_TIME}' AS _loaded_at, 'raw_propositions' AS _source_file FROM propositions"
+)
+TABLE_REPLACE_STATEMENT = LINEAGE_STAMP_STATEMENT
+RENAME_COLUMNS_STATEMENT = "SELECT {} FROM ({})".format(
+    ", ".join(f'"{h}" AS {n}' for h, n, _ in schemas.APPLICATION_COLUMNS),
+    "SELECT " + ", ".join(
+        f'CASE WHEN "{h}" IN ({lsql.TOKENS_SQL}) THEN NULL ELSE "{h}" END AS "{h}"' for h in schemas.APPLICATION_HEADERS
+    ) + " FROM opportunites",
+)
+CAST_COLUMNS_STATEMENT = lsql.with_layers("SELECT * EXCLUDE (_loaded_at, _source_file) FROM bronze_offers")
+VIEW_PUBLISH_STATEMENT = BANK_METRICS_STATEMENT
+
+
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
     out = {}
