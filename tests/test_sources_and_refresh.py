@@ -159,3 +159,22 @@ def test_incremental_merge_equals_full_recomputation(spark, scratch_dir):
     assert_rows_equal(rows_of(got.toPandas()), rows_of(full.toPandas()))
     again = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
     assert_rows_equal(rows_of(again.toPandas()), rows_of(full.toPandas()))
+
+
+def test_dashboard_figures_from_stored_marts(spark, scratch_dir):
+    from pretlake.plans import dashboard
+
+    store = _store_with_fixture(spark, scratch_dir)
+    refresh.checked_refresh(store, "2025-01-01 00:00:00")
+    figures = {(r.figure, r.segment): r.value for r in dashboard.dashboard_figures(store, "2024-02-20", None).collect()}
+    assert figures[("headline.nombre_banques", None)] == 2
+    assert figures[("headline.nombre_propositions", None)] == 6
+    assert figures[("funnel.total_opportunites", None)] == 3
+    assert figures[("funnel.total_converties", None)] == 3
+    assert figures[("term.nombre", "15 20ans")] == 2
+    assert figures[("top_occupations.nombre_propositions", "Salarié du privé")] == 3
+    narrowed = {(r.figure, r.segment): r.value for r in dashboard.dashboard_figures(
+        store, "2024-02-20", 30, segment_age="Jeune").collect()}
+    assert narrowed[("funnel.total_opportunites", None)] == 1
+    assert narrowed[("age.nombre_propositions", "Jeune")] == 3
+    assert ("age.nombre_propositions", "Milieu de vie") not in narrowed
