@@ -42,3 +42,11 @@ def test_results_do_not_depend_on_partitioning(spark, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_rows_equal(results[0], results[1], rel=1e-12)
+
+
+def test_command_line_lists_every_job():
+    from pretlake.__main__ import available_jobs
+
+    listed = available_jobs()
+    assert set(jobs.statements()) <= set(listed)
+    assert {"conversion_propensity", "offer_rate_model", "bank_rate_clusters", "checked_refresh"} <= set(listed)
