@@ -723,6 +723,32 @@ CAST_COLUMNS_STATEMENT = lsql.with_layers("SELECT * EXCLUDE (_loaded_at, _source
 VIEW_PUBLISH_STATEMENT = BANK_METRICS_STATEMENT
 
 
+
+def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and rows stored for each raw table loaded from the extracts."""
+    store = TableStore(spark, work_folder(spark, "load"))
+    return refresh.ingest_extracts(
+        store,
+        extracts.extract_table(spark, folder, extracts.APPLICATIONS),
+        extracts.extract_table(spark, folder, extracts.OFFERS),
+        DEFAULT_LOAD_TIME,
+    )
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored silver offers of a refresh, read back by name."""
+    store, _ = _refreshed_store(spark, folder, "table-scan")
+    return store.read("silver_offers")
+
+
+LOAD_ROW_COUNTS_STATEMENT = """
+SELECT 'raw_opportunites' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, CAST(count(*) AS BIGINT) AS rows_stored
+FROM opportunites
+UNION ALL
+SELECT 'raw_propositions', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM propositions
+"""
+TABLE_SCAN_STATEMENT = SILVER_OFFERS_STATEMENT
+
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
     out = {}
