@@ -60,12 +60,6 @@ def applications_with_offers(silver_apps: DataFrame, silver_offers: DataFrame) -
     return silver_apps.join(offers, silver_apps["opportunity_id"] == offers["_offer_app_id"], "left")
 
 
-FUNNEL_COLUMNS = [
-    "origine", "mois_acquisition", "nombre_opportunites", "nombre_converties", "taux_conversion",
-    "opportunites_avec_propositions", "taux_generation_propositions", "ratio_propositions_par_opportunite",
-    "montant_moyen_pret", "esperance_gain_total", "esperance_gain_moyen_par_opportunite", "gain_realise",
-    "derniere_mise_a_jour",
-]
 
 
 def _funnel_ratios(df: DataFrame) -> DataFrame:
