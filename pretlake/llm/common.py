@@ -13,8 +13,9 @@ NO_ID = (1 << 63) - 1
 
 def parts(spark: SparkSession) -> int:
     """How many groups packed rows are dealt into: follows the session's shuffle
-    partitions, which are set to the size of the data."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions, which are set to the size of the data. Each group may send a
+    packed row to every other, so there are no more groups than that."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stored(df: DataFrame) -> DataFrame:
