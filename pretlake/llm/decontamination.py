@@ -24,20 +24,18 @@ from pyspark.sql import types as T
 from pretlake.llm import text_arrays as ta
 from pretlake.llm.common import documents_of
 
-#: Letters in lower case and digits; any other ASCII character separates words.
-_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 #: Text of items that tasks hold at once; more items are searched block by block.
 ITEM_BLOCK_BYTES = 16_000_000
 
 
 def _shingles(text: str | None, size: int) -> list[bytes]:
-    words = (text or "").encode().translate(_WORDS).split()
+    words = (text or "").encode().translate(ta.PLAIN).split()
     return sorted({b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)})
 
 
 def _shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words, and each row's range of words."""
-    plain = np.frombuffer(_WORDS, np.uint8)[data]
+    plain = np.frombuffer(ta.PLAIN, np.uint8)[data]
     starts, ends, rows = ta.word_bounds(plain, offsets)
     return ta.gram_hashes(ta.running_sums(ta.word_hashes(plain, starts, ends)), size), rows
 
@@ -78,7 +76,7 @@ def _search(items: pa.Table, size: int, threshold: float) -> Callable[[pa.Array]
             words: dict[int, bytes] = {}
             for r, k in sorted(candidates):
                 if r not in words:
-                    words = {r: b" %b " % b" ".join(data[offsets[i + r] : offsets[i + r + 1]].tobytes().translate(_WORDS).split())}
+                    words = {r: b" %b " % b" ".join(data[offsets[i + r] : offsets[i + r + 1]].tobytes().translate(ta.PLAIN).split())}
                 share = sum(b" %b " % s in words[r] for s in shingles[k]) / len(shingles[k])
                 if share >= threshold:
                     found.append((i + r, k, share))

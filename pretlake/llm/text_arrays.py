@@ -15,6 +15,9 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 19
 
+#: For bytes.translate: letters in lower case, digits and characters beyond ASCII stay; all else becomes a space.
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
