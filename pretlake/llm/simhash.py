@@ -132,7 +132,11 @@ def linked_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     met = fingerprints.mapInArrow(_listed(balls, n_parts), _PACKED).groupBy("part").applyInArrow(_with_company, "fingerprint long")
     full = [(every_bit, _ball(distance // 2, every_bit))]
     listed = met.distinct().mapInArrow(_listed(full, n_parts), _PACKED)
-    return listed.groupBy("part").applyInArrow(_links(distance), "a long, b long").distinct()
+    links = listed.groupBy("part").applyInArrow(_links(distance), "a long, b long").distinct()
+    # A fingerprint has at most one link for each value of its ball. Tying all it is linked to
+    # to the least of them leaves many equal links in large groups.
+    tied = links.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("others"))
+    return tied.select(F.explode(F.array_append("others", F.col("a"))).alias("a"), F.col("least").alias("b")).where("a != b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
