@@ -57,18 +57,20 @@ def _placed(documents: DataFrame, *more: str) -> DataFrame:
     sized = documents.select(
         "doc_id",
         "source",
+        # A null source counts as a source, and joins compare this key.
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("stream"),
         F.xxhash64("text").alias("content"),
         word_count(F.col("text")).alias("size"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"),
         *more,
     )
-    before = Window.partitionBy("source", "group").orderBy("doc_id", "content").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("stream", "group").orderBy("doc_id", "content").rowsBetween(Window.unboundedPreceding, -1)
     return sized.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
 
 
 def _planned(placed: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
     """One row for each group of a source: its first block, and what holds for the source."""
-    groups = stored(placed.groupBy("source", "group").agg(F.sum("size").alias("group_size")))
+    groups = stored(placed.groupBy("source", "stream", "group").agg(F.sum("size").alias("group_size")))
     targets = source_targets(groups.groupBy("source").agg(F.sum("group_size").alias("source_size")), weights, most_repeats)
     length = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.expr(f"source_size div {_LEAST_BLOCKS}")))
     joined = groups.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
@@ -79,7 +81,7 @@ def _planned(placed: DataFrame, weights: tuple[int, ...], most_repeats: int) ->
     slots = F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size"))).otherwise(0).cast("long")
     return stored(
         counted.select(
-            "source", "group", "source_size", "target", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_block"), blocks.alias("blocks"), slots.alias("slots")
+            "source", "stream", "group", "source_size", "target", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_block"), blocks.alias("blocks"), slots.alias("slots")
         )
     )
 
@@ -93,27 +95,25 @@ def _permuted(number: Column, key: Column, blocks: Column) -> Column:
 
 def _slots(plan: DataFrame, shards: int) -> DataFrame:
     """Source, block number, output shard and place in it of every slot of the mix."""
-    sources = plan.where("slots > 0").select("source", "blocks", "slots").distinct()
+    sources = plan.where("slots > 0").select("stream", "blocks", "slots").distinct()
     chunk = F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {_SLOTS_AT_ONCE}"))).alias("chunk")
-    chunks = sources.select("*", chunk).repartition("source", "chunk")
+    chunks = sources.select("*", chunk).repartition("stream", "chunk")
     first = F.col("chunk") * _SLOTS_AT_ONCE
-    numbered = chunks.select("source", "blocks", F.explode(F.sequence(first, F.least(F.col("slots"), first + _SLOTS_AT_ONCE) - 1)).alias("slot"))
-    drawn = F.xxhash64(F.lit("shard"), "source", "slot")
-    turn = F.struct("source", F.expr("slot div blocks"))
+    numbered = chunks.select("stream", "blocks", F.explode(F.sequence(first, F.least(F.col("slots"), first + _SLOTS_AT_ONCE) - 1)).alias("slot"))
+    drawn = F.xxhash64(F.lit("shard"), "stream", "slot")
+    turn = F.struct("stream", F.expr("slot div blocks"))
     return numbered.select(
-        "source",
+        "stream",
         _permuted(F.col("slot") % F.col("blocks"), turn, F.col("blocks")).alias("block"),
         F.pmod(drawn, F.lit(shards)).cast("int").alias("shard"),
-        F.xxhash64(F.lit("place"), "source", "slot").alias("place"),
+        F.xxhash64(F.lit("place"), "stream", "slot").alias("place"),
     )
 
 
 def _blocks(placed: DataFrame, plan: DataFrame) -> DataFrame:
     """The part of every document that lies in each block."""
-    own = placed.where("size > 0").join(
-        plan.select(F.col("source").alias("name"), F.col("group").alias("of"), "length", "first_block"),
-        F.col("source").eqNullSafe(F.col("name")) & (F.col("group") == F.col("of")),
-    )
+    # The plan grows with the corpus, so it is not to be broadcast; both sides are dealt by these keys already.
+    own = placed.where("size > 0").join(plan.select("stream", "group", "length", "first_block").hint("merge"), ["stream", "group"])
     start, end, length = F.col("start"), F.col("start") + F.col("size"), F.col("length")
 
     def part(all_words: Column, number: Column) -> Column:
@@ -124,13 +124,14 @@ def _blocks(placed: DataFrame, plan: DataFrame) -> DataFrame:
 
     numbers = F.sequence(F.expr("start div length"), F.expr("(start + size - 1) div length"))
     parts = named(words(F.col("text")), lambda all_words: F.transform(numbers, lambda number: part(all_words, number)))
-    return own.select("doc_id", "source", "group", "start", F.explode(parts).alias("part")).select("doc_id", "source", "group", "start", "part.*")
+    return own.select("doc_id", "source", "stream", "group", "start", F.explode(parts).alias("part")).select(
+        "doc_id", "source", "stream", "group", "start", "part.*"
+    )
 
 
 def _mixed(documents: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
-    slots = _slots(plan, shards).withColumnRenamed("source", "name").withColumnRenamed("block", "number")
-    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number"))
-    return _blocks(_placed(documents, "text"), plan).join(slots, same).drop("name", "number")
+    # Slots are as many as blocks: never broadcast, whatever size Spark expects.
+    return _blocks(_placed(documents, "text"), plan).join(_slots(plan, shards).hint("merge"), ["stream", "block"])
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats: int = 3, shards: int = 64) -> DataFrame:
@@ -152,19 +153,12 @@ def taken_words(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
     """Words of each document, and how many words of it the mix takes, repeats counted."""
     placed = _placed(documents)
     plan = _planned(placed, weights, most_repeats)
-    taken = (
-        _mixed(documents, plan, shards)
-        .groupBy(F.col("source").alias("name"), F.col("group").alias("of"), F.col("start").alias("begin"))
-        .agg(F.sum(word_count(F.col("text"))).alias("taken"))
-    )
+    taken = _mixed(documents, plan, shards).groupBy("stream", "group", "start").agg(F.sum(word_count(F.col("text"))).alias("taken"))
+    sources = plan.select("stream", "source_size", "target").distinct()
+    found = placed.join(taken.hint("merge"), ["stream", "group", "start"], "left").join(sources, "stream")
     # Documents without words start where the next one does.
-    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("group") == F.col("of")) & (F.col("start") == F.col("begin")) & (F.col("size") > 0)
-    sources = plan.select(F.col("source").alias("label"), "source_size", "target").distinct()
-    return (
-        placed.join(taken, same, "left")
-        .join(sources, F.col("source").eqNullSafe(F.col("label")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
-    )
+    own = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
+    return found.select("doc_id", "size", "source_size", "target", own.alias("taken"))
 
 
 def words_taken_by_mix(spark: SparkSession, folder: str) -> DataFrame:
