@@ -38,15 +38,16 @@ NULL_TOKENS = [
     "null",
 ]
 
+# '$' would also match before a final line break, so patterns end with '\\z'.
 # Plain decimal number: optional sign, digits, optional point followed by digits.
-NUMBER_PATTERN = "^[+-]?[0-9]+([.][0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # Timestamp: date, 'T' or space, time, optional fraction, optional zone suffix.
 TIME_PATTERN = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
-    "(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 # Zone suffix dropped to keep the written wall-clock time.
-ZONE_SUFFIX_PATTERN = "(Z|[+-][0-9]{2}:?[0-9]{2})$"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 # Spellings of a valid flag, compared after lower-casing.
 FLAG_SPELLINGS = ["true", "false", "1", "0"]
 TRUE_SPELLINGS = ["true", "1"]
@@ -73,8 +74,11 @@ def clean_sql(c: str) -> str:
 
 
 def valid_sql(c: str, kind: str) -> str:
-    if kind in ("number", "integer"):
+    if kind == "number":
         return f"({c} RLIKE {sql_literal(NUMBER_PATTERN)})"
+    if kind == "integer":
+        # A number beyond the integer range can't be typed.
+        return f"({c} RLIKE {sql_literal(NUMBER_PATTERN)} AND abs(bround(try_cast({c} AS DOUBLE), 0)) <= 2147483647)"
     if kind == "flag":
         return f"(lower({c}) IN ({', '.join(sql_literal(s) for s in FLAG_SPELLINGS)}))"
     if kind == "time":

@@ -547,7 +547,8 @@ def debt_segment(spark: SparkSession, folder: str) -> DataFrame:
 def offers_with_application(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     joined = silver.offers_with_application(lay.bronze_offers, lay.bronze_applications)
-    return joined.select("proposition_id", "opportunity_id", F.col("_app_origine_opportunite").alias("origine_opportunite"))
+    attributes = [F.col(f"_app_{name}").alias(name) for _, name in schemas.OFFER_APPLICATION_ATTRIBUTES]
+    return joined.select("proposition_id", "opportunity_id", *attributes)
 
 
 def applications_with_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -615,6 +616,8 @@ MEASURE_GROUPS = {
          "derniere_date_proposition"],
     ),
     "mart_freshness": (rates_by_profile, marts.PROFILE_KEYS, ["derniere_mise_a_jour"]),
+    "source_freshness": (source_performance, _FUNNEL_KEYS, ["derniere_mise_a_jour"]),
+    "segment_freshness": (conversion_by_segment, marts.CONVERSION_KEYS, ["derniere_mise_a_jour"]),
 }
 
 bank_volumes = _measures(*MEASURE_GROUPS["bank_volumes"])
@@ -634,6 +637,8 @@ profile_rate_stats = _measures(*MEASURE_GROUPS["profile_rate_stats"])
 profile_rate_quartiles = _measures(*MEASURE_GROUPS["profile_rate_quartiles"])
 profile_volumes = _measures(*MEASURE_GROUPS["profile_volumes"])
 mart_freshness = _measures(*MEASURE_GROUPS["mart_freshness"])
+source_freshness = _measures(*MEASURE_GROUPS["source_freshness"])
+segment_freshness = _measures(*MEASURE_GROUPS["segment_freshness"])
 
 
 def _subset_statement(statement_sql: str, keys: list[str], columns: list[str], **relations: str) -> str:
@@ -700,6 +705,13 @@ def table_replace(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(schemas.RAW_OFFERS)
 
 
+def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the offers as a Parquet dataset of their own and reads them back."""
+    path = f"{work_folder(spark, 'offers')}/propositions.parquet"
+    extracts.write_parquet(extracts.extract_table(spark, folder, extracts.OFFERS), path)
+    return extracts.parquet_scan(spark, path)
+
+
 def view_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the bank scorecard and reads it through a temporary view."""
     store = TableStore(spark, work_folder(spark, "scorecard"))

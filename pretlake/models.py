@@ -119,7 +119,8 @@ def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 # Offer rates ------------------------------------------------------------------
 
-TREND_MONTHS = 6
+#: Months after which an observation counts half in the trend.
+TREND_HALF_LIFE = 2
 RATE_CUTOFF = "2024-10-01 00:00:00"
 PROFILE_CATEGORICAL = ["partenaire_id", "type_projet", "usage_bien", "categorie_professionnelle", "contrat_travail",
                        "origine_opportunite", "_term"]
@@ -128,16 +129,17 @@ PROFILE_NUMERIC = ["montant_pret_principal", "montant_apport_personnel", "total_
 
 
 def _trend(train: DataFrame) -> DataFrame:
-    """Least-squares line of rate against month over the latest training
-    months, as a one-row frame (intercept, slope)."""
+    """Least-squares line of rate against month over all training months, as a
+    one-row frame (intercept, slope). Weights fall with age, since the line is
+    used for the months that follow."""
     last = train.agg(F.max("_month")).scalar()
-    recent = train.where(F.col("_month") > last - TREND_MONTHS)
-    s = recent.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_month").alias("sx"),
-        F.sum("taux_hors_assurance").alias("sy"),
-        F.sum(F.col("_month") * F.col("_month")).alias("sxx"),
-        F.sum(F.col("_month") * F.col("taux_hors_assurance")).alias("sxy"),
+    weight = F.pow(F.lit(0.5), (last - F.col("_month")) / TREND_HALF_LIFE)
+    s = train.withColumn("_w", weight).agg(
+        F.sum("_w").alias("n"),
+        F.sum(F.col("_w") * F.col("_month")).alias("sx"),
+        F.sum(F.col("_w") * F.col("taux_hors_assurance")).alias("sy"),
+        F.sum(F.col("_w") * F.col("_month") * F.col("_month")).alias("sxx"),
+        F.sum(F.col("_w") * F.col("_month") * F.col("taux_hors_assurance")).alias("sxy"),
     )
     slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("n") * F.col("sxx") - F.col("sx") ** 2)
     return s.select(((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("_a"), slope.alias("_b"))

@@ -74,20 +74,21 @@ def ingest_extracts(
 ) -> DataFrame:
     """Store both parsed extracts as raw tables under one load time.
 
-    Both inputs are defined (parsed lazily, with their schemas resolved) before
-    either is written. Returns one row per raw table: rows read (counted while
-    writing) and rows stored (counted from the stored table).
+    Both are written before either replaces what is stored, so a file that
+    can't be parsed leaves both tables as they were. Returns one row per raw
+    table: rows read (counted while writing) and rows stored (counted from the
+    stored table).
     """
-    version = version_of(load_time)
-    staged = [
-        (schemas.RAW_APPLICATIONS, stamp(applications, schemas.RAW_APPLICATIONS, load_time)),
-        (schemas.RAW_OFFERS, stamp(offers, schemas.RAW_OFFERS, load_time)),
-    ]
-    rows = []
-    for name, df in staged:
-        commit = store.replace(df, name, version)
-        stored = store.read(name).count()
-        rows.append((name, commit.rows, stored))
+    # Each load is a run of its own: reloading other rows under an earlier load time replaces them.
+    version = f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}"
+    commits = store.replace_all(
+        {
+            schemas.RAW_APPLICATIONS: stamp(applications, schemas.RAW_APPLICATIONS, load_time),
+            schemas.RAW_OFFERS: stamp(offers, schemas.RAW_OFFERS, load_time),
+        },
+        version,
+    )
+    rows = [(name, commit.rows, store.read(name).count()) for name, commit in commits.items()]
     return store.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_stored bigint")
 
 
@@ -140,20 +141,23 @@ def checked_refresh(
     is called with each relation's name once it is stored. Quarantines of the
     rejected raw rows are stored alongside bronze. A relation whose declared
     checks fail is marked 'fail' and the relations reading it are 'skipped'.
-    Relations of one dependency level are built concurrently.
+    Relations of one dependency level are built concurrently. A refresh that
+    was interrupted goes on where it stopped as long as the raw tables are the
+    same; new ones are always built anew.
     """
-    version = version_of(load_time)
+    loads = {store.commit_of(name).version for name in (schemas.RAW_APPLICATIONS, schemas.RAW_OFFERS)}
+    version = "-".join([version_of(load_time), *sorted(loads)])
     build = _builders(store, load_time)
     overrides = overrides or {}
 
     def write_quarantine(raw_name: str, quarantine: str, kinds: dict[str, str]) -> None:
-        store.replace(validate.split_valid(store.read(raw_name), kinds)[1], quarantine, version)
+        store.replace(validate.split_valid(store.read(raw_name), kinds)[1], quarantine, version, resume=True)
 
     def write_relation(name: str) -> tuple[str, int, int]:
         df = build[name]()
         if name in overrides:
             df = overrides[name](df)
-        commit = store.replace(df, name, version)
+        commit = store.replace(df, name, version, resume=True)
         if after_write is not None:
             after_write(name)
         violations = 0
@@ -224,49 +228,19 @@ CURRENT_APPLICATIONS = "opportunites_courantes"
 CURRENT_SILVER = "silver_opportunities_courantes"
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
 def refresh_after_upsert(store: TableStore, updates: DataFrame, load_time: str) -> DataFrame:
-    """Merge a re-export into the stored applications and bring the segment
-    conversion mart up to date.
+    """Merge a re-export into the stored applications and recompute the segment
+    conversion mart from all of them.
 
-    The first merge starts from the raw applications; later ones from the
-    stored merged table (``opportunites_courantes``). The merged rows are
+    The merge starts from the raw applications or from the stored merged table
+    (``opportunites_courantes``), whichever is newer. The merged rows are
     validated, typed and enriched under ``load_time`` and stored as
-    ``silver_opportunities_courantes``. When a mart over an earlier merge is
-    stored, only the segment groups that a re-exported id leaves or joins are
-    recomputed; the other groups keep their figures (their load time becomes
-    ``load_time``, as every merged row is restamped). The result equals a full
-    recomputation over the merged table. Each call stores new versions.
+    ``silver_opportunities_courantes``. Each call stores new versions.
     """
     version = f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}"
-    previous = store.commit_of(CURRENT_APPLICATIONS)
-    base = store.read(CURRENT_APPLICATIONS) if previous else store.read(schemas.RAW_APPLICATIONS)
-    had_mart = previous is not None and store.exists(CURRENT_SILVER) and store.exists("conversion_by_segment")
+    base = store.read(store.newest_of(CURRENT_APPLICATIONS, schemas.RAW_APPLICATIONS))
     store.replace(versions.upsert_opportunities(base, updates), CURRENT_APPLICATIONS, version)
     accepted = validate.split_valid(store.read(CURRENT_APPLICATIONS), schemas.kinds(schemas.APPLICATION_COLUMNS))[0]
-    new_silver = silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time))
-    if had_mart:
-        keys = marts.CONVERSION_KEYS
-        old_silver = store.read(CURRENT_SILVER)
-        ids = updates.select(F.col("Id").alias("_id")).distinct()
-
-        def touched_by(df: DataFrame) -> DataFrame:
-            return df.join(ids, df["opportunity_id"] == ids["_id"], "left_semi").select(*keys)
-
-        touched = touched_by(old_silver).unionByName(touched_by(new_silver)).distinct()
-        recomputed = marts.conversion_by_segment(
-            new_silver.join(touched, _null_safe_keys(new_silver, touched, keys), "left_semi")
-        )
-        old_mart = store.read("conversion_by_segment")
-        kept = old_mart.join(touched, _null_safe_keys(old_mart, touched, keys), "left_anti").withColumn(
-            "derniere_mise_a_jour", F.lit(load_time)
-        )
-        mart = kept.unionByName(recomputed)
-    else:
-        mart = marts.conversion_by_segment(new_silver)
-    store.replace(new_silver, CURRENT_SILVER, version)
-    store.replace(mart, "conversion_by_segment", version)
-    return store.read("conversion_by_segment")
\ No newline at end of file
+    store.replace(silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time)), CURRENT_SILVER, version)
+    store.replace(marts.conversion_by_segment(store.read(CURRENT_SILVER)), "conversion_by_segment", version)
+    return store.read("conversion_by_segment")

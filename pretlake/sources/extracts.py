@@ -18,22 +18,8 @@ OFFERS = "propositions"
 APPLICATION_UPDATES = "opportunites_maj"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it yields fewer splits than cores.
-
-    Parsing and validating text fields is CPU-heavy. A scan of many files or
-    row groups already has at least one split per core and is left untouched
-    (no shuffle); a small extract stored as a single row group would otherwise
-    be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def extract_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,6 +59,11 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, m
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    """Writes a table as one Parquet dataset, in place of one that stands there."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def offers_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return csv_scan(spark, path, schemas.OFFER_HEADERS)
 

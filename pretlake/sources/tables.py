@@ -4,8 +4,8 @@ A table version is written to a fresh folder that nothing reads yet; only once
 the write has succeeded is a row appended to the store's commit log, which
 readers consult to find each table's current folder. A failed or interrupted
 write therefore never leaves a table missing, empty or half written: readers
-keep seeing the previous complete version. Committing the same version again
-is a no-op, which makes a rerun of a completed refresh change nothing.
+keep seeing the previous complete version. A run that starts again can skip the
+tables it has stored already.
 
 Nothing here deletes data. Superseded versions and abandoned attempts stay in
 place for audit and can be expired by the operator's own retention policy.
@@ -85,28 +85,45 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.commit_of(name) is not None
 
-    def replace(self, df: DataFrame, name: str, version: str) -> Commit:
+    def replace(self, df: DataFrame, name: str, version: str, resume: bool = False) -> Commit:
         """Store ``df`` as the current contents of ``name``.
 
-        The rows are counted while they are written (no second pass). If this
-        version was already committed, nothing is written.
+        The rows are counted while they are written (no second pass). With
+        ``resume``, which is for steps of a run that may start again, nothing is
+        written if the run ``version`` has already stored this table.
         """
-        done = self.commit_of(name, version)
-        if done is not None:
-            return done
-        path = f"{self.root}/{name}/version={version}/attempt={uuid.uuid4().hex}"
+        done = self.commit_of(name, version) if resume else None
+        return done or self.replace_all({name: df}, version)[name]
+
+    def replace_all(self, tables: dict[str, DataFrame], version: str) -> dict[str, Commit]:
+        """Store several tables and switch to all of them at once.
+
+        If one can't be written, none changes.
+        """
+        commits = [self._write(df, name, f"version={version}", version) for name, df in tables.items()]
+        self._append_log(*commits)
+        return {c.table_name: c for c in commits}
+
+    def _write(self, df: DataFrame, name: str, folder: str, version: str) -> Commit:
+        path = f"{self.root}/{name}/{folder}/attempt={uuid.uuid4().hex}"
         counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        commit = Commit(name, version, path, int(counter.get["rows"]))
-        self._append_log(commit)
-        return commit
+        return Commit(name, version, path, int(counter.get["rows"]))
 
-    def _append_log(self, commit: Commit) -> None:
+    def _append_log(self, *commits: Commit) -> None:
+        """Adds the commits as one file: readers see all of them or none."""
         with self._lock:
-            self.spark.createDataFrame(
-                [(commit.table_name, commit.version, commit.path, commit.rows, time.time_ns())], _LOG_SCHEMA
-            ).coalesce(1).write.mode("append").parquet(self.log_path)
-            self._load_log().append(commit)
+            known = self._load_log()
+            rows = [(c.table_name, c.version, c.path, c.rows, time.time_ns()) for c in commits]
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            known.extend(commits)
+
+    def newest_of(self, *names: str) -> str:
+        """Which of the tables was replaced last."""
+        found = [c.table_name for c in self._log() if c.table_name in names]
+        if not found:
+            raise KeyError(f"none of the tables {names} is stored under {self.root}")
+        return found[-1]
 
     def add_part(self, df: DataFrame, name: str, part: str) -> Commit:
         """Adds ``df`` as one more part of an append-only table; adding the same
@@ -114,10 +131,7 @@ class TableStore:
         done = self.commit_of(name, part)
         if done is not None:
             return done
-        path = f"{self.root}/{name}/part={part}/attempt={uuid.uuid4().hex}"
-        counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        commit = Commit(name, part, path, int(counter.get["rows"]))
+        commit = self._write(df, name, f"part={part}", part)
         self._append_log(commit)
         return commit
 

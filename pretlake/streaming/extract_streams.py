@@ -150,7 +150,7 @@ def _keep_current(
             compact = current.groupBy("_id").agg(
                 F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order")
             )
-            store.replace(compact, f"{changes}_base", part)
+            store.replace(compact, f"{changes}_base", part, resume=True)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -246,7 +246,7 @@ def channel_funnel(
             )
             .where(F.col("nombre_opportunites") > 0)
         )
-        store.replace(merged, FUNNEL_TABLE, part)
+        store.replace(merged, FUNNEL_TABLE, part, resume=True)
 
     _run(moves.writeStream.outputMode("append").foreachBatch(add_moves), checkpoint)
     if store.exists(FUNNEL_TABLE):
@@ -389,9 +389,9 @@ def bank_scorecard(
         current = _partials(enriched)
         if store.exists("banques_agregats_partiels"):
             current = _merge_partials(store.read("banques_agregats_partiels").unionByName(current))
-        store.replace(current, "banques_agregats_partiels", part)
+        store.replace(current, "banques_agregats_partiels", part, resume=True)
         scorecard = _scorecard(store.read("banques_agregats_partiels"), store.read_parts("banques_opportunites", PAIRS_SCHEMA))
-        store.replace(scorecard, "metriques_banques", part)
+        store.replace(scorecard, "metriques_banques", part, resume=True)
 
     _run(offers.writeStream.foreachBatch(merge_batch), checkpoint)
     return store.read("metriques_banques")

@@ -66,8 +66,9 @@ def test_replace_keeps_previous_version_on_failure(spark, scratch_dir):
     assert TableStore(spark, scratch_dir).read("t").count() == 3
     store.replace(spark.range(7), "t", "v2")
     assert TableStore(spark, scratch_dir).read("t").count() == 7
-    again = store.replace(spark.range(100), "t", "v2")
-    assert again.rows == 7
+    assert store.replace(spark.range(100), "t", "v2", resume=True).rows == 7
+    assert store.replace(spark.range(100), "t", "v2").rows == 100
+    assert TableStore(spark, scratch_dir).read("t").count() == 100
 
 
 def _store_with_fixture(spark, root):
@@ -76,6 +77,34 @@ def _store_with_fixture(spark, root):
     return store
 
 
+def test_other_rows_under_an_earlier_load_time_replace_it(spark, scratch_dir):
+    store = _store_with_fixture(spark, scratch_dir)
+    refresh.checked_refresh(store, "2025-01-01 00:00:00")
+    fewer = raw_offers(spark).limit(2)
+    report = refresh.ingest_extracts(store, raw_applications(spark), fewer, "2025-01-01 00:00:00").collect()
+    assert [(r.rows_read, r.rows_stored) for r in report][1] == (2, 2)
+    rebuilt = {r.relation: r.rows for r in refresh.checked_refresh(store, "2025-01-01 00:00:00").report.collect()}
+    assert rebuilt["bronze_offers"] == 2
+
+
+def test_neither_table_changes_if_one_extract_fails(spark, scratch_dir):
+    store = _store_with_fixture(spark, scratch_dir)
+    before = [store.read(n).count() for n in (schemas.RAW_APPLICATIONS, schemas.RAW_OFFERS)]
+    broken = raw_offers(spark).withColumn("Name", F.raise_error("unreadable").cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        refresh.ingest_extracts(store, raw_applications(spark).limit(1), broken, "2025-01-02 00:00:00")
+    for found in (store, TableStore(spark, scratch_dir)):
+        assert [found.read(n).count() for n in (schemas.RAW_APPLICATIONS, schemas.RAW_OFFERS)] == before
+
+
+def test_values_that_only_look_typeable_are_quarantined(spark):
+    from pretlake.functions.parsing import field_is_invalid
+
+    values = spark.createDataFrame([("3.5\n",), ("99999999999",), ("3.5",), ("2147483647",), (None,)], "v string")
+    invalid = values.select(field_is_invalid("v", "integer").alias("whole"), field_is_invalid("v", "number").alias("any")).collect()
+    assert [(r.whole, r["any"]) for r in invalid] == [(True, True), (True, False), (False, False), (False, False), (False, False)]
+
+
 def test_refresh_passes_and_stamps_lineage(spark, scratch_dir):
     store = _store_with_fixture(spark, scratch_dir)
     report = {r.relation: r for r in refresh.checked_refresh(store, "2025-01-01 00:00:00").report.collect()}
@@ -140,25 +169,31 @@ def test_month_partitions_replace_only_written_months(spark, scratch_dir):
     assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
 
 
-def test_incremental_merge_equals_full_recomputation(spark, scratch_dir):
+def test_merge_after_another_refresh_equals_full_recomputation(spark, scratch_dir):
     from pretlake.operators import bronze, marts, silver, validate, versions
 
     folder = sf_dir("sf0.001")
-    apps = extracts.extract_table(spark, folder, "opportunites")
-    updates = extracts.extract_table(spark, folder, "opportunites_maj")
+    apps, offers, updates = (extracts.extract_table(spark, folder, t) for t in ("opportunites", "propositions", "opportunites_maj"))
     first, second = updates.randomSplit([0.5, 0.5], seed=11)
     store = TableStore(spark, scratch_dir)
-    refresh.ingest_extracts(store, apps, extracts.extract_table(spark, folder, "propositions"), "2025-01-01 00:00:00")
-    refresh.refresh_after_upsert(store, first, "2025-01-08 00:00:00")
+
+    def full(merged):
+        accepted = validate.validate_opportunities(merged)[0]
+        typed = bronze.bronze_opportunities(accepted, "2025-01-08 00:00:00")
+        return rows_of(marts.conversion_by_segment(silver.silver_opportunities(typed)).toPandas())
+
+    def refreshed():
+        refresh.ingest_extracts(store, apps, offers, "2025-01-01 00:00:00")
+        refresh.checked_refresh(store, "2025-01-01 00:00:00")
+
+    refreshed()
+    got = refresh.refresh_after_upsert(store, first, "2025-01-08 00:00:00")
+    assert_rows_equal(rows_of(got.toPandas()), full(versions.upsert_opportunities(apps, first)))
+    got = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
+    assert_rows_equal(rows_of(got.toPandas()), full(versions.upsert_opportunities(apps, updates)))
+    refreshed()
     got = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
-    merged = versions.upsert_opportunities(apps, updates)
-    accepted = validate.validate_opportunities(merged)[0]
-    full = marts.conversion_by_segment(
-        silver.silver_opportunities(bronze.bronze_opportunities(accepted, "2025-01-08 00:00:00"))
-    )
-    assert_rows_equal(rows_of(got.toPandas()), rows_of(full.toPandas()))
-    again = refresh.refresh_after_upsert(store, second, "2025-01-08 00:00:00")
-    assert_rows_equal(rows_of(again.toPandas()), rows_of(full.toPandas()))
+    assert_rows_equal(rows_of(got.toPandas()), full(versions.upsert_opportunities(apps, second)))
 
 
 def test_dashboard_figures_from_stored_marts(spark, scratch_dir):
