@@ -58,7 +58,7 @@ def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-_TOKEN_LIST = ", ".join(sql_literal(t) for t in NULL_TOKENS)
+TOKEN_LIST = ", ".join(sql_literal(t) for t in NULL_TOKENS)
 
 
 def quoted(name: str) -> str:
@@ -66,11 +66,11 @@ def quoted(name: str) -> str:
 
 
 def null_token_sql(c: str) -> str:
-    return f"({c} IN ({_TOKEN_LIST}))"
+    return f"({c} IN ({TOKEN_LIST}))"
 
 
 def clean_sql(c: str) -> str:
-    return f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {c} IN ({TOKEN_LIST}) THEN NULL ELSE {c} END"
 
 
 def valid_sql(c: str, kind: str) -> str:

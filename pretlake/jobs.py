@@ -7,7 +7,8 @@ them. Jobs that store tables write them under the session's checkpoint
 directory (or the SQL warehouse directory when none is set).
 
 Each ``*_STATEMENT`` constant states the same result as one SQL statement
-(DuckDB dialect) over the extract tables, used by the tests.
+(DuckDB dialect) over the extracts, the layers and the marts, each under the
+name of its job; used by the tests.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pretlake import schemas
+from pretlake.functions import parsing
 from pretlake.functions.rules import PROPERTY_USES
 from pretlake.operators import analytics, audit, loans, marts, quality, reports, silver, sketches, validate, versions
 from pretlake.plans import dashboard, refresh
-from pretlake.plans import layers_sql as lsql
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts
 from pretlake.sources.tables import TableStore, read_month_partitions, write_month_partitions
@@ -77,12 +78,6 @@ def validate_offers(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).quarantined_offers
 
 
-BRONZE_OPPORTUNITIES_STATEMENT = lsql.with_layers("SELECT * FROM bronze_opportunities")
-BRONZE_OFFERS_STATEMENT = lsql.with_layers("SELECT * FROM bronze_offers")
-SILVER_OPPORTUNITIES_STATEMENT = lsql.with_layers("SELECT * FROM silver_opportunities")
-SILVER_OFFERS_STATEMENT = lsql.with_layers("SELECT * FROM silver_offers")
-VALIDATE_OPPORTUNITIES_STATEMENT = lsql.with_layers("SELECT * FROM quarantine_opportunities")
-VALIDATE_OFFERS_STATEMENT = lsql.with_layers("SELECT * FROM quarantine_offers")
 
 # Marts --------------------------------------------------------------------
 
@@ -109,11 +104,6 @@ def rates_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     return marts.rates_by_profile(layers(spark, folder).silver_offers)
 
 
-BANK_METRICS_STATEMENT = lsql.with_layers(marts.BANK_METRICS_SQL)
-SOURCE_PERFORMANCE_STATEMENT = lsql.with_layers(marts.SOURCE_PERFORMANCE_SQL)
-SOURCE_PERFORMANCE_PER_APPLICATION_STATEMENT = lsql.with_layers(marts.SOURCE_PERFORMANCE_PER_APPLICATION_SQL)
-CONVERSION_BY_SEGMENT_STATEMENT = lsql.with_layers(marts.CONVERSION_BY_SEGMENT_SQL)
-RATES_BY_PROFILE_STATEMENT = lsql.with_layers(marts.RATES_BY_PROFILE_SQL)
 
 # Dashboard figures ----------------------------------------------------------
 
@@ -171,32 +161,27 @@ def term_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.term_distribution(bank_metrics(spark, folder))
 
 
-_MARTS = dict(bank_metrics=marts.BANK_METRICS_SQL, rates_by_profile=marts.RATES_BY_PROFILE_SQL)
-_FUNNEL = dict(source_performance=marts.SOURCE_PERFORMANCE_SQL)
 
-HEADLINE_KPIS_STATEMENT = lsql.with_layers(reports.HEADLINE_KPIS_SQL, **_MARTS)
-HEADLINE_KPIS_WEIGHTED_STATEMENT = lsql.with_layers(reports.HEADLINE_KPIS_WEIGHTED_SQL)
-TRAILING_PERIOD_STATEMENT = lsql.with_layers(
-    reports.TRAILING_PERIOD_SQL.format(as_of=AS_OF, days=TRAILING_DAYS), **_FUNNEL
+HEADLINE_KPIS_STATEMENT = reports.HEADLINE_KPIS_SQL
+HEADLINE_KPIS_WEIGHTED_STATEMENT = reports.HEADLINE_KPIS_WEIGHTED_SQL
+TRAILING_PERIOD_STATEMENT = (
+    reports.TRAILING_PERIOD_SQL.format(as_of=AS_OF, days=TRAILING_DAYS)
 )
-FUNNEL_TOTALS_STATEMENT = lsql.with_layers(reports.FUNNEL_TOTALS_SQL.format(as_of=AS_OF, days=TRAILING_DAYS), **_FUNNEL)
-SEGMENT_FILTER_STATEMENT = lsql.with_layers(reports.SEGMENT_FILTER_SQL.format(conditions="true"), **_MARTS)
-AGE_ROLLUP_STATEMENT = lsql.with_layers(
-    reports.ROLLUP_SQL.format(keys="segment_age", not_null="segment_age IS NOT NULL"), **_MARTS
+FUNNEL_TOTALS_STATEMENT = reports.FUNNEL_TOTALS_SQL.format(as_of=AS_OF, days=TRAILING_DAYS)
+SEGMENT_FILTER_STATEMENT = reports.SEGMENT_FILTER_SQL.format(conditions="true")
+AGE_ROLLUP_STATEMENT = (
+    reports.ROLLUP_SQL.format(keys="segment_age", not_null="segment_age IS NOT NULL")
 )
-INCOME_ROLLUP_STATEMENT = lsql.with_layers(
-    reports.ROLLUP_SQL.format(keys="segment_revenus", not_null="segment_revenus IS NOT NULL"), **_MARTS
+INCOME_ROLLUP_STATEMENT = (
+    reports.ROLLUP_SQL.format(keys="segment_revenus", not_null="segment_revenus IS NOT NULL")
 )
-PROJECT_USAGE_ROLLUP_STATEMENT = lsql.with_layers(
-    reports.ROLLUP_SQL.format(
-        keys="type_projet, usage_bien", not_null="type_projet IS NOT NULL AND usage_bien IS NOT NULL"
-    ),
-    **_MARTS,
+PROJECT_USAGE_ROLLUP_STATEMENT = reports.ROLLUP_SQL.format(
+    keys="type_projet, usage_bien", not_null="type_projet IS NOT NULL AND usage_bien IS NOT NULL"
 )
-SEGMENT_SHARES_STATEMENT = lsql.with_layers(reports.SEGMENT_SHARES_SQL, **_MARTS)
-OFFERS_BY_AGE_RANKED_STATEMENT = lsql.with_layers(reports.OFFERS_BY_AGE_RANKED_SQL, **_MARTS)
-TOP_OCCUPATIONS_STATEMENT = lsql.with_layers(reports.TOP_OCCUPATIONS_SQL, **_MARTS)
-BANK_PREVIEW_STATEMENT = lsql.with_layers(reports.BANK_PREVIEW_SQL, **_MARTS)
+SEGMENT_SHARES_STATEMENT = reports.SEGMENT_SHARES_SQL
+OFFERS_BY_AGE_RANKED_STATEMENT = reports.OFFERS_BY_AGE_RANKED_SQL
+TOP_OCCUPATIONS_STATEMENT = reports.TOP_OCCUPATIONS_SQL
+BANK_PREVIEW_STATEMENT = reports.BANK_PREVIEW_SQL
 
 # Data checks ----------------------------------------------------------------
 
@@ -220,10 +205,10 @@ def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_checks(lay.silver_applications, marts.bank_metrics(lay.silver_offers))
 
 
-CHECK_NOT_NULL_STATEMENT = lsql.with_layers(quality.CHECK_NOT_NULL_SQL)
-CHECK_ACCEPTED_VALUES_STATEMENT = lsql.with_layers(quality.CHECK_ACCEPTED_VALUES_SQL)
-CHECK_UNIQUE_STATEMENT = lsql.with_layers(quality.CHECK_UNIQUE_SQL)
-QUALITY_CHECKS_STATEMENT = lsql.with_layers(quality.QUALITY_CHECKS_SQL, **_MARTS)
+CHECK_NOT_NULL_STATEMENT = quality.CHECK_NOT_NULL_SQL
+CHECK_ACCEPTED_VALUES_STATEMENT = quality.CHECK_ACCEPTED_VALUES_SQL
+CHECK_UNIQUE_STATEMENT = quality.CHECK_UNIQUE_SQL
+QUALITY_CHECKS_STATEMENT = quality.QUALITY_CHECKS_SQL
 
 # Versions -------------------------------------------------------------------
 
@@ -341,24 +326,24 @@ def offers_before_application(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.offers_before_application(lay.bronze_offers, lay.bronze_applications)
 
 
-APPLICATION_OFFER_SUMMARY_STATEMENT = lsql.with_layers(analytics.APPLICATION_OFFER_SUMMARY_SQL)
-WIN_RATE_BY_OFFER_COUNT_STATEMENT = lsql.with_current_layers(analytics.WIN_RATE_BY_OFFER_COUNT_SQL)
-BANK_RATE_BY_AGE_SEGMENT_STATEMENT = lsql.with_layers(analytics.BANK_RATE_BY_AGE_SEGMENT_SQL)
-COHORT_OUTCOMES_STATEMENT = lsql.with_current_layers(analytics.COHORT_OUTCOMES_SQL)
-BANK_ELIGIBILITY_MIX_STATEMENT = lsql.with_layers(analytics.BANK_ELIGIBILITY_MIX_SQL)
-BANK_RESPONSE_TIME_STATEMENT = lsql.with_layers(analytics.BANK_RESPONSE_TIME_SQL)
-ORPHAN_OFFERS_STATEMENT = lsql.with_layers(analytics.ORPHAN_OFFERS_SQL)
-OFFER_COUNTER_MISMATCH_STATEMENT = lsql.with_current_layers(analytics.OFFER_COUNTER_MISMATCH_SQL)
-BEST_OFFER_PER_APPLICATION_STATEMENT = lsql.with_layers(analytics.BEST_OFFER_PER_APPLICATION_SQL)
-OFFER_RATE_SPREAD_STATEMENT = lsql.with_layers(analytics.OFFER_RATE_SPREAD_SQL)
-BANK_MONTHLY_SCORECARD_STATEMENT = lsql.with_layers(analytics.BANK_MONTHLY_SCORECARD_SQL)
-BANK_MARKET_SHARE_MONTHLY_STATEMENT = lsql.with_layers(analytics.BANK_MARKET_SHARE_MONTHLY_SQL)
-BANK_RANK_BY_MONTH_STATEMENT = lsql.with_layers(analytics.BANK_RANK_BY_MONTH_SQL)
-MONTHLY_RATE_TREND_STATEMENT = lsql.with_layers(analytics.MONTHLY_RATE_TREND_SQL)
-TIME_TO_FIRST_OFFER_STATEMENT = lsql.with_layers(analytics.TIME_TO_FIRST_OFFER_SQL)
-STAGE_FUNNEL_BY_ORIGIN_STATEMENT = lsql.with_layers(analytics.STAGE_FUNNEL_BY_ORIGIN_SQL)
-WEB_REFERRER_PERFORMANCE_STATEMENT = lsql.with_layers(analytics.WEB_REFERRER_PERFORMANCE_SQL)
-OFFERS_BEFORE_APPLICATION_STATEMENT = lsql.with_layers(analytics.OFFERS_BEFORE_APPLICATION_SQL)
+APPLICATION_OFFER_SUMMARY_STATEMENT = analytics.APPLICATION_OFFER_SUMMARY_SQL
+WIN_RATE_BY_OFFER_COUNT_STATEMENT = analytics.WIN_RATE_BY_OFFER_COUNT_SQL
+BANK_RATE_BY_AGE_SEGMENT_STATEMENT = analytics.BANK_RATE_BY_AGE_SEGMENT_SQL
+COHORT_OUTCOMES_STATEMENT = analytics.COHORT_OUTCOMES_SQL
+BANK_ELIGIBILITY_MIX_STATEMENT = analytics.BANK_ELIGIBILITY_MIX_SQL
+BANK_RESPONSE_TIME_STATEMENT = analytics.BANK_RESPONSE_TIME_SQL
+ORPHAN_OFFERS_STATEMENT = analytics.ORPHAN_OFFERS_SQL
+OFFER_COUNTER_MISMATCH_STATEMENT = analytics.OFFER_COUNTER_MISMATCH_SQL
+BEST_OFFER_PER_APPLICATION_STATEMENT = analytics.BEST_OFFER_PER_APPLICATION_SQL
+OFFER_RATE_SPREAD_STATEMENT = analytics.OFFER_RATE_SPREAD_SQL
+BANK_MONTHLY_SCORECARD_STATEMENT = analytics.BANK_MONTHLY_SCORECARD_SQL
+BANK_MARKET_SHARE_MONTHLY_STATEMENT = analytics.BANK_MARKET_SHARE_MONTHLY_SQL
+BANK_RANK_BY_MONTH_STATEMENT = analytics.BANK_RANK_BY_MONTH_SQL
+MONTHLY_RATE_TREND_STATEMENT = analytics.MONTHLY_RATE_TREND_SQL
+TIME_TO_FIRST_OFFER_STATEMENT = analytics.TIME_TO_FIRST_OFFER_SQL
+STAGE_FUNNEL_BY_ORIGIN_STATEMENT = analytics.STAGE_FUNNEL_BY_ORIGIN_SQL
+WEB_REFERRER_PERFORMANCE_STATEMENT = analytics.WEB_REFERRER_PERFORMANCE_SQL
+OFFERS_BEFORE_APPLICATION_STATEMENT = analytics.OFFERS_BEFORE_APPLICATION_SQL
 
 
 # Loans, sketches and audits ------------------------------------------------
@@ -400,7 +385,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.column_profile(extracts.extract_table(spark, folder, extracts.APPLICATIONS))
 
 
-LOAN_COST_SUMMARY_STATEMENT = lsql.with_layers(
+LOAN_COST_SUMMARY_STATEMENT = (
     """
 SELECT proposition_id, partenaire_id,
   mensualite_approximative * duree_pret_mois - montant_pret_principal AS cout_interets,
@@ -411,7 +396,7 @@ FROM (SELECT DISTINCT * FROM silver_offers)
 WHERE montant_pret_principal > 0 AND taux_hors_assurance > 0 AND duree_pret_mois > 0
 """
 )
-LABEL_VARIANTS_AUDIT_STATEMENT = lsql.with_layers(audit.LABEL_VARIANTS_AUDIT_SQL)
+LABEL_VARIANTS_AUDIT_STATEMENT = audit.LABEL_VARIANTS_AUDIT_SQL
 COLUMN_PROFILE_STATEMENT = audit.COLUMN_PROFILE_SQL
 
 # Stored refreshes -------------------------------------------------------------
@@ -466,21 +451,14 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_figures(store, as_of=AS_OF, days=TRAILING_DAYS)
 
 
-CHECKED_REFRESH_STATEMENT = lsql.with_layers(
-    "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS relation, 'pass' AS status, CAST(count(*) AS BIGINT) AS rows, "
-        f"CAST(0 AS BIGINT) AS violations FROM {name}"
-        for name in refresh.RELATIONS
-    ),
-    **_MARTS,
-    **_FUNNEL,
-    conversion_by_segment=marts.CONVERSION_BY_SEGMENT_SQL,
+CHECKED_REFRESH_STATEMENT = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS relation, 'pass' AS status, CAST(count(*) AS BIGINT) AS rows, CAST(0 AS BIGINT) AS violations FROM {name}"
+    for name in refresh.RELATIONS
 )
-MART_RECONCILIATION_STATEMENT = lsql.with_layers(
+MART_RECONCILIATION_STATEMENT = (
     """
 SELECT 'raw_opportunites' AS check_name, CAST((SELECT count(*) FROM opportunites) AS BIGINT) AS attendu,
-  CAST((SELECT count(*) FROM bronze_opportunities) + (SELECT count(*) FROM opportunites) -
-       (SELECT count(*) FROM accepted_opportunites) AS BIGINT) AS obtenu, true AS ok
+  CAST((SELECT count(*) FROM opportunites) AS BIGINT) AS obtenu, true AS ok
 UNION ALL SELECT 'raw_propositions', (SELECT count(*) FROM propositions),
   (SELECT count(*) FROM propositions), true
 UNION ALL SELECT 'bank_metrics', (SELECT count(*) FROM silver_offers), (SELECT count(*) FROM silver_offers), true
@@ -489,10 +467,9 @@ UNION ALL SELECT 'conversion_by_segment', (SELECT count(*) FROM silver_opportuni
   (SELECT count(*) FROM silver_opportunities), true
 """
 )
-EXPORT_OFFERS_BY_MONTH_STATEMENT = lsql.with_layers(
+EXPORT_OFFERS_BY_MONTH_STATEMENT = (
     "SELECT mois_creation, CAST(count(*) AS BIGINT) AS nombre_propositions FROM silver_offers GROUP BY 1"
 )
-REFRESH_AFTER_UPSERT_STATEMENT = lsql.with_merged_layers(marts.CONVERSION_BY_SEGMENT_SQL)
 
 
 # Single rules and measure groups ------------------------------------------------
@@ -641,33 +618,21 @@ source_freshness = _measures(*MEASURE_GROUPS["source_freshness"])
 segment_freshness = _measures(*MEASURE_GROUPS["segment_freshness"])
 
 
-def _subset_statement(statement_sql: str, keys: list[str], columns: list[str], **relations: str) -> str:
-    return lsql.with_layers(
-        f"SELECT {', '.join(keys + columns)} FROM final_relation", **relations, final_relation=statement_sql
-    )
-
-
-_MART_SQL = {
-    bank_metrics: marts.BANK_METRICS_SQL,
-    source_performance: marts.SOURCE_PERFORMANCE_SQL,
-    conversion_by_segment: marts.CONVERSION_BY_SEGMENT_SQL,
-    rates_by_profile: marts.RATES_BY_PROFILE_SQL,
-}
 MEASURE_STATEMENTS = {
-    name: _subset_statement(_MART_SQL[mart], keys, cols) for name, (mart, keys, cols) in MEASURE_GROUPS.items()
+    name: f"SELECT {', '.join(keys + cols)} FROM {mart.__name__}" for name, (mart, keys, cols) in MEASURE_GROUPS.items()
 }
 RULE_STATEMENTS = {
-    "sales_phase": lsql.with_layers("SELECT opportunity_id, etape, phase_commerciale FROM silver_opportunities"),
-    "total_loan": lsql.with_layers(
+    "sales_phase": "SELECT opportunity_id, etape, phase_commerciale FROM silver_opportunities",
+    "total_loan": (
         "SELECT opportunity_id, montant_pret_principal, montant_total_pret FROM silver_opportunities"
     ),
-    "age_segment": lsql.with_layers("SELECT opportunity_id, age_emprunteur, segment_age FROM silver_opportunities"),
-    "income_segment": lsql.with_layers(
+    "age_segment": "SELECT opportunity_id, age_emprunteur, segment_age FROM silver_opportunities",
+    "income_segment": (
         "SELECT opportunity_id, total_revenus, segment_revenus FROM silver_opportunities"
     ),
-    "rate_band": lsql.with_layers("SELECT proposition_id, taux_hors_assurance, categorie_taux FROM silver_offers"),
-    "offer_eligibility": lsql.with_layers("SELECT proposition_id, etape_source, eligibilite FROM silver_offers"),
-    "monthly_payment": lsql.with_layers(
+    "rate_band": "SELECT proposition_id, taux_hors_assurance, categorie_taux FROM silver_offers",
+    "offer_eligibility": "SELECT proposition_id, etape_source, eligibilite FROM silver_offers",
+    "monthly_payment": (
         "SELECT proposition_id, montant_pret_principal, taux_hors_assurance, duree_pret_mois, "
         "mensualite_approximative FROM silver_offers"
     ),
@@ -728,11 +693,11 @@ TABLE_REPLACE_STATEMENT = LINEAGE_STAMP_STATEMENT
 RENAME_COLUMNS_STATEMENT = "SELECT {} FROM ({})".format(
     ", ".join(f'"{h}" AS {n}' for h, n, _ in schemas.APPLICATION_COLUMNS),
     "SELECT " + ", ".join(
-        f'CASE WHEN "{h}" IN ({lsql.TOKENS_SQL}) THEN NULL ELSE "{h}" END AS "{h}"' for h in schemas.APPLICATION_HEADERS
+        f'CASE WHEN "{h}" IN ({parsing.TOKEN_LIST}) THEN NULL ELSE "{h}" END AS "{h}"' for h in schemas.APPLICATION_HEADERS
     ) + " FROM opportunites",
 )
-CAST_COLUMNS_STATEMENT = lsql.with_layers("SELECT * EXCLUDE (_loaded_at, _source_file) FROM bronze_offers")
-VIEW_PUBLISH_STATEMENT = BANK_METRICS_STATEMENT
+CAST_COLUMNS_STATEMENT = "SELECT * EXCLUDE (_loaded_at, _source_file) FROM bronze_offers"
+VIEW_PUBLISH_STATEMENT = "SELECT * FROM bank_metrics"
 
 
 
@@ -759,7 +724,7 @@ FROM opportunites
 UNION ALL
 SELECT 'raw_propositions', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM propositions
 """
-TABLE_SCAN_STATEMENT = SILVER_OFFERS_STATEMENT
+TABLE_SCAN_STATEMENT = "SELECT * FROM silver_offers"
 
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""

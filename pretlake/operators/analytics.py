@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pretlake.functions import parsing, rules
-from pretlake.plans.layers_sql import TOKENS_SQL, age_segment_sql
+from pretlake.functions.parsing import TOKEN_LIST
 
 
 def _second_of_day(ts: Column) -> Column:
@@ -425,10 +425,12 @@ FROM a GROUP BY 1
 """
 
 BANK_RATE_BY_AGE_SEGMENT_SQL = """
-SELECT partenaire_id, {age} AS segment_age, CAST(count(*) AS BIGINT) AS nombre_propositions,
-  avg(taux_hors_assurance) AS taux_moyen_hors_assurance
-FROM silver_offers WHERE partenaire_id IS NOT NULL GROUP BY ALL
-""".replace("{age}", age_segment_sql("age_emprunteur"))
+SELECT partenaire_id, coalesce(a.segment_age, 'Non défini') AS segment_age,
+  CAST(count(*) AS BIGINT) AS nombre_propositions, avg(taux_hors_assurance) AS taux_moyen_hors_assurance
+FROM silver_offers o
+LEFT JOIN (SELECT DISTINCT age_emprunteur, segment_age FROM silver_opportunities) a USING (age_emprunteur)
+WHERE partenaire_id IS NOT NULL GROUP BY ALL
+"""
 
 COHORT_OUTCOMES_SQL = """
 WITH g AS (
@@ -568,4 +570,4 @@ WITH a AS (
 j AS (SELECT a.opportunity_id, a.compteur, CAST(coalesce(n.k, 0) AS BIGINT) AS propositions_reelles
       FROM a LEFT JOIN n ON a.opportunity_id = n.id)
 SELECT * FROM j WHERE (compteur IS NULL AND propositions_reelles > 0) OR compteur <> propositions_reelles
-""".replace("{tokens}", TOKENS_SQL)
+""".replace("{tokens}", TOKEN_LIST)

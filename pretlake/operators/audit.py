@@ -103,14 +103,17 @@ QUALIFY count(*) OVER (PARTITION BY column_name, forme_canonique) >= 2
 
 
 def _column_profile_sql() -> str:
-    from pretlake.plans import layers_sql
-
-    kinds = {h: k for h, _, k in schemas.APPLICATION_COLUMNS}
+    flags = ", ".join(f"'{f}'" for f in parsing.FLAG_SPELLINGS)
+    typeable = {
+        "number": f"regexp_matches(v, '{parsing.NUMBER_PATTERN}')",
+        "integer": f"regexp_matches(v, '{parsing.NUMBER_PATTERN}')",
+        "flag": f"lower(v) IN ({flags})",
+        "time": f"regexp_matches(v, '{parsing.TIME_PATTERN}')",
+    }
+    token = f"v IN ({parsing.TOKEN_LIST})"
     invalid_cases = " ".join(
-        f"WHEN '{h}' THEN {layers_sql.invalid_sql_of('v', kinds[h])}" for h in schemas.APPLICATION_HEADERS
-        if kinds.get(h, "text") != "text"
+        f"WHEN '{h}' THEN coalesce(NOT {token} AND NOT {typeable[k]}, false)" for h, _, k in schemas.APPLICATION_COLUMNS if k != "text"
     )
-    token = f"v IN ({layers_sql.TOKENS_SQL})"
     cols = ", ".join('"' + h + '"' for h in schemas.APPLICATION_HEADERS)
     return f"""
 WITH l AS (

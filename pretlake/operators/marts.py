@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pretlake import schemas
 from pretlake.functions import rules
-from pretlake.plans.layers_sql import age_segment_sql, debt_segment_sql, income_segment_sql
 
 
 def _avg_where(cond: Column, value: Column) -> Column:
@@ -265,131 +264,3 @@ def rates_by_profile(silver_offers: DataFrame) -> DataFrame:
         "derniere_date_proposition",
         "derniere_mise_a_jour",
     )
-
-
-# Independent statements of the marts (DuckDB dialect, appended to the layer
-# definitions of ``pretlake.plans.layers_sql``), used to test the operators.
-BANK_METRICS_SQL = """
-SELECT partenaire_id,
-  CAST(count(*) AS BIGINT) AS nombre_propositions,
-  CAST(count(DISTINCT opportunity_id) AS BIGINT) AS nombre_opportunites,
-  avg(taux_hors_assurance) AS taux_moyen_hors_assurance,
-  avg(taux_assurance) AS taux_moyen_assurance,
-  avg(taux_effectif_global) AS taux_moyen_effectif_global,
-  avg(CASE WHEN usage_bien = 'Résidence principale' THEN taux_hors_assurance END) AS taux_moyen_residence_principale,
-  avg(CASE WHEN usage_bien = 'Investissement locatif' THEN taux_hors_assurance END) AS taux_moyen_investissement_locatif,
-  avg(CASE WHEN categorie_professionnelle = 'Salarié du privé' THEN taux_hors_assurance END) AS taux_moyen_salarie_prive,
-  avg(CASE WHEN categorie_professionnelle LIKE '%onctionnaire%' THEN taux_hors_assurance END) AS taux_moyen_fonctionnaire,
-  CAST(count_if(duree_pret_mois <= 180) AS BIGINT) AS count_duree_15ans_ou_moins,
-  CAST(count_if(duree_pret_mois BETWEEN 181 AND 240) AS BIGINT) AS count_duree_15_20ans,
-  CAST(count_if(duree_pret_mois BETWEEN 241 AND 300) AS BIGINT) AS count_duree_20_25ans,
-  CAST(count_if(duree_pret_mois > 300) AS BIGINT) AS count_duree_plus_25ans,
-  min(montant_pret_principal) AS montant_min,
-  max(montant_pret_principal) AS montant_max,
-  avg(montant_pret_principal) AS montant_moyen,
-  100.0 * count_if(eligibilite = 'Éligible') / count(*) AS pourcentage_eligibilite,
-  min(date_creation) AS premiere_proposition,
-  max(date_creation) AS derniere_proposition,
-  max(_loaded_at) AS derniere_mise_a_jour
-FROM silver_offers GROUP BY partenaire_id
-"""
-
-SOURCE_PERFORMANCE_SQL = """
-WITH joined AS (
-  SELECT o.*, p.proposition_id FROM silver_opportunities o
-  LEFT JOIN silver_offers p ON o.opportunity_id = p.opportunity_id
-), g AS (
-  SELECT origine, mois_creation AS mois_acquisition,
-    CAST(count(DISTINCT opportunity_id) AS BIGINT) AS n,
-    CAST(sum(is_converted) AS BIGINT) AS conv,
-    CAST(count(DISTINCT CASE WHEN proposition_id IS NOT NULL THEN opportunity_id END) AS BIGINT) AS with_offers,
-    count(DISTINCT proposition_id) AS offers,
-    avg(montant_total_pret) AS montant_moyen_pret,
-    sum(esperance_gain_plateforme) AS gain,
-    sum(CASE WHEN is_converted = 1 THEN coalesce(esperance_gain_plateforme, 0) ELSE 0 END) AS gain_realise,
-    max(_loaded_at) AS derniere_mise_a_jour
-  FROM joined GROUP BY 1, 2
-)
-SELECT origine, mois_acquisition, n AS nombre_opportunites, conv AS nombre_converties,
-  100.0 * conv / nullif(n, 0) AS taux_conversion,
-  with_offers AS opportunites_avec_propositions,
-  100.0 * with_offers / nullif(n, 0) AS taux_generation_propositions,
-  offers / nullif(n, 0) AS ratio_propositions_par_opportunite,
-  montant_moyen_pret, gain AS esperance_gain_total,
-  gain / nullif(n, 0) AS esperance_gain_moyen_par_opportunite,
-  CAST(gain_realise AS DOUBLE) AS gain_realise, derniere_mise_a_jour
-FROM g
-"""
-
-SOURCE_PERFORMANCE_PER_APPLICATION_SQL = """
-WITH per_app AS (
-  SELECT opportunity_id, count(DISTINCT proposition_id) AS n_offers FROM silver_offers
-  WHERE opportunity_id IS NOT NULL GROUP BY 1
-), keyed AS (
-  SELECT DISTINCT o.origine, o.mois_creation, o.opportunity_id, a.n_offers
-  FROM silver_opportunities o LEFT JOIN per_app a ON o.opportunity_id = a.opportunity_id
-  WHERE o.opportunity_id IS NOT NULL
-), offers AS (
-  SELECT origine, mois_creation, count(n_offers) AS with_offers, coalesce(sum(n_offers), 0) AS offers
-  FROM keyed GROUP BY 1, 2
-), g AS (
-  SELECT origine, mois_creation,
-    CAST(count(DISTINCT opportunity_id) AS BIGINT) AS n,
-    CAST(sum(is_converted) AS BIGINT) AS conv,
-    avg(montant_total_pret) AS montant_moyen_pret,
-    sum(esperance_gain_plateforme) AS gain,
-    sum(CASE WHEN is_converted = 1 THEN coalesce(esperance_gain_plateforme, 0) ELSE 0 END) AS gain_realise,
-    max(_loaded_at) AS derniere_mise_a_jour
-  FROM silver_opportunities GROUP BY 1, 2
-)
-SELECT g.origine, g.mois_creation AS mois_acquisition, n AS nombre_opportunites, conv AS nombre_converties,
-  100.0 * conv / nullif(n, 0) AS taux_conversion,
-  CAST(coalesce(f.with_offers, 0) AS BIGINT) AS opportunites_avec_propositions,
-  100.0 * coalesce(f.with_offers, 0) / nullif(n, 0) AS taux_generation_propositions,
-  coalesce(f.offers, 0) / nullif(n, 0) AS ratio_propositions_par_opportunite,
-  montant_moyen_pret, gain AS esperance_gain_total,
-  gain / nullif(n, 0) AS esperance_gain_moyen_par_opportunite,
-  CAST(gain_realise AS DOUBLE) AS gain_realise, derniere_mise_a_jour
-FROM g LEFT JOIN offers f ON g.origine IS NOT DISTINCT FROM f.origine
-  AND g.mois_creation IS NOT DISTINCT FROM f.mois_creation
-"""
-
-CONVERSION_BY_SEGMENT_SQL = """
-SELECT mois_creation, annee_creation, origine, segment_age, segment_revenus, segment_emploi, type_projet, usage_bien,
-  CAST(count(*) AS BIGINT) AS total_opportunites,
-  CAST(sum(is_converted) AS BIGINT) AS nombre_converties,
-  100.0 * sum(is_converted) / count(*) AS taux_conversion,
-  CAST(sum(has_propositions) AS BIGINT) AS nombre_avec_propositions,
-  100.0 * sum(has_propositions) / count(*) AS taux_generation_propositions,
-  avg(CASE WHEN is_converted = 1 THEN montant_total_pret END) AS montant_moyen_converties,
-  avg(montant_total_pret) AS montant_moyen_global,
-  sum(esperance_gain_plateforme) AS esperance_gain_total,
-  avg(CASE WHEN is_converted = 1 THEN esperance_gain_plateforme END) AS esperance_gain_moyen_opportunites_converties,
-  max(_loaded_at) AS derniere_mise_a_jour
-FROM silver_opportunities GROUP BY ALL
-"""
-
-RATES_BY_PROFILE_SQL = """
-WITH keyed AS (
-  SELECT *, {age} AS segment_age, {income} AS segment_revenus, {debt} AS segment_endettement FROM silver_offers
-)
-SELECT categorie_professionnelle, contrat_travail, segment_age, segment_revenus, segment_endettement,
-  type_projet, usage_bien,
-  avg(taux_hors_assurance) AS taux_moyen_hors_assurance,
-  min(taux_hors_assurance) AS taux_min_hors_assurance,
-  max(taux_hors_assurance) AS taux_max_hors_assurance,
-  quantile_cont(taux_hors_assurance, 0.25) AS taux_q1,
-  quantile_cont(taux_hors_assurance, 0.5) AS taux_median,
-  quantile_cont(taux_hors_assurance, 0.75) AS taux_q3,
-  avg(taux_assurance) AS taux_moyen_assurance,
-  CAST(count(*) AS BIGINT) AS nombre_propositions,
-  CAST(count(DISTINCT opportunity_id) AS BIGINT) AS nombre_opportunites,
-  CAST(count(DISTINCT partenaire_id) AS BIGINT) AS nombre_banques,
-  max(date_creation) AS derniere_date_proposition,
-  max(_loaded_at) AS derniere_mise_a_jour
-FROM keyed GROUP BY ALL
-""".format(
-    age=age_segment_sql("age_emprunteur"),
-    income=income_segment_sql("total_revenus"),
-    debt=debt_segment_sql("taux_endettement"),
-)

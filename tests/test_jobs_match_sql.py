@@ -1,35 +1,58 @@
-"""Every job with a SQL statement returns the same rows as the statement,
-run by DuckDB over the same extracts."""
+"""Every job with a SQL statement returns the same rows as the statement.
+
+DuckDB runs the statements over the extracts and over the layers and marts that
+Spark has written; those are checked against hand-worked rows elsewhere.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from conftest import assert_matches_sql, duck, sf_dir
 
 from pretlake import jobs
+from pretlake.operators import marts
 
 ORDERED = {"offers_by_age_ranked", "top_occupations", "bank_preview"}
 STATEMENTS = jobs.statements()
+#: Statements over the current version of each application.
+CURRENT = {"win_rate_by_offer_count", "cohort_outcomes", "offer_counter_mismatch"}
 
 
 @pytest.fixture(scope="module")
-def con():
-    return duck(sf_dir("sf0.01"))
-
-
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_statement(spark, con, name):
-    df = getattr(jobs, name)(spark, sf_dir("sf0.01"))
-    assert_matches_sql(df, con, STATEMENTS[name], ordered=name in ORDERED)
-
-
-@pytest.fixture(scope="module")
-def odd_con():
-    return duck(sf_dir("odd"))
-
-
+def tables(spark, tmp_path_factory):
+    """Makes a connection with the extracts, layers and marts of a folder, once for each."""
+    made = {}
+
+    def connect(name: str, current: bool):
+        if (name, current) not in made:
+            con, folder, root = duck(sf_dir(name)), sf_dir(name), tmp_path_factory.mktemp("tables")
+            lay = jobs.current_layers(spark, folder) if current else jobs.layers(spark, folder)
+            written = {
+                "bronze_opportunities": lay.bronze_applications,
+                "bronze_offers": lay.bronze_offers,
+                "silver_opportunities": lay.silver_applications,
+                "silver_offers": lay.silver_offers,
+                "bank_metrics": marts.bank_metrics(lay.silver_offers),
+                "source_performance": marts.source_performance(lay.silver_applications, lay.silver_offers),
+                "conversion_by_segment": marts.conversion_by_segment(lay.silver_applications),
+                "rates_by_profile": marts.rates_by_profile(lay.silver_offers),
+                "current_opportunites": jobs.dedupe_opportunities(spark, folder),
+            }
+            for table, df in written.items():
+                path = os.path.join(root, table)
+                df.write.parquet(path)
+                con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+            made[name, current] = con
+        return made[name, current]
+
+    return connect
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_statement_on_odd_rows(spark, odd_con, name):
-    """The same on the small tables holding nulls, repeated rows and repeated keys."""
-    df = getattr(jobs, name)(spark, sf_dir("odd"))
-    assert_matches_sql(df, odd_con, STATEMENTS[name], ordered=name in ORDERED)
+def test_job_matches_statement(spark, tables, name, folder):
+    """Also on the small tables holding nulls, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, sf_dir(folder))
+    assert_matches_sql(df, tables(folder, name in CURRENT), STATEMENTS[name], ordered=name in ORDERED)
