@@ -246,7 +246,7 @@ def offer_counter_mismatch(current_raw_apps: DataFrame, raw_offers: DataFrame) -
 
 
 def best_offer_per_application(silver_offers: DataFrame) -> DataFrame:
-    rows = silver_offers.where(F.col("opportunity_id").isNotNull()).distinct()
+    rows = silver_offers.where(F.col("opportunity_id").isNotNull())
     teg = F.col("taux_effectif_global")
     ordering = F.when(teg.isNotNull(), F.struct(teg, F.col("proposition_id")))
     best = rows.groupBy("opportunity_id").agg(

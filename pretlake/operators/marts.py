@@ -245,7 +245,8 @@ def rates_by_profile(silver_offers: DataFrame) -> DataFrame:
         F.avg("taux_assurance").alias("taux_moyen_assurance"),
         F.count(F.lit(1)).alias("nombre_propositions"),
         F.countDistinct("opportunity_id").alias("nombre_opportunites"),
-        F.countDistinct("partenaire_id").alias("nombre_banques"),
+        # Banks are few, so a set of them is small; a second distinct count would copy every row.
+        F.size(F.collect_set("partenaire_id")).cast("long").alias("nombre_banques"),
         F.max("date_creation").alias("derniere_date_proposition"),
         rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
     )
