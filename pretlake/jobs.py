@@ -36,10 +36,6 @@ def layers(spark: SparkSession, folder: str) -> Layers:
     return Layers.from_folder(spark, folder, DEFAULT_LOAD_TIME)
 
 
-def current_layers(spark: SparkSession, folder: str) -> Layers:
-    return Layers.from_folder(spark, folder, DEFAULT_LOAD_TIME, current=True)
-
-
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables.
 
@@ -70,13 +66,23 @@ def silver_offers(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).silver_offers
 
 
+def _validated(spark: SparkSession, folder: str, extract: str, columns: list, accepted: str, quarantine: str) -> DataFrame:
+    store = TableStore(spark, work_folder(spark, "validated"))
+    raw = extracts.extract_table(spark, folder, extract)
+    bad = refresh.store_validated(store, raw, schemas.kinds(columns), accepted, quarantine, DEFAULT_LOAD_TIME)
+    return bad.drop("field_number")
+
+
 def validate_opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).quarantined_applications
+    """Stores the applications that can be typed and the quarantine of the others; returns the quarantine."""
+    return _validated(spark, folder, extracts.APPLICATIONS, schemas.APPLICATION_COLUMNS,
+                      "accepted_opportunites", refresh.QUARANTINE_APPLICATIONS)
 
 
 def validate_offers(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).quarantined_offers
-
+    """Stores the offers that can be typed and the quarantine of the others; returns the quarantine."""
+    return _validated(spark, folder, extracts.OFFERS, schemas.OFFER_COLUMNS,
+                      "accepted_propositions", refresh.QUARANTINE_OFFERS)
 
 
 # Marts --------------------------------------------------------------------
@@ -213,8 +219,10 @@ QUALITY_CHECKS_STATEMENT = quality.QUALITY_CHECKS_SQL
 # Versions -------------------------------------------------------------------
 
 
-def dedupe_opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.dedupe_opportunities(extracts.extract_table(spark, folder, extracts.APPLICATIONS))
+def dedupe_opportunities(
+    spark: SparkSession, folder: str, columns: list[str] = schemas.APPLICATION_HEADERS
+) -> DataFrame:
+    return versions.dedupe_opportunities(extracts.extract_table(spark, folder, extracts.APPLICATIONS), columns)
 
 
 def dedupe_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,10 +230,14 @@ def dedupe_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_opportunities(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.upsert_opportunities(
+    """Stores the applications merged with their re-export and reads them back."""
+    store = TableStore(spark, work_folder(spark, "merged"))
+    merged = versions.upsert_opportunities(
         extracts.extract_table(spark, folder, extracts.APPLICATIONS),
         extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES),
     )
+    store.replace(merged, refresh.CURRENT_APPLICATIONS, refresh.version_of(DEFAULT_LOAD_TIME))
+    return store.read(refresh.CURRENT_APPLICATIONS)
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +247,10 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.stage_transitions(snapshot_diff(spark, folder))
+    return versions.stage_transitions(
+        extracts.extract_table(spark, folder, extracts.APPLICATIONS),
+        extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES),
+    )
 
 
 DEDUPE_OPPORTUNITIES_STATEMENT = versions.DEDUPE_OPPORTUNITIES_SQL
@@ -251,9 +266,14 @@ def application_offer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.application_offer_summary(layers(spark, folder).silver_offers)
 
 
+def _current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    current = dedupe_opportunities(spark, folder, silver.OUTCOME_FIELDS)
+    return silver.application_outcomes(validate.accepted_applications(current))
+
+
 def win_rate_by_offer_count(spark: SparkSession, folder: str) -> DataFrame:
-    lay = current_layers(spark, folder)
-    return analytics.win_rate_by_offer_count(lay.silver_applications, lay.raw_offers)
+    offers = extracts.extract_table(spark, folder, extracts.OFFERS)
+    return analytics.win_rate_by_offer_count(_current_outcomes(spark, folder), offers)
 
 
 def bank_rate_by_age_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +281,7 @@ def bank_rate_by_age_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.cohort_outcomes(current_layers(spark, folder).silver_applications)
+    return analytics.cohort_outcomes(_current_outcomes(spark, folder))
 
 
 def bank_eligibility_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +300,8 @@ def orphan_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_counter_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.offer_counter_mismatch(
-        dedupe_opportunities(spark, folder), extracts.extract_table(spark, folder, extracts.OFFERS)
+        dedupe_opportunities(spark, folder, ["Id", "TotalProposition__c"]),
+        extracts.extract_table(spark, folder, extracts.OFFERS),
     )
 
 
@@ -374,7 +395,7 @@ def heavy_hitter_banks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.sampled_conversion_rate(dedupe_opportunities(spark, folder))
+    return sketches.sampled_conversion_rate(dedupe_opportunities(spark, folder, ["Origine__c", "StageName"]))
 
 
 def label_variants_audit(spark: SparkSession, folder: str) -> DataFrame:

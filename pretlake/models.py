@@ -113,7 +113,7 @@ def conversion_propensity_scores(bronze_apps: DataFrame) -> DataFrame:
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:
     apps = versions.dedupe_opportunities(extracts.extract_table(spark, folder, extracts.APPLICATIONS))
-    accepted = validate.validate_opportunities(apps)[0]
+    accepted = validate.accepted_applications(apps)
     return conversion_propensity_scores(bronze.bronze_opportunities(accepted, DEFAULT_LOAD_TIME))
 
 

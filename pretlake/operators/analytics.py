@@ -6,8 +6,8 @@ large share of rows) never lands whole in one task:
 * aggregates run as hash aggregations with map-side partial aggregation;
 * shares within a group divide by a window total computed over the already
   aggregated rows (a handful per group), never over raw rows;
-* ranks within a group are computed on the distinct (group, value) pairs with
-  their counts, then joined back, instead of sorting raw rows per group.
+* exact quantiles rank the distinct values of a group with their counts, in a
+  window that streams over sorted rows, so no task keeps a group in memory.
 """
 
 from __future__ import annotations
@@ -39,21 +39,6 @@ def share_within(counts: DataFrame, group: list[str], count_column: str, name: s
     return counts.withColumn(name, rules.percent(F.col(count_column), total))
 
 
-def rank_within(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Adds 1 + the number of the group's rows with a strictly smaller value.
-
-    Ranks are computed on distinct (group, value) pairs with their row counts,
-    whose number per group is bounded by the distinct values, then joined back.
-    """
-    pairs = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(
-        Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = pairs.select(*group, value, (F.coalesce(before, F.lit(0)) + 1).cast("int").alias(name))
-    cond = [df[c].eqNullSafe(ranked[c]) for c in group + [value]]
-    return df.join(ranked, cond, "inner").select(df["*"], ranked[name])
-
-
 def exact_median(value: Column) -> Column:
     """Exact median by linear interpolation between order statistics.
 
@@ -63,59 +48,26 @@ def exact_median(value: Column) -> Column:
     return F.percentile(value, 0.5)
 
 
-def bucketed_quantiles(
-    df: DataFrame, groups: list[str], value: str, fractions: list[float], width: float, names: list[str]
-) -> DataFrame:
-    """Exact quantiles (linear interpolation at position p*(n-1)) per group,
-    with memory bounded whatever the size of a group.
-
-    Values are first counted per (group, bucket of ``width``); cumulative counts
-    over a group's buckets locate the bucket of each needed order statistic.
-    Only the rows of those buckets are then counted per distinct value, so no
-    task ever holds more than the distinct values of one bucket of one group.
-    """
-    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    rows = rows.withColumn("_b", F.floor(F.col("_v") / width))
-    hist = rows.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+def ranked_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """The distinct values of each group with their row count (``_n``), the number of
+    rows up to and including them (``_end``) and the rows of the group (``_all``).
+    Null values are left out."""
     per_group = Window.partitionBy(*groups)
-    ordered = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumns(
-        {"_before": F.coalesce(F.sum("_c").over(ordered), F.lit(0)), "_n": F.sum("_c").over(per_group)}
-    )
-    # The order statistics needed: floor and ceiling of each position.
-    stats = []
-    for i, p in enumerate(fractions):
-        pos = (F.col("_n") - 1) * p
-        stats.append(F.struct(F.lit(i).alias("_q"), F.lit(0).alias("_side"), F.floor(pos).alias("_r"), pos.alias("_pos")))
-        stats.append(F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"), F.ceil(pos).alias("_r"), pos.alias("_pos")))
-    wanted = hist.select(*groups, "_b", "_before", "_c", F.explode(F.array(*stats)).alias("_s")).select(
-        *groups, "_b", "_before", "_s._q", "_s._side", "_s._r", "_s._pos"
-    ).where((F.col("_r") >= F.col("_before")) & (F.col("_r") < F.col("_before") + F.col("_c")))
-    wanted = wanted.withColumn("_rank_in_bucket", F.col("_r") - F.col("_before"))
-    buckets = wanted.select(*groups, "_b").distinct()
-    keys = groups + ["_b"]
-    in_buckets = rows.join(buckets, [rows[k].eqNullSafe(buckets[k]) for k in keys], "left_semi")
-    values = in_buckets.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_k"))
-    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn("_below", F.coalesce(F.sum("_k").over(within), F.lit(0))).select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_v", "_k", "_below"
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [
-        F.col("_rank_in_bucket") >= F.col("_below"),
-        F.col("_rank_in_bucket") < F.col("_below") + F.col("_k"),
-    ]
-    picked = wanted.join(values, cond, "inner").select(*groups, "_q", "_side", "_pos", "_v")
-    per_quantile = picked.groupBy(*groups, "_q").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
-        F.max("_pos").alias("_pos"),
-    )
-    interpolated = per_quantile.withColumn(
-        "_value", F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))
-    )
-    return interpolated.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_value"))).alias(name) for i, name in enumerate(names)]
-    )
+    so_far = per_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.withColumns({"_end": F.sum("_n").over(so_far), "_all": F.sum("_n").over(per_group)})
+
+
+def quantile_of_counts(value: str, fraction: float) -> Column:
+    """Aggregate over ``ranked_counts``: the exact quantile, interpolated linearly at
+    position fraction * (rows - 1)."""
+    position = (F.col("_all") - 1) * fraction
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col(value)))
+
+    low, high = at(F.floor(position)), at(F.ceil(position))
+    return low + F.max(position - F.floor(position)) * (high - low)
 
 
 def application_offer_summary(silver_offers: DataFrame) -> DataFrame:
@@ -207,14 +159,11 @@ def bank_response_time(bronze_offers: DataFrame, bronze_apps: DataFrame) -> Data
     joined = offers.join(dates, offers["opportunity_id"] == dates["_app_id"], "inner").select(
         "partenaire_id", hours_between(F.col("_app_date"), F.col("date_creation")).alias("_delay")
     )
-    # Delays are continuous (second resolution), so the exact median is taken
-    # through one-hour buckets rather than a per-bank buffer of every delay.
-    medians = bucketed_quantiles(joined, ["partenaire_id"], "_delay", [0.5], 1.0, ["delai_median_heures"])
-    stats = joined.groupBy("partenaire_id").agg(
-        F.count(F.lit(1)).alias("nombre_propositions"), F.avg("_delay").alias("delai_moyen_heures")
-    )
-    return stats.join(medians, stats["partenaire_id"].eqNullSafe(medians["partenaire_id"]), "left").select(
-        stats["partenaire_id"], "nombre_propositions", "delai_moyen_heures", "delai_median_heures"
+    # Delays are whole seconds, so a bank's distinct delays stay few however many offers it makes.
+    return ranked_counts(joined, ["partenaire_id"], "_delay").groupBy("partenaire_id").agg(
+        F.sum("_n").alias("nombre_propositions"),
+        (F.sum(F.col("_delay") * F.col("_n")) / F.sum("_n")).alias("delai_moyen_heures"),
+        quantile_of_counts("_delay", 0.5).alias("delai_median_heures"),
     )
 
 
@@ -263,20 +212,18 @@ def best_offer_per_application(silver_offers: DataFrame) -> DataFrame:
 
 
 def offer_rate_spread(silver_offers: DataFrame) -> DataFrame:
-    rows = (
-        silver_offers.where(F.col("opportunity_id").isNotNull() & F.col("taux_hors_assurance").isNotNull())
-        .distinct()
-        .select("proposition_id", "opportunity_id", "partenaire_id", "taux_hors_assurance")
-    )
-    best = rows.groupBy(F.col("opportunity_id").alias("_app")).agg(F.min("taux_hors_assurance").alias("_best"))
-    with_best = rows.join(best, rows["opportunity_id"] == best["_app"], "inner")
-    ranked = rank_within(
-        with_best.select(*rows.columns, (F.col("taux_hors_assurance") - F.col("_best")).alias("ecart")),
-        ["opportunity_id"],
+    """Distance of each offer's rate to the best of its application, and its rank there."""
+    rate = F.col("taux_hors_assurance")
+    rows = silver_offers.where(F.col("opportunity_id").isNotNull() & rate.isNotNull()).distinct()
+    cheapest_first = Window.partitionBy("opportunity_id").orderBy(rate)
+    return rows.select(
+        "proposition_id",
+        "opportunity_id",
+        "partenaire_id",
         "taux_hors_assurance",
-        "rang",
+        (rate - F.min(rate).over(cheapest_first)).alias("ecart"),
+        F.rank().over(cheapest_first).cast("int").alias("rang"),
     )
-    return ranked.select("proposition_id", "opportunity_id", "partenaire_id", "taux_hors_assurance", "ecart", "rang")
 
 
 def bank_monthly_scorecard(silver_offers: DataFrame) -> DataFrame:

@@ -59,11 +59,23 @@ def applications_with_offers(silver_apps: DataFrame, silver_offers: DataFrame) -
     return silver_apps.join(offers, silver_apps["opportunity_id"] == offers["_offer_app_id"], "left")
 
 
-
-
-def _funnel_ratios(df: DataFrame) -> DataFrame:
+def _funnel(joined: DataFrame) -> DataFrame:
+    """Funnel per channel and month over applications joined to their offers
+    (``proposition_id``, null without one). Measures of applications weigh once per row."""
     n = F.col("nombre_opportunites")
-    return df.select(
+    app_id = F.col("opportunity_id")
+    gain = F.col("esperance_gain_plateforme")
+    grouped = joined.groupBy("origine", F.col("mois_creation").alias("mois_acquisition")).agg(
+        F.countDistinct(app_id).alias("nombre_opportunites"),
+        F.sum("is_converted").cast("long").alias("nombre_converties"),
+        F.countDistinct(F.when(F.col("proposition_id").isNotNull(), app_id)).alias("opportunites_avec_propositions"),
+        F.countDistinct("proposition_id").alias("_offers"),
+        F.avg("montant_total_pret").alias("montant_moyen_pret"),
+        F.sum(gain).alias("esperance_gain_total"),
+        F.sum(F.when(F.col("is_converted") == 1, F.coalesce(gain, F.lit(0.0))).otherwise(F.lit(0.0))).alias("gain_realise"),
+        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
+    )
+    return grouped.select(
         "origine",
         "mois_acquisition",
         "nombre_opportunites",
@@ -84,96 +96,21 @@ def source_performance(silver_apps: DataFrame, silver_offers: DataFrame) -> Data
     """Funnel per channel and application month over applications joined to
     their offers; won applications weigh once per offer, as the funnel is
     reported (see ``source_performance_per_application`` for one weight per
-    application).
-
-    The three distinct counts are taken through staged aggregations instead of
-    Spark's row expansion (one copy of every joined row per distinct count):
-    joined rows are first reduced per (channel, month, application, offer),
-    then per application, then per group; distinct offers per group come from
-    the same first stage keyed by offer.
-    """
-    joined = applications_with_offers(silver_apps, silver_offers)
-    gain = F.col("esperance_gain_plateforme")
-    won = F.col("is_converted") == 1
-    group = ["origine", "mois_acquisition"]
-    pairs = joined.groupBy("origine", F.col("mois_creation").alias("mois_acquisition"), "opportunity_id", "proposition_id").agg(
-        F.sum("is_converted").alias("_won"),
-        F.sum("montant_total_pret").alias("_amount_sum"),
-        F.count("montant_total_pret").alias("_amount_n"),
-        F.sum(gain).alias("_gain"),
-        F.sum(F.when(won, F.coalesce(gain, F.lit(0.0))).otherwise(F.lit(0.0))).alias("_won_gain"),
-        F.max(rules.load_time_key(F.col(schemas.LOADED_AT))).alias("_loaded"),
-    )
-    per_app = pairs.groupBy(*group, "opportunity_id").agg(
-        F.count("proposition_id").alias("_offers_of_app"),
-        F.sum("_won").alias("_won"),
-        F.sum("_amount_sum").alias("_amount_sum"),
-        F.sum("_amount_n").alias("_amount_n"),
-        F.sum("_gain").alias("_gain"),
-        F.sum("_won_gain").alias("_won_gain"),
-        F.max("_loaded").alias("_loaded"),
-    )
-    app_id = F.col("opportunity_id")
-    agg = per_app.groupBy(*group).agg(
-        F.count(app_id).alias("nombre_opportunites"),
-        F.sum("_won").cast("long").alias("nombre_converties"),
-        F.count_if(app_id.isNotNull() & (F.col("_offers_of_app") > 0)).alias("opportunites_avec_propositions"),
-        F.try_divide(F.sum("_amount_sum"), F.sum("_amount_n").cast("double")).alias("montant_moyen_pret"),
-        F.sum("_gain").alias("esperance_gain_total"),
-        F.sum("_won_gain").alias("gain_realise"),
-        rules.load_time_text(F.max("_loaded")).alias("derniere_mise_a_jour"),
-    )
-    offers = (
-        pairs.where(F.col("proposition_id").isNotNull())
-        .select(*group, "proposition_id")
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_offers"))
-    )
-    keyed = agg.join(offers, [agg[k].eqNullSafe(offers[k]) for k in group], "left").select(
-        agg["*"], F.coalesce(offers["_offers"], F.lit(0)).alias("_offers")
-    )
-    return _funnel_ratios(keyed)
+    application)."""
+    return _funnel(applications_with_offers(silver_apps, silver_offers))
 
 
 def source_performance_per_application(silver_apps: DataFrame, silver_offers: DataFrame) -> DataFrame:
     """The same funnel with each application row counted once.
 
-    Offers are first reduced to one row per application id (its distinct offer
-    count), so joining them cannot multiply application rows. A first
-    aggregation per (channel, month, application) then lets each distinct
-    application add its offers once, and a second one rolls up to the group.
+    The applications are taken twice: as they are, without offers, and as bare
+    ids with their distinct offers, which add to the distinct counts alone.
     """
-    per_app = (
-        silver_offers.where(F.col("opportunity_id").isNotNull())
-        .groupBy(F.col("opportunity_id").alias("_offer_app_id"))
-        .agg(F.countDistinct("proposition_id").alias("_n_offers"))
-    )
-    joined = silver_apps.join(per_app, silver_apps["opportunity_id"] == per_app["_offer_app_id"], "left")
-    gain = F.col("esperance_gain_plateforme")
-    amount = F.col("montant_total_pret")
-    won = F.col("is_converted") == 1
-    per_pair = joined.groupBy("origine", F.col("mois_creation").alias("mois_acquisition"), "opportunity_id").agg(
-        F.sum("is_converted").alias("_won"),
-        F.sum(amount).alias("_amount_sum"),
-        F.count(amount).alias("_amount_n"),
-        F.sum(gain).alias("_gain"),
-        F.sum(F.when(won, F.coalesce(gain, F.lit(0.0))).otherwise(F.lit(0.0))).alias("_won_gain"),
-        F.max("_n_offers").alias("_n_offers"),
-        F.max(rules.load_time_key(F.col(schemas.LOADED_AT))).alias("_loaded"),
-    )
-    app_id = F.col("opportunity_id")
-    agg = per_pair.groupBy("origine", "mois_acquisition").agg(
-        F.count(app_id).alias("nombre_opportunites"),
-        F.sum("_won").cast("long").alias("nombre_converties"),
-        F.count_if(app_id.isNotNull() & F.col("_n_offers").isNotNull()).alias("opportunites_avec_propositions"),
-        F.coalesce(F.sum(F.when(app_id.isNotNull(), F.col("_n_offers"))), F.lit(0)).alias("_offers"),
-        F.try_divide(F.sum("_amount_sum"), F.sum("_amount_n").cast("double")).alias("montant_moyen_pret"),
-        F.sum("_gain").alias("esperance_gain_total"),
-        F.sum("_won_gain").alias("gain_realise"),
-        rules.load_time_text(F.max("_loaded")).alias("derniere_mise_a_jour"),
-    )
-    return _funnel_ratios(agg)
+    measures = ["is_converted", "montant_total_pret", "esperance_gain_plateforme"]
+    offers = silver_offers.where(F.col("opportunity_id").isNotNull()).select("opportunity_id", "proposition_id").distinct()
+    ids = silver_apps.select("origine", "mois_creation", "opportunity_id").distinct()
+    with_offers = ids.join(offers, "opportunity_id").select(*ids.columns, "proposition_id")
+    return _funnel(silver_apps.select(*ids.columns, *measures, schemas.LOADED_AT).unionByName(with_offers, allowMissingColumns=True))
 
 
 CONVERSION_KEYS = [

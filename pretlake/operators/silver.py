@@ -7,11 +7,11 @@ data, so the join strategy is left to Catalyst and adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pretlake import schemas
-from pretlake.functions import rules
+from pretlake.functions import parsing, rules
 
 
 def silver_opportunities(bronze: DataFrame) -> DataFrame:
@@ -39,17 +39,38 @@ def silver_opportunities(bronze: DataFrame) -> DataFrame:
     )
 
 
+#: Raw fields behind the outcome of an application.
+OUTCOME_FIELDS = ["Id", "StageName", *schemas.kinds(schemas.APPLICATION_COLUMNS)]
+
+
+def application_outcomes(accepted: DataFrame) -> DataFrame:
+    """Id, phase, won flag and month of accepted raw applications, without their other columns."""
+    return accepted.select(
+        F.col("Id").alias("opportunity_id"),
+        rules.sales_phase(F.col("StageName")).alias("phase_commerciale"),
+        rules.converted_flag(F.col("StageName")).alias("is_converted"),
+        rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
+    )
+
+
+def _join_key(id_column: str, spread: Column) -> Column:
+    return F.struct(F.col(id_column).alias("id"), F.when(F.col(id_column).isNull(), spread).otherwise(0).alias("spread"))
+
+
 def offers_with_application(offers: DataFrame, applications: DataFrame) -> DataFrame:
     """Left equi-join bringing the application attributes onto each offer.
 
     Orphan offers and offers without an application id keep null attributes;
-    a repeated application id multiplies its offers.
+    a repeated application id multiplies its offers. Offers without an id
+    match nothing, so the second part of the join key spreads them over all
+    tasks instead of sending them to one.
     """
     app = applications.select(
-        F.col("opportunity_id").alias("_app_id"),
+        _join_key("opportunity_id", F.lit(-1)).alias("_app_key"),
         *[F.col(src).alias(f"_app_{dst}") for src, dst in schemas.OFFER_APPLICATION_ATTRIBUTES],
     )
-    return offers.join(app, offers["opportunity_id"] == app["_app_id"], "left")
+    keyed = offers.withColumn("_key", _join_key("opportunity_id", F.pmod(F.xxhash64("proposition_id"), F.lit(100_000)).cast("int")))
+    return keyed.join(app, F.col("_key") == F.col("_app_key"), "left").drop("_key", "_app_key")
 
 
 def silver_offers(offers: DataFrame, applications: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ can be traced back without failing the whole load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pretlake import schemas
 from pretlake.functions import parsing
 
 
-
 def clean_tokens(raw: DataFrame) -> DataFrame:
     """Turn null tokens into nulls in every text column; other values unchanged.
 
@@ -33,41 +32,36 @@ def _any_invalid_sql(kinds: dict[str, str]) -> str:
     return " OR ".join(parsing.invalid_sql(parsing.quoted(h), k) for h, k in kinds.items())
 
 
-def split_valid(raw: DataFrame, kinds: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, quarantine rows) of a raw table.
+def accepted_rows(raw: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """The rows whose fields can all be typed, null tokens turned into nulls.
 
-    Accepted rows have their null tokens turned into nulls. The row test is one
-    boolean expression, so the accepted path stays in whole-stage code
+    The row test is one boolean expression, so it stays in whole-stage code
     generation; the per-field breakdown is built for rejected rows only.
     """
-    any_invalid = _any_invalid_sql(kinds)
-    accepted = clean_tokens(raw.where(f"NOT ({any_invalid})"))
+    return clean_tokens(raw.where(f"NOT ({_any_invalid_sql(kinds)})"))
+
+
+def quarantined_fields(raw: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """One row per invalid field of the other rows.
+
+    ``field_number`` counts the invalid fields of a raw row from 1, so the rows
+    numbered 1 are as many as the rejected raw rows.
+    """
     candidates = ", ".join(
         f"CASE WHEN {parsing.invalid_sql(parsing.quoted(h), k)} "
         f"THEN named_struct('field', '{h}', 'value', {parsing.quoted(h)}) END"
         for h, k in kinds.items()
     )
-    quarantine = (
-        raw.where(any_invalid)
-        .select(
-            parsing.null_tokens_to_null("Id").alias("Id"),
-            parsing.null_tokens_to_null("LastModifiedDate").alias("LastModifiedDate"),
-            F.expr(f"explode(array({candidates}))").alias("bad"),
-        )
-        .where(F.col("bad").isNotNull())
-        .select("Id", "LastModifiedDate", "bad.field", "bad.value")
-    )
-    return accepted, quarantine
-
-
-def rejected_rows(raw: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    """Raw rows with at least one invalid field (each counted once)."""
-    return raw.where(_any_invalid_sql(kinds))
+    return raw.where(_any_invalid_sql(kinds)).select(
+        parsing.null_tokens_to_null("Id").alias("Id"),
+        parsing.null_tokens_to_null("LastModifiedDate").alias("LastModifiedDate"),
+        F.expr(f"posexplode(array_compact(array({candidates}))) AS (position, bad)"),
+    ).select("Id", "LastModifiedDate", "bad.field", "bad.value", (F.col("position") + 1).alias("field_number"))
 
 
-def validate_opportunities(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return split_valid(raw, schemas.kinds(schemas.APPLICATION_COLUMNS))
+def accepted_applications(raw: DataFrame) -> DataFrame:
+    return accepted_rows(raw, schemas.kinds(schemas.APPLICATION_COLUMNS))
 
 
-def validate_offers(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return split_valid(raw, schemas.kinds(schemas.OFFER_COLUMNS))
\ No newline at end of file
+def accepted_offers(raw: DataFrame) -> DataFrame:
+    return accepted_rows(raw, schemas.kinds(schemas.OFFER_COLUMNS))

@@ -4,7 +4,8 @@ The extracts hold exact copies and older versions of the same record. The
 current version of an id is the row with the latest LastModifiedDate read as
 wall-clock time. It is picked with ``max_by`` in a grouped aggregation, which
 Spark pre-aggregates in every task before the shuffle, so copies collapse
-map-side and no id ever needs its rows sorted in one place.
+map-side. Whole rows are carried through that shuffle; callers that use a few
+fields name them, and the others are never read.
 """
 
 from __future__ import annotations
@@ -33,14 +34,18 @@ def _modified(df: DataFrame) -> Column:
     return parsing.to_wallclock("LastModifiedDate")
 
 
-def dedupe_opportunities(raw: DataFrame) -> DataFrame:
+def _current(raw: DataFrame, columns: list[str]) -> DataFrame:
+    return _latest(raw, "Id", [_modified(raw), F.col("LastModifiedDate")], columns)
+
+
+def dedupe_opportunities(raw: DataFrame, columns: list[str] = schemas.APPLICATION_HEADERS) -> DataFrame:
     """Current version of every application id, values as raw text."""
-    return _latest(raw, "Id", [_modified(raw), F.col("LastModifiedDate")], schemas.APPLICATION_HEADERS)
+    return _current(raw, columns)
 
 
-def dedupe_offers(raw: DataFrame) -> DataFrame:
+def dedupe_offers(raw: DataFrame, columns: list[str] = schemas.OFFER_HEADERS) -> DataFrame:
     """Current version of every offer id, values as raw text."""
-    return _latest(raw, "Id", [_modified(raw), F.col("LastModifiedDate")], schemas.OFFER_HEADERS)
+    return _current(raw, columns)
 
 
 def is_deleted(c: Column) -> Column:
@@ -69,7 +74,7 @@ def snapshot_diff(before: DataFrame, updates: DataFrame) -> DataFrame:
     than LastModifiedDate differing, nulls comparing equal.
     """
     cols = schemas.APPLICATION_HEADERS
-    after = _latest(updates, "Id", [_modified(updates), F.col("LastModifiedDate")], cols + ["IsDeleted"])
+    after = _current(updates, cols + ["IsDeleted"])
     b = before.select(F.col("Id").alias("_before_id"), *[F.col(f"`{c}`").alias(f"_b_{c}") for c in cols])
     joined = after.join(b, after["Id"] == b["_before_id"], "left")
     compared = [c for c in cols if c not in ("Id", "LastModifiedDate")]
@@ -90,10 +95,13 @@ def snapshot_diff(before: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def stage_transitions(diff: DataFrame) -> DataFrame:
-    """Number of ids per (stage before, stage after) among kept ids."""
+def stage_transitions(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Number of ids per (stage before, stage after) among those in both extracts and not deleted."""
+    before = dedupe_opportunities(raw, ["Id", "StageName"]).select("Id", F.col("StageName").alias("etape_avant"))
+    after = _current(updates, ["Id", "StageName", "IsDeleted"]).where(~is_deleted(F.col("IsDeleted")))
     return (
-        diff.where(F.col("change_type").isin("updated", "unchanged"))
+        after.select("Id", F.col("StageName").alias("etape_apres"))
+        .join(before, "Id")
         .groupBy("etape_avant", "etape_apres")
         .agg(F.count(F.lit(1)).alias("nombre"))
     )

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pretlake.operators import bronze, silver, validate, versions
+from pretlake.operators import bronze, silver, validate
 from pretlake.sources import extracts
 
 # Load time of the extracts (taken at midnight on 2025-01-01).
@@ -26,50 +26,18 @@ class Layers:
     load_time: str | None = DEFAULT_LOAD_TIME
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, load_time: str | None = DEFAULT_LOAD_TIME, current: bool = False
-    ) -> "Layers":
-        """Layers over the Parquet extracts stored in ``folder``.
-
-        With ``current`` the applications are first reduced to the current
-        version of each id.
-        """
+    def from_folder(cls, spark: SparkSession, folder: str, load_time: str | None = DEFAULT_LOAD_TIME) -> "Layers":
+        """Layers over the Parquet extracts stored in ``folder``."""
         apps = extracts.extract_table(spark, folder, extracts.APPLICATIONS)
-        if current:
-            apps = versions.dedupe_opportunities(apps)
         return cls(apps, extracts.extract_table(spark, folder, extracts.OFFERS), load_time)
 
-    @cached_property
-    def _applications_split(self) -> tuple[DataFrame, DataFrame]:
-        return validate.validate_opportunities(self.raw_applications)
-
-    @cached_property
-    def _offers_split(self) -> tuple[DataFrame, DataFrame]:
-        return validate.validate_offers(self.raw_offers)
-
-    @property
-    def accepted_applications(self) -> DataFrame:
-        return self._applications_split[0]
-
-    @property
-    def quarantined_applications(self) -> DataFrame:
-        return self._applications_split[1]
-
-    @property
-    def accepted_offers(self) -> DataFrame:
-        return self._offers_split[0]
-
-    @property
-    def quarantined_offers(self) -> DataFrame:
-        return self._offers_split[1]
-
     @cached_property
     def bronze_applications(self) -> DataFrame:
-        return bronze.bronze_opportunities(self.accepted_applications, self.load_time)
+        return bronze.bronze_opportunities(validate.accepted_applications(self.raw_applications), self.load_time)
 
     @cached_property
     def bronze_offers(self) -> DataFrame:
-        return bronze.bronze_offers(self.accepted_offers, self.load_time)
+        return bronze.bronze_offers(validate.accepted_offers(self.raw_offers), self.load_time)
 
     @cached_property
     def silver_applications(self) -> DataFrame:

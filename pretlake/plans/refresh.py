@@ -92,6 +92,16 @@ def ingest_extracts(
     return store.spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_stored bigint")
 
 
+def store_validated(
+    store: TableStore, raw: DataFrame, kinds: dict[str, str], accepted: str, quarantine: str, load_time: str
+) -> DataFrame:
+    """Store the rows of an extract that can be typed as table ``accepted`` and the
+    invalid fields of the others as ``quarantine``, which is returned."""
+    tables = {accepted: validate.accepted_rows(raw, kinds), quarantine: validate.quarantined_fields(raw, kinds)}
+    store.replace_all(tables, f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}")
+    return store.read(quarantine)
+
+
 @dataclass
 class RefreshResult:
     report: DataFrame
@@ -99,14 +109,11 @@ class RefreshResult:
 
 
 def _builders(store: TableStore, load_time: str) -> dict[str, Callable[[], DataFrame]]:
-    def accepted(raw_name: str, kinds: dict[str, str]) -> DataFrame:
-        return validate.split_valid(store.read(raw_name), kinds)[0]
-
     return {
         "bronze_opportunities": lambda: bronze.bronze_opportunities(
-            accepted(schemas.RAW_APPLICATIONS, schemas.kinds(schemas.APPLICATION_COLUMNS))
+            validate.accepted_applications(store.read(schemas.RAW_APPLICATIONS))
         ),
-        "bronze_offers": lambda: bronze.bronze_offers(accepted(schemas.RAW_OFFERS, schemas.kinds(schemas.OFFER_COLUMNS))),
+        "bronze_offers": lambda: bronze.bronze_offers(validate.accepted_offers(store.read(schemas.RAW_OFFERS))),
         "silver_opportunities": lambda: silver.silver_opportunities(store.read("bronze_opportunities")),
         "silver_offers": lambda: silver.silver_offers(store.read("bronze_offers"), store.read("bronze_opportunities")),
         "bank_metrics": lambda: marts.bank_metrics(store.read("silver_offers")),
@@ -151,7 +158,7 @@ def checked_refresh(
     overrides = overrides or {}
 
     def write_quarantine(raw_name: str, quarantine: str, kinds: dict[str, str]) -> None:
-        store.replace(validate.split_valid(store.read(raw_name), kinds)[1], quarantine, version, resume=True)
+        store.replace(validate.quarantined_fields(store.read(raw_name), kinds), quarantine, version, resume=True)
 
     def write_relation(name: str) -> tuple[str, int, int]:
         df = build[name]()
@@ -200,17 +207,18 @@ def refresh_from_extracts(
 
 
 def mart_reconciliation(store: TableStore) -> DataFrame:
-    """Row counts compared from raw extracts through bronze, silver and the marts."""
+    """Row counts compared from raw extracts through bronze, the quarantines, silver and the marts."""
     read = store.read
 
     def count(name: str) -> int:
         return store.commit_of(name).rows
 
-    rejected_apps = validate.rejected_rows(read(schemas.RAW_APPLICATIONS), schemas.kinds(schemas.APPLICATION_COLUMNS))
-    rejected_offers = validate.rejected_rows(read(schemas.RAW_OFFERS), schemas.kinds(schemas.OFFER_COLUMNS))
+    def rejected(quarantine: str) -> int:
+        return read(quarantine).where("field_number = 1").count()
+
     rows = [
-        ("raw_opportunites", count(schemas.RAW_APPLICATIONS), count("bronze_opportunities") + rejected_apps.count()),
-        ("raw_propositions", count(schemas.RAW_OFFERS), count("bronze_offers") + rejected_offers.count()),
+        ("raw_opportunites", count(schemas.RAW_APPLICATIONS), count("bronze_opportunities") + rejected(QUARANTINE_APPLICATIONS)),
+        ("raw_propositions", count(schemas.RAW_OFFERS), count("bronze_offers") + rejected(QUARANTINE_OFFERS)),
         ("bank_metrics", count("silver_offers"), _sum(read("bank_metrics"), "nombre_propositions")),
         ("rates_by_profile", count("silver_offers"), _sum(read("rates_by_profile"), "nombre_propositions")),
         ("conversion_by_segment", count("silver_opportunities"), _sum(read("conversion_by_segment"), "total_opportunites")),
@@ -240,7 +248,7 @@ def refresh_after_upsert(store: TableStore, updates: DataFrame, load_time: str)
     version = f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}"
     base = store.read(store.newest_of(CURRENT_APPLICATIONS, schemas.RAW_APPLICATIONS))
     store.replace(versions.upsert_opportunities(base, updates), CURRENT_APPLICATIONS, version)
-    accepted = validate.split_valid(store.read(CURRENT_APPLICATIONS), schemas.kinds(schemas.APPLICATION_COLUMNS))[0]
+    accepted = validate.accepted_applications(store.read(CURRENT_APPLICATIONS))
     store.replace(silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time)), CURRENT_SILVER, version)
     store.replace(marts.conversion_by_segment(store.read(CURRENT_SILVER)), "conversion_by_segment", version)
     return store.read("conversion_by_segment")

@@ -215,8 +215,7 @@ def channel_funnel(
     rows, not to all applications seen so far. ``load_time`` is accepted for
     symmetry with the batch jobs; the funnel carries no lineage column.
     """
-    kinds = schemas.kinds(schemas.APPLICATION_COLUMNS)
-    rows = validate.split_valid(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch), kinds)[0]
+    rows = validate.accepted_applications(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch))
     modified = F.date_format(parsing.to_wallclock("LastModifiedDate"), "yyyyMMddHHmmssSSSSSS")
     versions_in = rows.select(
         F.col("Id").alias("_id"),
@@ -373,13 +372,12 @@ def bank_scorecard(
     ``applications`` is the static raw applications table; each offer batch is
     validated, typed and enriched against it as in the batch pipeline.
     """
-    kinds = schemas.kinds(schemas.APPLICATION_COLUMNS)
-    bronze_apps = bronze.bronze_opportunities(validate.split_valid(applications, kinds)[0], load_time)
+    bronze_apps = bronze.bronze_opportunities(validate.accepted_applications(applications), load_time)
     offers = read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         part = f"{batch_id:012d}"
-        accepted = validate.split_valid(batch, schemas.kinds(schemas.OFFER_COLUMNS))[0]
+        accepted = validate.accepted_offers(batch)
         enriched = silver.silver_offers(bronze.bronze_offers(accepted, load_time), bronze_apps)
         store.add_part(
             enriched.where(F.col("opportunity_id").isNotNull()).select("partenaire_id", "opportunity_id").distinct(),

@@ -13,6 +13,7 @@ from conftest import assert_matches_sql, duck, sf_dir
 
 from pretlake import jobs
 from pretlake.operators import marts
+from pretlake.plans.layers import Layers
 
 ORDERED = {"offers_by_age_ranked", "top_occupations", "bank_preview"}
 STATEMENTS = jobs.statements()
@@ -28,7 +29,9 @@ def tables(spark, tmp_path_factory):
     def connect(name: str, current: bool):
         if (name, current) not in made:
             con, folder, root = duck(sf_dir(name)), sf_dir(name), tmp_path_factory.mktemp("tables")
-            lay = jobs.current_layers(spark, folder) if current else jobs.layers(spark, folder)
+            lay = jobs.layers(spark, folder)
+            if current:
+                lay = Layers(jobs.dedupe_opportunities(spark, folder), lay.raw_offers)
             written = {
                 "bronze_opportunities": lay.bronze_applications,
                 "bronze_offers": lay.bronze_offers,

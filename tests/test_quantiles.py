@@ -1,4 +1,4 @@
-"""Bucketed exact quantiles equal numpy's linear interpolation, including a
+"""Exact quantiles of counted values equal numpy's linear interpolation, including a
 group holding most rows, repeated values and a single-row group."""
 
 from __future__ import annotations
@@ -6,17 +6,18 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pretlake.operators.analytics import bucketed_quantiles
+from pretlake.operators.analytics import quantile_of_counts, ranked_counts
 
 
-def test_bucketed_quantiles_match_numpy(spark):
+def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     rows = [("hot", float(v)) for v in rng.exponential(40.0, 3000).round(3)]
     rows += [("ties", 2.0)] * 7 + [("ties", 5.5)] * 3
     rows += [("one", -3.25), (None, 1.0), (None, 9.0), ("nulls", None), ("nulls", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = [0.25, 0.5, 0.75]
-    got = {r.g: r for r in bucketed_quantiles(df, ["g"], "v", fractions, 1.0, ["q1", "q2", "q3"]).collect()}
+    quantiles = [quantile_of_counts("v", fraction).alias(f"q{i}") for i, fraction in enumerate(fractions, 1)]
+    got = {r.g: r for r in ranked_counts(df, ["g"], "v").groupBy("g").agg(*quantiles).collect()}
     for group in ["hot", "ties", "one", None, "nulls"]:
         values = np.array([v for g, v in rows if g == group and v is not None])
         expected = np.quantile(values, fractions)

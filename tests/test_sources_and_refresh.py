@@ -178,7 +178,7 @@ def test_merge_after_another_refresh_equals_full_recomputation(spark, scratch_di
     store = TableStore(spark, scratch_dir)
 
     def full(merged):
-        accepted = validate.validate_opportunities(merged)[0]
+        accepted = validate.accepted_applications(merged)
         typed = bronze.bronze_opportunities(accepted, "2025-01-08 00:00:00")
         return rows_of(marts.conversion_by_segment(silver.silver_opportunities(typed)).toPandas())
 

@@ -93,7 +93,7 @@ def test_channel_funnel_stream_equals_batch(spark, scratch_dir):
     deliver(apps, schemas.APPLICATION_HEADERS, source, 3)
     store = TableStore(spark, os.path.join(scratch_dir, "tables"))
     got = extract_streams.channel_funnel(spark, source, store, os.path.join(scratch_dir, "cp"), DEFAULT_LOAD_TIME)
-    accepted = validate.validate_opportunities(apps)[0]
+    accepted = validate.accepted_applications(apps)
     latest_valid = versions.dedupe_opportunities(accepted)
     current = silver.silver_opportunities(bronze.bronze_opportunities(latest_valid, DEFAULT_LOAD_TIME))
     expected = current.groupBy("origine", "mois_creation").agg(
