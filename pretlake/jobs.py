@@ -240,6 +240,14 @@ def upsert_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(refresh.CURRENT_APPLICATIONS)
 
 
+def application_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores every version of the applications with its period of validity and reads them back."""
+    store = TableStore(spark, work_folder(spark, "history"))
+    refresh.add_to_history(store, extracts.extract_table(spark, folder, extracts.APPLICATIONS), DEFAULT_LOAD_TIME)
+    updates = extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES)
+    return refresh.add_to_history(store, updates, DEFAULT_LOAD_TIME)
+
+
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return versions.snapshot_diff(
         dedupe_opportunities(spark, folder), extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES)
@@ -256,6 +264,7 @@ def stage_transitions(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPE_OPPORTUNITIES_STATEMENT = versions.DEDUPE_OPPORTUNITIES_SQL
 DEDUPE_OFFERS_STATEMENT = versions.DEDUPE_OFFERS_SQL
 UPSERT_OPPORTUNITIES_STATEMENT = versions.UPSERT_OPPORTUNITIES_SQL
+APPLICATION_HISTORY_STATEMENT = versions.APPLICATION_HISTORY_SQL
 SNAPSHOT_DIFF_STATEMENT = versions.SNAPSHOT_DIFF_SQL
 STAGE_TRANSITIONS_STATEMENT = versions.STAGE_TRANSITIONS_SQL
 
@@ -342,6 +351,20 @@ def web_referrer_performance(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.web_referrer_performance(layers(spark, folder).bronze_applications)
 
 
+def web_referrer_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.web_referrer_monthly(layers(spark, folder).bronze_applications)
+
+
+def final_offer_share_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    offers = versions.dedupe_offers(extracts.extract_table(spark, folder, extracts.OFFERS), ["Id", "Partenaire__c"])
+    apps = dedupe_opportunities(spark, folder, ["StageName", "PropFinal__c"])
+    return analytics.final_offer_share_by_bank(validate.clean_tokens(offers), validate.clean_tokens(apps))
+
+
+def bank_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bank_head_to_head(layers(spark, folder).bronze_offers)
+
+
 def offers_before_application(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
     return analytics.offers_before_application(lay.bronze_offers, lay.bronze_applications)
@@ -364,6 +387,9 @@ MONTHLY_RATE_TREND_STATEMENT = analytics.MONTHLY_RATE_TREND_SQL
 TIME_TO_FIRST_OFFER_STATEMENT = analytics.TIME_TO_FIRST_OFFER_SQL
 STAGE_FUNNEL_BY_ORIGIN_STATEMENT = analytics.STAGE_FUNNEL_BY_ORIGIN_SQL
 WEB_REFERRER_PERFORMANCE_STATEMENT = analytics.WEB_REFERRER_PERFORMANCE_SQL
+WEB_REFERRER_MONTHLY_STATEMENT = analytics.WEB_REFERRER_MONTHLY_SQL
+FINAL_OFFER_SHARE_BY_BANK_STATEMENT = analytics.FINAL_OFFER_SHARE_BY_BANK_SQL
+BANK_HEAD_TO_HEAD_STATEMENT = analytics.BANK_HEAD_TO_HEAD_SQL
 OFFERS_BEFORE_APPLICATION_STATEMENT = analytics.OFFERS_BEFORE_APPLICATION_SQL
 
 
@@ -382,6 +408,12 @@ def loan_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
     return loans.loan_cost_summary(layers(spark, folder).silver_offers)
 
 
+def refinancing_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    offers = versions.dedupe_offers(extracts.extract_table(spark, folder, extracts.OFFERS))
+    lay = Layers(dedupe_opportunities(spark, folder), offers)
+    return loans.refinancing_candidates(lay.bronze_applications, lay.bronze_offers)
+
+
 def approx_distinct_applications_by_bank(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_applications_by_bank(layers(spark, folder).silver_offers)
 
@@ -467,6 +499,18 @@ def refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes the relations of a refresh readable by schema and table name."""
+    return refresh.publish_catalog(_refreshed_store(spark, folder, "catalog")[0])
+
+
+def erase_deleted_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Erases deleted applications and their offers from the tables of a refresh."""
+    store, _ = _refreshed_store(spark, folder, "erasure")
+    updates = extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES)
+    return refresh.erase_deleted_applications(store, updates, DEFAULT_LOAD_TIME)
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store, _ = _refreshed_store(spark, folder, "dashboard")
     return dashboard.dashboard_figures(store, as_of=AS_OF, days=TRAILING_DAYS)

@@ -336,6 +336,59 @@ def web_referrer_performance(bronze_apps: DataFrame) -> DataFrame:
     )
 
 
+def web_referrer_monthly(bronze_apps: DataFrame) -> DataFrame:
+    """Distinct applications and won applications per referrer and month of creation."""
+    app_id = F.col("opportunity_id")
+    return (
+        bronze_apps.where(F.col("web_provider_id").isNotNull())
+        .groupBy("web_provider_id", rules.month_start(F.col("date_creation")).alias("mois_creation"))
+        .agg(
+            F.countDistinct(app_id).alias("nombre_opportunites"),
+            F.countDistinct(F.when(F.col("etape").startswith(rules.WON_PREFIX), app_id)).alias("nombre_converties"),
+        )
+    )
+
+
+def final_offer_share_by_bank(current_offers: DataFrame, current_apps: DataFrame) -> DataFrame:
+    """Share of each bank's offers that a won application names as its final offer.
+
+    Both are current versions as raw text with null tokens turned into nulls.
+    """
+    won = F.col("StageName").startswith(rules.WON_PREFIX) & F.col("PropFinal__c").isNotNull()
+    chosen = current_apps.where(won).select(F.col("PropFinal__c").alias("_chosen")).distinct()
+    counts = (
+        current_offers.join(chosen, F.col("Id") == F.col("_chosen"), "left")
+        .groupBy(F.col("Partenaire__c").alias("partenaire_id"))
+        .agg(F.count(F.lit(1)).alias("nombre_propositions"), F.count("_chosen").alias("nombre_retenues"))
+    )
+    return counts.withColumn("part_retenue", rules.percent(F.col("nombre_retenues"), F.col("nombre_propositions")))
+
+
+def bank_head_to_head(bronze_offers: DataFrame) -> DataFrame:
+    """For every two banks that quoted the same applications, how often each was cheaper.
+
+    An application's quotes are one per bank, so its array holds as many entries
+    as there are banks at most, and pairing them needs no join.
+    """
+    quotes = (
+        bronze_offers.dropna(subset=["opportunity_id", "partenaire_id", "taux_hors_assurance"])
+        .groupBy("opportunity_id", "partenaire_id")
+        .agg(F.min("taux_hors_assurance").alias("rate"))
+        .groupBy("opportunity_id")
+        .agg(F.collect_list(F.struct("partenaire_id", "rate")).alias("quotes"))
+    )
+    later = F.filter("quotes", lambda other: other["partenaire_id"] > F.col("a.partenaire_id"))
+    pairs = quotes.select("quotes", F.explode("quotes").alias("a")).select("a", F.explode(later).alias("b"))
+    a, b = F.col("a.rate"), F.col("b.rate")
+    return pairs.groupBy(F.col("a.partenaire_id").alias("banque_a"), F.col("b.partenaire_id").alias("banque_b")).agg(
+        F.count(F.lit(1)).alias("nombre_communes"),
+        F.count_if(a < b).alias("victoires_a"),
+        F.count_if(b < a).alias("victoires_b"),
+        F.count_if(a == b).alias("egalites"),
+        F.avg(a - b).alias("ecart_moyen"),
+    )
+
+
 def offers_before_application(bronze_offers: DataFrame, bronze_apps: DataFrame) -> DataFrame:
     dates = application_first_dates(bronze_apps)
     offers = bronze_offers.where(F.col("opportunity_id").isNotNull() & F.col("date_creation").isNotNull())
@@ -518,3 +571,29 @@ j AS (SELECT a.opportunity_id, a.compteur, CAST(coalesce(n.k, 0) AS BIGINT) AS p
       FROM a LEFT JOIN n ON a.opportunity_id = n.id)
 SELECT * FROM j WHERE (compteur IS NULL AND propositions_reelles > 0) OR compteur <> propositions_reelles
 """.replace("{tokens}", TOKEN_LIST)
+
+WEB_REFERRER_MONTHLY_SQL = """
+SELECT web_provider_id, CAST(date_trunc('month', date_creation) AS TIMESTAMP) AS mois_creation,
+  count(DISTINCT opportunity_id) AS nombre_opportunites,
+  count(DISTINCT opportunity_id) FILTER (etape LIKE '7-%') AS nombre_converties
+FROM bronze_opportunities WHERE web_provider_id IS NOT NULL GROUP BY ALL
+"""
+
+FINAL_OFFER_SHARE_BY_BANK_SQL = """
+SELECT CASE WHEN "Partenaire__c" NOT IN ({tokens}) THEN "Partenaire__c" END AS partenaire_id,
+  count(*) AS nombre_propositions,
+  count(*) FILTER (retenue) AS nombre_retenues, 100.0 * count(*) FILTER (retenue) / count(*) AS part_retenue
+FROM (SELECT *, "Id" IN (SELECT "PropFinal__c" FROM current_opportunites
+                         WHERE "StageName" LIKE '7-%' AND "PropFinal__c" IS NOT NULL) AS retenue
+      FROM current_propositions)
+GROUP BY 1
+""".replace("{tokens}", TOKEN_LIST)
+
+BANK_HEAD_TO_HEAD_SQL = """
+WITH q AS (SELECT opportunity_id AS o, partenaire_id AS p, min(taux_hors_assurance) AS t FROM bronze_offers
+           WHERE opportunity_id IS NOT NULL AND partenaire_id IS NOT NULL AND taux_hors_assurance IS NOT NULL
+           GROUP BY 1, 2)
+SELECT a.p AS banque_a, b.p AS banque_b, count(*) AS nombre_communes, count(*) FILTER (a.t < b.t) AS victoires_a,
+  count(*) FILTER (b.t < a.t) AS victoires_b, count(*) FILTER (a.t = b.t) AS egalites, avg(a.t - b.t) AS ecart_moyen
+FROM q a JOIN q b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2
+"""

@@ -10,7 +10,7 @@ fields name them, and the others are never read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pretlake import schemas
@@ -52,6 +52,20 @@ def is_deleted(c: Column) -> Column:
     return F.coalesce(F.lower(c) == "true", F.lit(False))
 
 
+def _merged(current: DataFrame, updates: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest version of each id over both tables, deletions included; the re-export wins a tie."""
+    fields = list(dict.fromkeys(["Id", "LastModifiedDate", *columns]))
+    union = current.select(*fields, F.lit(None).cast("string").alias("IsDeleted"), F.lit(0).alias("_prio")).unionByName(
+        updates.select(*fields, "IsDeleted", F.lit(1).alias("_prio"))
+    )
+    return _latest(union, "Id", [_modified(union), F.col("_prio"), F.col("LastModifiedDate")], [*columns, "IsDeleted"])
+
+
+def deleted_applications(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Ids whose latest version is marked deleted."""
+    return _merged(current, updates, ["Id"]).where(is_deleted(F.col("IsDeleted"))).select("Id")
+
+
 def upsert_opportunities(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge a re-export into the applications.
 
@@ -59,12 +73,38 @@ def upsert_opportunities(current: DataFrame, updates: DataFrame) -> DataFrame:
     winning a tie; ids whose winning version is marked deleted are removed.
     Re-applying the same re-export gives the same result.
     """
-    cols = schemas.APPLICATION_HEADERS
-    union = current.select(*cols, F.lit(None).cast("string").alias("IsDeleted"), F.lit(0).alias("_prio")).unionByName(
-        updates.select(*cols, "IsDeleted", F.lit(1).alias("_prio"))
-    )
-    latest = _latest(union, "Id", [_modified(union), F.col("_prio"), F.col("LastModifiedDate")], cols + ["IsDeleted"])
-    return latest.where(~is_deleted(F.col("IsDeleted"))).select(*cols)
+    latest = _merged(current, updates, schemas.APPLICATION_HEADERS)
+    return latest.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
+
+
+def merge_versions(known: DataFrame, added: DataFrame) -> DataFrame:
+    """Every version of every application, deletions included, once.
+
+    A version is an id at a modification time; where both tables hold one, the
+    added row counts, so adding the same rows again changes nothing. Either
+    table may lack ``IsDeleted``.
+    """
+    fields = [*schemas.APPLICATION_HEADERS, "IsDeleted"]
+
+    def flagged(df: DataFrame, priority: int) -> DataFrame:
+        known_flag = F.col("IsDeleted") if "IsDeleted" in df.columns else F.lit(None).cast("string").alias("IsDeleted")
+        return df.select(*schemas.APPLICATION_HEADERS, known_flag, F.lit(priority).alias("_prio"))
+
+    rows = flagged(known, 0).unionByName(flagged(added, 1))
+    packed = rows.select("Id", _modified(rows).alias("_at"), F.struct("_prio", "LastModifiedDate").alias("_order"), F.struct(*fields).alias(_ROW))
+    return packed.groupBy("Id", "_at").agg(F.max_by(_ROW, "_order").alias(_ROW)).select(f"{_ROW}.*")
+
+
+def application_history(all_versions: DataFrame) -> DataFrame:
+    """Versions with their period of validity, from ``merge_versions``.
+
+    A version ends when the next one of its id begins; a deletion ends the one
+    before it and has no row of its own. The last version has no end.
+    """
+    begin = _modified(all_versions)
+    end = F.lead(begin).over(Window.partitionBy("Id").orderBy(begin))
+    dated = all_versions.select("*", begin.alias("valide_du"), end.alias("valide_au"))
+    return dated.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
 
 
 def snapshot_diff(before: DataFrame, updates: DataFrame) -> DataFrame:
@@ -157,3 +197,16 @@ WITH d AS ({SNAPSHOT_DIFF_SQL})
 SELECT etape_avant, etape_apres, CAST(count(*) AS BIGINT) AS nombre FROM d
 WHERE change_type IN ('updated', 'unchanged') GROUP BY 1, 2
 """
+
+APPLICATION_HISTORY_SQL = f"""
+WITH u AS (
+  SELECT *, NULL AS "IsDeleted", 0 AS prio FROM opportunites
+  UNION ALL BY NAME
+  SELECT *, 1 AS prio FROM opportunites_maj
+), v AS (
+  SELECT *, {_raw_ts_sql('"LastModifiedDate"')} AS valide_du FROM u
+  QUALIFY row_number() OVER (PARTITION BY "Id", valide_du ORDER BY prio DESC, "LastModifiedDate" DESC) = 1
+), p AS (SELECT *, lead(valide_du) OVER (PARTITION BY "Id" ORDER BY valide_du) AS valide_au FROM v)
+SELECT {", ".join('"' + c + '"' for c in schemas.APPLICATION_HEADERS)}, valide_du, valide_au
+FROM p WHERE coalesce(lower("IsDeleted") = 'true', false) = false
+"""

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -252,3 +253,83 @@ def refresh_after_upsert(store: TableStore, updates: DataFrame, load_time: str)
     store.replace(silver.silver_opportunities(bronze.bronze_opportunities(accepted, load_time)), CURRENT_SILVER, version)
     store.replace(marts.conversion_by_segment(store.read(CURRENT_SILVER)), "conversion_by_segment", version)
     return store.read("conversion_by_segment")
+
+
+ALL_VERSIONS = "versions_opportunites"
+HISTORY = "historique_opportunites"
+
+
+def add_to_history(store: TableStore, rows: DataFrame, load_time: str) -> DataFrame:
+    """Add an extract's applications to the stored versions and rebuild the history table from them.
+
+    The versions keep deletions, which the history shows only as the end of the
+    version before. Adding the same extract again changes nothing.
+    """
+    version = f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}"
+    known = store.read(ALL_VERSIONS) if store.exists(ALL_VERSIONS) else rows.limit(0)
+    store.replace(versions.merge_versions(known, rows), ALL_VERSIONS, version)
+    store.replace(versions.application_history(store.read(ALL_VERSIONS)), HISTORY, version)
+    return store.read(HISTORY)
+
+
+#: Schema and name under which SQL users and the dashboard read each stored relation.
+CATALOG = {
+    schemas.RAW_APPLICATIONS: ("source", "raw_opportunites"),
+    schemas.RAW_OFFERS: ("source", "raw_propositions"),
+    "bronze_opportunities": ("main_bronze", "bronze_opportunites"),
+    "bronze_offers": ("main_bronze", "bronze_propositions"),
+    "silver_opportunities": ("main_silver", "opportunites_enrichies"),
+    "silver_offers": ("main_silver", "propositions_enrichies"),
+    "bank_metrics": ("main_gold", "metriques_banques"),
+    "source_performance": ("main_gold", "performance_source"),
+    "conversion_by_segment": ("main_gold", "taux_conversion_opportunites"),
+    "rates_by_profile": ("main_gold", "taux_par_profil"),
+}
+
+
+def publish_catalog(store: TableStore) -> DataFrame:
+    """Make the stored relations readable as ``schema.table`` and report their size and latest load time.
+
+    Each name is a view of the relation's current version; publishing again
+    after another refresh switches it to the new one.
+    """
+    reports = []
+    for relation, (schema, table) in CATALOG.items():
+        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        path = store.commit_of(relation).path.replace("`", "``")
+        store.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS SELECT * FROM parquet.`{path}`")
+        published = store.spark.table(f"{schema}.{table}")
+        loaded = schemas.LOADED_AT if schemas.LOADED_AT in published.columns else "derniere_mise_a_jour"
+        reports.append(published.agg(
+            F.lit(schema).alias("schema_name"),
+            F.lit(table).alias("table_name"),
+            F.count(F.lit(1)).alias("nombre_lignes"),
+            F.max(loaded).alias("derniere_mise_a_jour"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def erase_deleted_applications(store: TableStore, updates: DataFrame, load_time: str) -> DataFrame:
+    """Erase applications that a re-export marks as deleted, with their offers, from every current table.
+
+    Their raw rows go first; bronze, silver, the quarantines and the marts are
+    then rebuilt from what remains. Returns the rows of each relation before and
+    after. Superseded table versions still hold the erased rows until the
+    store's retention removes them.
+    """
+    before = {name: store.commit_of(name).rows for name in CATALOG}
+    apps, offers = store.read(schemas.RAW_APPLICATIONS), store.read(schemas.RAW_OFFERS)
+    erased = versions.deleted_applications(apps, updates).select(F.col("Id").alias("_erased"))
+    store.replace_all(
+        {
+            schemas.RAW_APPLICATIONS: apps.join(erased, F.col("Id") == F.col("_erased"), "left_anti"),
+            schemas.RAW_OFFERS: offers.join(erased, F.col("Opportunity__c") == F.col("_erased"), "left_anti"),
+        },
+        f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}",
+    )
+    statuses = checked_refresh(store, load_time).statuses
+    stale = [name for name, status in statuses.items() if status == "skipped"]
+    if stale:
+        raise RuntimeError(f"erased rows remain in {stale}, which a failed check kept from being rebuilt")
+    rows = [(name, before[name], store.commit_of(name).rows) for name in CATALOG]
+    return store.spark.createDataFrame(rows, "relation string, lignes_avant bigint, lignes_apres bigint")

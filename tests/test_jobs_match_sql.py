@@ -42,6 +42,7 @@ def tables(spark, tmp_path_factory):
                 "conversion_by_segment": marts.conversion_by_segment(lay.silver_applications),
                 "rates_by_profile": marts.rates_by_profile(lay.silver_offers),
                 "current_opportunites": jobs.dedupe_opportunities(spark, folder),
+                "current_propositions": jobs.dedupe_offers(spark, folder),
             }
             for table, df in written.items():
                 path = os.path.join(root, table)

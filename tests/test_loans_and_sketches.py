@@ -148,3 +148,26 @@ def test_sampled_conversion_within_bound(spark):
     for r in est.join(truth, est.Origine__c.eqNullSafe(truth.Origine__c)).collect():
         assert abs(r.taille_echantillon - 0.1 * r.n) <= 4 * math.sqrt(0.1 * r.n)
         assert abs(r.taux_estime - r.p) <= 4 * math.sqrt(r.p * (100 - r.p) / (0.1 * r.n)) + 1e-9
+
+
+def test_refinancing_saves_what_a_payment_by_payment_schedule_says(spark):
+    apps = spark.createDataFrame(
+        [("A", "7-Gagnée", "old", 100000.0), ("B", " 7-Gagnée", "old", 1.0), ("C", "7-Gagnée", "cheap", 5.0),
+         ("D", "7-Gagnée", None, 5.0), ("E", "7-Gagnée", "ended", 5.0)],
+        "opportunity_id string, etape string, proposition_finale string, montant_pret_principal double",
+    )
+    offers = spark.createDataFrame(
+        [("old", "x", 6.0, 24, "2024-01-31"), ("cheap", "x", 1.0, 24, "2024-12-01"), ("ended", "x", 9.0, 11, "2024-01-01"),
+         ("m", "y", 4.0, 24, "2024-12-31"), ("n", None, 2.0, 24, "2024-12-05"), ("late", "y", None, 24, "2025-02-01")],
+        "proposition_id string, partenaire_id string, taux_hors_assurance double, duree_pret_mois int, d string",
+    ).withColumn("date_creation", F.col("d").cast("timestamp_ntz"))
+    [row] = loans.refinancing_candidates(apps, offers).collect()
+    assert (row.opportunity_id, row.taux_marche, row.mois_restants) == ("A", 2.0, 13)
+    balance = 100000.0
+    for _ in range(11):
+        balance += balance * 0.005 - row.mensualite
+    assert math.isclose(balance, row.capital_restant, rel_tol=1e-9)
+    for _ in range(13):
+        balance += balance * 2 / 1200 - row.nouvelle_mensualite
+    assert abs(balance) < 1e-6
+    assert math.isclose(row.economie_totale, 13 * (row.mensualite - row.nouvelle_mensualite))
