@@ -21,3 +21,15 @@ def test_rates_of_later_offers_are_predicted(spark):
 def test_each_bank_has_one_cluster(spark):
     banks = [r.partenaire_id for r in models.bank_rate_clusters(spark, sf_dir("sf0.01")).collect()]
     assert banks and len(banks) == len(set(banks))
+
+
+def test_won_applications_score_higher(spark):
+    """Chance that a won application scores above a lost one, over the held-out months."""
+    folder = sf_dir("sf0.01")
+    current = jobs.dedupe_opportunities(spark, folder, ["Id", "StageName"])
+    won = F.col("StageName").startswith("7-")
+    scored = models.conversion_propensity(spark, folder).join(current.select(F.col("Id").alias("opportunity_id"), won.alias("won")), "opportunity_id").toPandas()
+    ranks, wins = scored.probabilite.rank(), scored.won.sum()
+    losses = len(scored) - wins
+    assert wins > 30 and losses > 30
+    assert (ranks[scored.won].sum() - wins * (wins + 1) / 2) / (wins * losses) >= 0.62
