@@ -27,8 +27,8 @@ def test_won_applications_score_higher(spark):
     """Chance that a won application scores above a lost one, over the held-out months."""
     folder = sf_dir("sf0.01")
     current = jobs.dedupe_opportunities(spark, folder, ["Id", "StageName"])
-    won = F.col("StageName").startswith("7-")
-    scored = models.conversion_propensity(spark, folder).join(current.select(F.col("Id").alias("opportunity_id"), won.alias("won")), "opportunity_id").toPandas()
+    stages = current.select(F.col("Id").alias("opportunity_id"), F.col("StageName").startswith("7-").alias("won")).toPandas()
+    scored = models.conversion_propensity(spark, folder).toPandas().merge(stages, on="opportunity_id")
     ranks, wins = scored.probabilite.rank(), scored.won.sum()
     losses = len(scored) - wins
     assert wins > 30 and losses > 30
