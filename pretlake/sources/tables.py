@@ -135,7 +135,7 @@ class TableStore:
         self._append_log(commit)
         return commit
 
-    def read_parts(self, name: str, schema: T.StructType, after: str | None = None) -> DataFrame:
+    def read_parts(self, name: str, schema: T.StructType | str, after: str | None = None) -> DataFrame:
         """Parts of an append-only table, all of them or those added after part
         ``after`` (empty with ``schema`` if none)."""
         paths = [c.path for c in self._log() if c.table_name == name and (after is None or c.version > after)]
@@ -159,12 +159,12 @@ class TableStore:
 def write_month_partitions(df: DataFrame, path: str, month_column: str) -> None:
     """Writes rows into one folder per month, replacing only the months present
     in ``df`` and leaving the dataset's other months intact (dynamic partition
-    overwrite). Rows without a month go to the null partition. Rows are not
-    shuffled by month first: each task writes its own files for the months it
-    holds, so a large month is written by many tasks in parallel."""
+    overwrite). Rows without a month go to the null partition. Rows are brought
+    together by month, so that months get few files, and a large month is split
+    over several tasks."""
     keyed = df.withColumn("mois", F.date_format(F.col(month_column), "yyyy-MM"))
     (
-        keyed.write.mode("overwrite")
+        keyed.hint("rebalance", "mois").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("mois")
         .parquet(path)

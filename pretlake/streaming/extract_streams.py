@@ -6,28 +6,25 @@ how the files were split into micro-batches or on restarts:
 
 * ``ingest_offer_files`` appends raw offers through the Parquet file sink,
   whose commit log makes the output exactly-once across restarts;
-* ``current_offers`` keeps the latest version of every id in Spark's
-  checkpointed state store (a streaming ``max_by`` aggregation) and appends
-  each batch's changed ids to a change table, stored once per batch id and
-  folded into a compact base every few batches, from which the current table
-  is read;
-* ``channel_funnel`` keeps each application's current version in
-  ``applyInPandasWithState`` state and adds each batch's moves between funnel
-  groups to the stored funnel;
-* ``bank_scorecard`` merges each batch's additive per-bank partial aggregates
-  into a stored state table, plus the distinct (bank, application) pairs, and
-  rewrites the small scorecard after every batch.
+* ``current_offers`` stores the latest version of every id in each batch and,
+  once all waiting files are read, the current offers table from them;
+* ``channel_funnel`` compares each batch's latest versions with the stored ones
+  and adds the moves between funnel groups to the stored funnel;
+* ``bank_scorecard`` adds each batch's sums per bank to the stored ones and
+  rewrites the small scorecard.
+
+What a batch changes is stored first, once per batch id, and totals are updated
+from there: a batch that is repeated after a failure finds its changes and
+counts them once. Changes are folded into a compact base every few batches.
 
 No watermark is set: late rows are never dropped.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pretlake import schemas
 from pretlake.functions import parsing, rules
@@ -42,25 +39,28 @@ def text_schema(headers: list[str]) -> T.StructType:
 
 
 def read_extract_stream(
-    spark: SparkSession, folder: str, headers: list[str], files_per_batch: int = 1, clean: bool = False
+    spark: SparkSession, folder: str, headers: list[str], files_per_batch: int | None = None, clean: bool = False
 ) -> DataFrame:
     """Extract files of ``folder`` as a stream of text rows (with ``clean``,
     null tokens turned into nulls).
 
-    Files must carry the headers in the given order (the stream's schema is
-    fixed before any file is seen).
+    A batch takes all waiting files unless ``files_per_batch`` limits it. Files
+    must carry the headers in the given order (the stream's schema is fixed
+    before any file is seen); a file with other headers stops the stream.
     """
-    stream = (
+    reader = (
         spark.readStream.schema(text_schema(headers))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(folder)
     )
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.csv(folder)
     return validate.clean_tokens(stream) if clean else stream
 
 
@@ -75,7 +75,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest_offer_files(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append every offer row to the raw offers table with lineage; each row
     carries the load time of the micro-batch that stored it."""
@@ -91,8 +91,8 @@ def ingest_offer_files(
 # Current versions -----------------------------------------------------------
 
 
-def _latest_stream(rows: DataFrame, headers: list[str]) -> DataFrame:
-    """Streaming aggregation keeping the latest version of each id in state."""
+def _latest_versions(rows: DataFrame, headers: list[str]) -> DataFrame:
+    """Latest version of each id, with what orders versions."""
     order = F.struct(parsing.to_wallclock("LastModifiedDate").alias("modified"), F.col("LastModifiedDate"))
     return rows.groupBy(F.col("Id").alias("_id")).agg(
         F.max_by(F.struct(*[F.col(parsing.quoted(h)) for h in headers]), order).alias("_row"),
@@ -122,40 +122,24 @@ def _change_schema(headers: list[str]) -> T.StructType:
 COMPACT_EVERY = 8
 
 
-def _current_changes(store: TableStore, changes: str, headers: list[str]) -> DataFrame:
+def _part(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def _since_base(store: TableStore, changes: str, schema: T.StructType | str) -> DataFrame:
     """Latest compact base (if any) plus the change parts added after it."""
-    schema = _change_schema(headers)
-    base_name = f"{changes}_base"
-    base = store.commit_of(base_name)
+    base = store.commit_of(f"{changes}_base")
     if base is None:
         return store.read_parts(changes, schema)
-    return store.read(base_name).unionByName(store.read_parts(changes, schema, after=base.version))
+    return store.read(f"{changes}_base").unionByName(store.read_parts(changes, schema, after=base.version))
 
 
-def _keep_current(
-    spark: SparkSession, source: str, store: TableStore, changes: str, headers: list[str], checkpoint: str,
-    files_per_batch: int, rows_filter=None, after_batch=None, compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    rows = read_extract_stream(spark, source, headers, files_per_batch)
-    if rows_filter is not None:
-        rows = rows_filter(rows)
-    latest = _latest_stream(rows, headers)
+def _compact(store: TableStore, changes: str, batch_id: int, every: int, rows: DataFrame) -> None:
+    if (batch_id + 1) % every == 0:
+        store.replace(rows, f"{changes}_base", _part(batch_id), resume=True)
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"{batch_id:012d}"
-        store.add_part(batch, changes, part)
-        if (batch_id + 1) % compact_every == 0:
-            # One row per id: the latest of the base and the parts since.
-            current = _current_changes(store, changes, headers)
-            compact = current.groupBy("_id").agg(
-                F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order")
-            )
-            store.replace(compact, f"{changes}_base", part, resume=True)
-        if after_batch is not None:
-            after_batch(batch_id)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(store_batch), checkpoint)
-    return _latest_of_changes(_current_changes(store, changes, headers), headers)
+
+OFFER_CHANGES, CURRENT_OFFERS = "offres_courantes_changements", "offres_courantes"
 
 
 def current_offers(
@@ -163,91 +147,93 @@ def current_offers(
     source: str,
     store: TableStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Current version of every offer id, whatever the arrival order."""
-    return _keep_current(
-        spark, source, store, "offres_courantes_changements", schemas.OFFER_HEADERS, checkpoint, files_per_batch,
-        compact_every=compact_every,
-    )
+    """Current version of every offer id, whatever the arrival order.
 
+    The result is stored as ``offres_courantes`` after the waiting files are read.
+    """
+    headers = schemas.OFFER_HEADERS
+    schema = _change_schema(headers)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        store.add_part(_latest_versions(batch, headers), OFFER_CHANGES, _part(batch_id))
+        # One row per id: the latest of the base and the parts since.
+        latest = _since_base(store, OFFER_CHANGES, schema).groupBy("_id").agg(
+            F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order")
+        )
+        _compact(store, OFFER_CHANGES, batch_id, compact_every, latest)
+
+    offers = read_extract_stream(spark, source, headers, files_per_batch)
+    _run(offers.writeStream.foreachBatch(store_batch), checkpoint)
+    current = _latest_of_changes(_since_base(store, OFFER_CHANGES, schema), headers)
+    last = store.commit_of(OFFER_CHANGES)
+    if last is None:
+        return current
+    store.replace(current, CURRENT_OFFERS, last.version, resume=True)
+    return store.read(CURRENT_OFFERS)
+
+
+# Channel funnel -------------------------------------------------------------
 
 FUNNEL_TABLE = "entonnoir_canaux"
-_TRANSITION_SCHEMA = "origine string, mois_creation timestamp_ntz, converted int, delta int"
-_VERSION_STATE_SCHEMA = "version string, origine string, mois_creation timestamp_ntz, converted int"
-
-
-def _version_transitions(key, batches, state: GroupState):
-    """Per application id: keeps its current version in state and emits the
-    funnel changes when a newer version arrives (-1 for the group it leaves,
-    +1 for the group it joins); an older version arriving late emits nothing."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.sort_values("version").iloc[-1]
-            if best is None or row["version"] > best["version"]:
-                best = row
-    if best is None:
-        return
-    out = []
-    if state.exists:
-        version, origine, month, converted = state.get
-        if best["version"] <= version:
-            return
-        out.append((origine, month, converted, -1))
-    out.append((best["origine"], best["mois_creation"], int(best["is_converted"]), 1))
-    state.update((best["version"], best["origine"], best["mois_creation"], int(best["is_converted"])))
-    yield pd.DataFrame(out, columns=["origine", "mois_creation", "converted", "delta"])
+FUNNEL_VERSIONS = "entonnoir_canaux_versions"
+_VERSION = "struct<written: struct<modified: timestamp_ntz, text: string>, origine: string, mois_creation: timestamp_ntz, converted: int>"
 
 
 def channel_funnel(
-    spark: SparkSession, source: str, store: TableStore, checkpoint: str, load_time: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    store: TableStore,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Applications and wins per channel and creation month, over the latest
     valid version of every application id, updated after each batch.
 
     Valid rows get the enriched layer's channel, month and conversion rules as
-    they arrive. A stateful operator keyed by application id
-    (``applyInPandasWithState``, checkpointed) turns each newer version into a
-    move between funnel groups; each batch's moves are summed per group and
-    added to the stored funnel, so a batch costs work in proportion to its own
-    rows, not to all applications seen so far. ``load_time`` is accepted for
-    symmetry with the batch jobs; the funnel carries no lineage column.
+    they arrive. Each id's latest version in the batch is joined to the stored
+    one. If it is newer, the application leaves its old funnel group and joins
+    the new one; an older version arriving late changes nothing.
     """
     rows = validate.accepted_applications(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch))
-    modified = F.date_format(parsing.to_wallclock("LastModifiedDate"), "yyyyMMddHHmmssSSSSSS")
-    versions_in = rows.select(
+    written = F.struct(parsing.to_wallclock("LastModifiedDate").alias("modified"), F.col("LastModifiedDate").alias("text"))
+    arriving = rows.select(
         F.col("Id").alias("_id"),
-        F.concat(F.coalesce(modified, F.lit("")), F.lit("|"), F.col("LastModifiedDate")).alias("version"),
-        F.col("Origine__c").alias("origine"),
-        rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
-        rules.converted_flag(F.col("StageName")).alias("is_converted"),
-    )
-    moves = versions_in.groupBy("_id").applyInPandasWithState(
-        _version_transitions, _TRANSITION_SCHEMA, _VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.struct(
+            written.alias("written"),
+            F.col("Origine__c").alias("origine"),
+            rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
+            rules.converted_flag(F.col("StageName")).cast("int").alias("converted"),
+        ).alias("now"),
     )
+    groups = ["origine", "mois_creation"]
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("_id").agg(F.max_by("now", "now.written").alias("now"))
+
+    def stored_versions() -> DataFrame:
+        return latest(_since_base(store, FUNNEL_VERSIONS, f"_id string, now {_VERSION}"))
 
     def add_moves(batch: DataFrame, batch_id: int) -> None:
-        part = f"{batch_id:012d}"
-        deltas = batch.groupBy("origine", "mois_creation").agg(
-            F.sum("delta").alias("nombre_opportunites"),
-            F.sum(F.col("delta") * F.col("converted")).alias("nombre_converties"),
+        before = stored_versions().select(F.col("_id").alias("_known"), F.col("now").alias("before"))
+        newer = latest(batch).join(before, F.col("_id").eqNullSafe(F.col("_known")), "left").drop("_known")
+        newer = newer.where(F.col("before").isNull() | (F.col("now.written") > F.col("before.written")))
+        moved = spark.read.parquet(store.add_part(newer, FUNNEL_VERSIONS, _part(batch_id)).path)
+        left = moved.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("step"))
+        steps = left.unionByName(moved.select("now.*", F.lit(1).alias("step")))
+        funnel = steps.select(
+            *groups, F.col("step").alias("nombre_opportunites"), (F.col("step") * F.col("converted")).alias("nombre_converties")
         )
-        funnel = deltas
         if store.exists(FUNNEL_TABLE):
-            funnel = store.read(FUNNEL_TABLE).unionByName(deltas)
-        merged = (
-            funnel.groupBy("origine", "mois_creation")
-            .agg(
-                F.sum("nombre_opportunites").cast("long").alias("nombre_opportunites"),
-                F.sum("nombre_converties").cast("long").alias("nombre_converties"),
-            )
-            .where(F.col("nombre_opportunites") > 0)
-        )
-        store.replace(merged, FUNNEL_TABLE, part, resume=True)
+            funnel = funnel.unionByName(store.read(FUNNEL_TABLE))
+        totals = funnel.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in ("nombre_opportunites", "nombre_converties")))
+        store.replace(totals.where("nombre_opportunites > 0"), FUNNEL_TABLE, _part(batch_id), resume=True)
+        _compact(store, FUNNEL_VERSIONS, batch_id, compact_every, stored_versions())
 
-    _run(moves.writeStream.outputMode("append").foreachBatch(add_moves), checkpoint)
+    _run(arriving.writeStream.foreachBatch(add_moves), checkpoint)
     if store.exists(FUNNEL_TABLE):
         return store.read(FUNNEL_TABLE)
     return spark.createDataFrame(
@@ -257,7 +243,7 @@ def channel_funnel(
 
 # Bank scorecard -------------------------------------------------------------
 
-def _partials(offers: DataFrame) -> DataFrame:
+def _partials(offers: DataFrame, *keys: str) -> DataFrame:
     rate = F.col("taux_hors_assurance")
     occupation = F.col("categorie_professionnelle")
     term = F.col("duree_pret_mois")
@@ -300,7 +286,7 @@ def _partials(offers: DataFrame) -> DataFrame:
             "loaded": F.max(rules.load_time_key(F.col(schemas.LOADED_AT))),
         }
     )
-    return offers.groupBy("partenaire_id").agg(*[e.alias(k) for k, e in aggs.items()])
+    return offers.groupBy(*keys).agg(*[e.alias(k) for k, e in aggs.items()])
 
 
 def _merge_partials(parts: DataFrame) -> DataFrame:
@@ -319,19 +305,14 @@ def _merge_partials(parts: DataFrame) -> DataFrame:
     return parts.groupBy("partenaire_id").agg(*exprs)
 
 
-def _scorecard(partials: DataFrame, pairs: DataFrame) -> DataFrame:
-    distinct = pairs.groupBy(F.col("partenaire_id").alias("_bank")).agg(
-        F.countDistinct("opportunity_id").alias("nombre_opportunites")
-    )
-    joined = partials.join(distinct, partials["partenaire_id"].eqNullSafe(distinct["_bank"]), "left")
-
+def _scorecard(partials: DataFrame) -> DataFrame:
     def mean(prefix: str):
         return F.try_divide(F.col(f"{prefix}_sum"), F.col(f"{prefix}_n").cast("double"))
 
-    return joined.select(
+    return partials.select(
         "partenaire_id",
         F.col("n").cast("long").alias("nombre_propositions"),
-        F.coalesce(F.col("nombre_opportunites"), F.lit(0)).cast("long").alias("nombre_opportunites"),
+        F.col("applications").cast("long").alias("nombre_opportunites"),
         mean("rate").alias("taux_moyen_hors_assurance"),
         mean("ins").alias("taux_moyen_assurance"),
         mean("teg").alias("taux_moyen_effectif_global"),
@@ -353,9 +334,8 @@ def _scorecard(partials: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-PAIRS_SCHEMA = T.StructType(
-    [T.StructField("partenaire_id", T.StringType()), T.StructField("opportunity_id", T.StringType())]
-)
+BANK_PAIRS, BANK_SUMS, SCORECARD = "banques_opportunites", "banques_agregats_partiels", "metriques_banques"
+TYPED_APPLICATIONS = "opportunites_typees"
 
 
 def bank_scorecard(
@@ -365,32 +345,40 @@ def bank_scorecard(
     store: TableStore,
     checkpoint: str,
     load_time: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Bank scorecard kept current as offer files arrive.
 
-    ``applications`` is the static raw applications table; each offer batch is
-    validated, typed and enriched against it as in the batch pipeline.
+    ``applications`` is the static raw applications table. It is typed and
+    stored once per call; each offer batch is validated, typed and enriched
+    against it as in the batch pipeline. A batch is summed per bank and
+    application; an application adds to its bank's distinct ones the first time
+    the two meet.
     """
-    bronze_apps = bronze.bronze_opportunities(validate.accepted_applications(applications), load_time)
-    offers = read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch)
+    typed = bronze.bronze_opportunities(validate.accepted_applications(applications), load_time)
+    used = ["opportunity_id", *(name for name, _ in schemas.OFFER_APPLICATION_ATTRIBUTES)]
+    store.replace(typed.select(*used), TYPED_APPLICATIONS, load_time)
+    typed = store.read(TYPED_APPLICATIONS)
+    pair = ["partenaire_id", "opportunity_id"]
+
+    def known_pairs() -> DataFrame:
+        return _since_base(store, BANK_PAIRS, "partenaire_id string, opportunity_id string, applications int").where("applications = 1")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"{batch_id:012d}"
-        accepted = validate.accepted_offers(batch)
-        enriched = silver.silver_offers(bronze.bronze_offers(accepted, load_time), bronze_apps)
-        store.add_part(
-            enriched.where(F.col("opportunity_id").isNotNull()).select("partenaire_id", "opportunity_id").distinct(),
-            "banques_opportunites",
-            part,
-        )
-        current = _partials(enriched)
-        if store.exists("banques_agregats_partiels"):
-            current = _merge_partials(store.read("banques_agregats_partiels").unionByName(current))
-        store.replace(current, "banques_agregats_partiels", part, resume=True)
-        scorecard = _scorecard(store.read("banques_agregats_partiels"), store.read_parts("banques_opportunites", PAIRS_SCHEMA))
-        store.replace(scorecard, "metriques_banques", part, resume=True)
+        offers = bronze.bronze_offers(validate.accepted_offers(batch), load_time)
+        sums = _partials(silver.silver_offers(offers, typed), *pair)
+        known = known_pairs().select(F.col("partenaire_id").alias("_bank"), F.col("opportunity_id").alias("_application"), "applications")
+        same = F.col("partenaire_id").eqNullSafe(F.col("_bank")) & (F.col("opportunity_id") == F.col("_application"))
+        first_met = F.col("opportunity_id").isNotNull() & F.col("applications").isNull()
+        marked = sums.join(known, same, "left").withColumn("applications", first_met.cast("int")).drop("_bank", "_application")
+        changes = spark.read.parquet(store.add_part(marked, BANK_PAIRS, _part(batch_id)).path).drop("opportunity_id")
+        if store.exists(BANK_SUMS):
+            changes = changes.unionByName(store.read(BANK_SUMS))
+        store.replace(_merge_partials(changes), BANK_SUMS, _part(batch_id), resume=True)
+        store.replace(_scorecard(store.read(BANK_SUMS)), SCORECARD, _part(batch_id), resume=True)
+        _compact(store, BANK_PAIRS, batch_id, compact_every, known_pairs())
 
+    offers = read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch)
     _run(offers.writeStream.foreachBatch(merge_batch), checkpoint)
-    return store.read("metriques_banques")
-
+    return store.read(SCORECARD)

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from conftest import assert_rows_equal, rows_of, sf_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pretlake import jobs, schemas
@@ -74,29 +75,73 @@ def test_late_older_version_does_not_replace_newer(spark, scratch_dir):
     assert [(r.Id, r.Name, r.TXHA__c) for r in got] == [("P1", "B", "3.5")]
 
 
-def test_bank_scorecard_stream_equals_batch(spark, scratch_dir):
-    folder = sf_dir(FOLDER)
-    offers = extracts.extract_table(spark, folder, "propositions")
+class StoppingStore(TableStore):
+    """Fails right after it has stored one version of a table, before the stream can note its progress."""
+
+    def __init__(self, spark, root, table, version):
+        super().__init__(spark, root)
+        self.stop = table, version
+
+    def _append_log(self, *commits):
+        super()._append_log(*commits)
+        if self.stop in [(c.table_name, c.version) for c in commits]:
+            raise RuntimeError("stopped by the test")
+
+
+def run_with_stop(spark, scratch_dir, run, table):
+    """Runs a stream job one file at a time, stops it in its second batch and starts it again."""
+    root, checkpoint = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "cp")
+    if table is not None:
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run(StoppingStore(spark, root, table, f"{1:012d}"), checkpoint)
+    return run(TableStore(spark, root), checkpoint)
+
+
+@pytest.mark.parametrize("table", [extract_streams.OFFER_CHANGES, f"{extract_streams.OFFER_CHANGES}_base"])
+def test_current_offers_after_a_stop(spark, scratch_dir, table):
     source = os.path.join(scratch_dir, "in")
-    deliver(offers, schemas.OFFER_HEADERS, source, 3)
-    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
-    apps = extracts.extract_table(spark, folder, "opportunites")
-    got = extract_streams.bank_scorecard(spark, source, apps, store, os.path.join(scratch_dir, "cp"), DEFAULT_LOAD_TIME)
-    expected = jobs.bank_metrics(spark, folder)
-    assert_rows_equal(rows_of(got.toPandas()), rows_of(expected.toPandas()), rel=1e-9)
+    deliver(extracts.extract_table(spark, sf_dir(FOLDER), "propositions"), schemas.OFFER_HEADERS, source, 3)
+    run = lambda store, checkpoint: extract_streams.current_offers(spark, source, store, checkpoint, 1, compact_every=2)
+    got = run_with_stop(spark, scratch_dir, run, table)
+    assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.dedupe_offers(spark, sf_dir(FOLDER)).toPandas()))
+    stored = TableStore(spark, os.path.join(scratch_dir, "tables")).read(extract_streams.CURRENT_OFFERS)
+    assert stored.count() == got.count()
 
 
-def test_channel_funnel_stream_equals_batch(spark, scratch_dir):
+@pytest.mark.parametrize("table", [None, extract_streams.BANK_PAIRS, extract_streams.BANK_SUMS, extract_streams.SCORECARD])
+def test_bank_scorecard_stream_equals_batch(spark, scratch_dir, table):
     folder = sf_dir(FOLDER)
+    source = os.path.join(scratch_dir, "in")
+    deliver(extracts.extract_table(spark, folder, "propositions"), schemas.OFFER_HEADERS, source, 3)
     apps = extracts.extract_table(spark, folder, "opportunites")
+
+    def run(store, checkpoint):
+        return extract_streams.bank_scorecard(spark, source, apps, store, checkpoint, DEFAULT_LOAD_TIME, 1, compact_every=2)
+
+    got = run_with_stop(spark, scratch_dir, run, table)
+    assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.bank_metrics(spark, folder).toPandas()), rel=1e-9)
+
+
+@pytest.mark.parametrize("table", [None, extract_streams.FUNNEL_VERSIONS, extract_streams.FUNNEL_TABLE])
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_channel_funnel_stream_equals_batch(spark, scratch_dir, folder, table):
+    apps = extracts.extract_table(spark, sf_dir(folder), "opportunites")
     source = os.path.join(scratch_dir, "in")
-    deliver(apps, schemas.APPLICATION_HEADERS, source, 3)
-    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
-    got = extract_streams.channel_funnel(spark, source, store, os.path.join(scratch_dir, "cp"), DEFAULT_LOAD_TIME)
-    accepted = validate.accepted_applications(apps)
-    latest_valid = versions.dedupe_opportunities(accepted)
+    # Newest versions first, so that older ones arrive late.
+    deliver(apps.orderBy(F.col("LastModifiedDate").desc()), schemas.APPLICATION_HEADERS, source, 3)
+    run = lambda store, checkpoint: extract_streams.channel_funnel(spark, source, store, checkpoint, 1, compact_every=2)
+    got = run_with_stop(spark, scratch_dir, run, table)
+    latest_valid = versions.dedupe_opportunities(validate.accepted_applications(apps))
     current = silver.silver_opportunities(bronze.bronze_opportunities(latest_valid, DEFAULT_LOAD_TIME))
     expected = current.groupBy("origine", "mois_creation").agg(
         F.count(F.lit(1)).alias("nombre_opportunites"), F.sum("is_converted").cast("long").alias("nombre_converties")
     )
     assert_rows_equal(rows_of(got.toPandas()), rows_of(expected.toPandas()))
+
+
+def test_file_with_other_headers_stops_the_stream(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    offers = extracts.extract_table(spark, sf_dir(FOLDER), "propositions")
+    deliver(offers, schemas.OFFER_HEADERS[::-1], source, 1)
+    with pytest.raises(StreamingQueryException):
+        extract_streams.ingest_offer_files(spark, source, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "cp"))
