@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -51,37 +51,30 @@ def label_variants_audit(bronze_apps: DataFrame, columns: list[str] | None = Non
 
 def column_profile(raw_apps: DataFrame) -> DataFrame:
     """Per raw application column: rows, nulls, null tokens, invalid values,
-    distinct values and longest value (tokens excluded)."""
+    distinct values and longest value (tokens excluded).
+
+    One aggregation counts everything but the distinct values. Those are reduced
+    to (column, value) pairs first, which spreads each column over many tasks.
+    """
     kinds = {h: k for h, _, k in schemas.APPLICATION_COLUMNS}
     headers = [c for c in raw_apps.columns if c in set(schemas.APPLICATION_HEADERS)]
-    packed = raw_apps.select(
-        *[
-            F.struct(
-                F.col(parsing.quoted(h)).alias("v"),
-                parsing.is_null_token(h).alias("tok"),
-                parsing.field_is_invalid(h, kinds.get(h, "text")).alias("bad"),
-            ).alias(h)
-            for h in headers
-        ]
-    )
-    long = _long(packed, headers, "f")
-    value = F.col("f.v")
-    kept = F.when(value.isNotNull() & ~F.coalesce(F.col("f.tok"), F.lit(False)), value)
-    # Distinct values per column: first reduce to (column, value) pairs, which
-    # spreads each column over many tasks, then count pairs per column.
-    per_value = long.groupBy("column_name", kept.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(value.isNull()).alias("_nulls"),
-        F.count_if(F.coalesce(F.col("f.tok"), F.lit(False))).alias("_tokens"),
-        F.count_if(F.col("f.bad")).alias("_bad"),
-    )
-    return per_value.groupBy("column_name").agg(
-        F.sum("_rows").cast("long").alias("lignes"),
-        F.sum("_nulls").cast("long").alias("nuls"),
-        F.sum("_tokens").cast("long").alias("jetons_nuls"),
-        F.sum("_bad").cast("long").alias("invalides"),
-        F.count("_v").alias("distincts"),
-        F.max(F.length("_v")).alias("longueur_max"),
+    kept = {h: F.when(~parsing.is_null_token(h), F.col(parsing.quoted(h))) for h in headers}
+
+    def counts(header: str) -> Column:
+        return F.struct(
+            F.lit(header).alias("column_name"),
+            F.count(F.lit(1)).alias("lignes"),
+            F.count_if(F.col(parsing.quoted(header)).isNull()).alias("nuls"),
+            F.count_if(parsing.is_null_token(header)).alias("jetons_nuls"),
+            F.count_if(parsing.field_is_invalid(header, kinds.get(header, "text"))).alias("invalides"),
+            F.max(F.length(kept[header])).alias("longueur_max"),
+        )
+
+    counted = raw_apps.agg(F.array(*map(counts, headers)).alias("columns")).select(F.inline("columns")).where("lignes > 0")
+    values = _long(raw_apps.select(*(value.alias(h) for h, value in kept.items())), headers).where("value is not null").distinct()
+    distinct = values.groupBy("column_name").agg(F.count("*").alias("distincts"))
+    return counted.join(distinct, "column_name", "left").select(
+        "column_name", "lignes", "nuls", "jetons_nuls", "invalides", F.coalesce("distincts", F.lit(0).cast("long")).alias("distincts"), "longueur_max"
     )
 
 
