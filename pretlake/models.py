@@ -3,7 +3,7 @@
 * ``conversion_propensity`` scores applications by their chance of being won,
   with a logistic regression trained on earlier closed applications;
 * ``offer_rate_model`` predicts the nominal rate a bank quotes: a local linear
-  market trend over the latest training months, plus a linear model of each
+  market trend over all training months, recent ones weighing more, plus a linear model of each
   bank's, term's and profile's spread around that trend;
 * ``bank_rate_clusters`` groups banks by their pricing spread over calendar
   quarters and borrower segments with k-means.
@@ -81,8 +81,8 @@ def propensity_frame(bronze_apps: DataFrame) -> DataFrame:
 
 
 # Fields that carry the win signal: channel, income, remainder after charges,
-# contribution rate, debt ratio and age. Wider feature sets, tried on earlier
-# closed applications, scored lower on later ones.
+# contribution rate, debt ratio and age. Chosen on a cut inside the training
+# months: fewer fields score lower there, loan amounts and labels add nothing.
 PROPENSITY_CATEGORICAL = ["origine"]
 PROPENSITY_NUMERIC = ["total_revenus", "revenu_residuel", "taux_apport", "taux_endettement", "age_emprunteur"]
 
