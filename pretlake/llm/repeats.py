@@ -8,9 +8,11 @@ have equal triggers, whatever surrounds them, so they always meet:
 1. Each task cuts its documents into phrases. A phrase that repeats within the
    task is settled at once; only its first occurrence is sent on.
 2. Phrases are grouped by trigger. Later occurrences of a phrase are repeats in
-   full. A trigger with a single phrase needs nothing else. A trigger found in
-   different phrases leaves the first occurrence of each open: some of their
-   windows may still be equal.
+   full. A trigger with a single phrase needs nothing else, unless it stands in
+   the phrase more than once: text that repeats itself at short distance, as
+   "la la la", has equal windows within one phrase. Such phrases and those of a
+   trigger found in different ones leave their first occurrence open: some of
+   their windows may still be equal.
 3. The windows of open phrases are read from the documents at their
    coordinates and compared one by one.
 
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from pretlake.llm import text_arrays as ta
 from pretlake.llm.common import document_order, parts
 
-_OPEN, _REPEATED, _UNSETTLED = 0, 1, 2
+_OPEN, _REPEATED, _UNSETTLED, _PERIODIC = 0, 1, 2, 3
 _PACKED = "part int, data binary"
 #: Deal documents into parts, alike in Spark's and NumPy's integers.
 _PRIME, _FACTOR = 2_147_483_647, 48_271
@@ -73,13 +75,24 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _periodic(grams: np.ndarray, starts: np.ndarray, spans: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """Whether each phrase, of ``spans`` trigger-sized runs from ``starts`` on, holds its trigger more than once."""
+    if not len(starts):
+        return np.empty(0, bool)
+    first = np.cumsum(spans) - spans
+    at = np.arange(spans.sum()) + np.repeat(starts - first, spans)
+    return np.add.reduceat(grams[at] == np.repeat(trigger, spans), first, dtype=np.int64) > 1
+
+
 def _phrases(symbols: np.ndarray, rows: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """Row, first window, number of windows, trigger and content hash of every phrase."""
+    """Row, first window, number of windows, trigger and content hash of every phrase, and whether
+    some of its own windows may be equal and count as repeats."""
     size = windows.size
     if len(symbols) < size:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32), np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
     sums = ta.running_sums(symbols)
-    least = _sliding_minimum(ta.gram_hashes(sums, windows.trigger), size - windows.trigger + 1)
+    grams = ta.gram_hashes(sums, windows.trigger)
+    least = _sliding_minimum(grams, size - windows.trigger + 1)
     n = len(least)
     change = np.ones(n + 1, bool)
     change[1:n] = least[1:] != least[:-1]
@@ -91,7 +104,9 @@ def _phrases(symbols: np.ndarray, rows: np.ndarray, windows: Windows) -> tuple[n
     row = np.searchsorted(rows, starts, "right") - 1
     whole = starts + size <= rows[row + 1]
     starts, ends, row = starts[whole], ends[whole], row[whole]
-    return row, (starts - rows[row]).astype(np.uint64), (ends - starts).astype(np.uint32), least[starts], ta.span_hashes(sums, starts, ends + size - 1)
+    trigger = least[starts]
+    periodic = _periodic(grams, starts, ends - starts + size - windows.trigger, trigger) if windows.within_documents else np.zeros(len(starts), bool)
+    return row, (starts - rows[row]).astype(np.uint64), (ends - starts).astype(np.uint32), trigger, ta.span_hashes(sums, starts, ends + size - 1), periodic
 
 
 def _first_of(*keys: np.ndarray) -> np.ndarray:
@@ -139,22 +154,22 @@ def _joined_spans(doc: np.ndarray, at: np.ndarray, n: np.ndarray) -> tuple[np.nd
 
 def _cut(windows: Windows, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        doc, at, n, trigger, content = (np.concatenate(c) for c in zip(*found, strict=True))
+        doc, at, n, trigger, content, periodic = (np.concatenate(c) for c in zip(*found, strict=True))
         if len(doc) and (doc[1:] < doc[:-1]).any():
             order = np.argsort(doc, kind="stable")
-            doc, at, n, trigger, content = (c[order] for c in (doc, at, n, trigger, content))
+            doc, at, n, trigger, content, periodic = (c[order] for c in (doc, at, n, trigger, content, periodic))
         order = np.argsort(content, kind="stable")
         repeated = np.zeros(len(doc), bool)
         repeated[order] = _repeats(_first_of(content[order]), doc[order], windows)
         covered = _joined_spans(doc[repeated], at[repeated], n[repeated])
-        doc, at, n, trigger, content = (c[~repeated] for c in (doc, at, n, trigger, content))
+        doc, at, n, trigger, content, periodic = (c[~repeated] for c in (doc, at, n, trigger, content, periodic))
         order = np.lexsort((content, trigger))
         new = _first_of(trigger[order])
         distinct = np.cumsum(_first_of(content[order], trigger[order]))
         rank = distinct - distinct[np.flatnonzero(new)][np.cumsum(new) - 1] if len(new) else distinct
-        state = np.zeros(len(doc), np.uint8)
+        state = np.where(periodic, np.uint8(_PERIODIC), np.uint8(_OPEN))
         state[order[rank >= _PHRASES_PER_TRIGGER]] = _UNSETTLED
-        part = np.where(state == _OPEN, _part_of(trigger, n_parts), _part_of(content, n_parts))
+        part = np.where(state == _UNSETTLED, _part_of(content, n_parts), _part_of(trigger, n_parts))
         zeros = np.zeros(len(covered[0]), np.uint64)
         return _dealt(
             np.concatenate([part, _part_of_document(covered[0], n_parts)]),
@@ -172,8 +187,8 @@ def _cut(windows: Windows, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]],
             ids, marks = batch["doc"].to_numpy(), batch["mark"].to_numpy().astype(np.uint64) << np.uint64(32)
             for i, j in ta.slices(offsets):
                 own = data[offsets[i] : offsets[j]]
-                row, at, n, trigger, content = _phrases(*windows.symbols(own, offsets[i : j + 1] - offsets[i]), windows)
-                found.append((ids[i:j][row], at + marks[i:j][row], n, trigger, content))
+                row, at, n, trigger, content, periodic = _phrases(*windows.symbols(own, offsets[i : j + 1] - offsets[i]), windows)
+                found.append((ids[i:j][row], at + marks[i:j][row], n, trigger, content, periodic))
                 waiting += len(row)
                 if waiting >= _PHRASES_AT_ONCE:
                     yield sent(found)
@@ -199,19 +214,19 @@ def _compare_phrases(windows: Windows, n_parts: int) -> Callable[[pa.Table], pa.
     def compare(group: pa.Table) -> pa.Table:
         state, trigger, content, doc, at, n = ta.unpacked(group["data"].to_pylist(), *_PHRASE)
         passed = [(s, doc[state == s], at[state == s], n[state == s]) for s in (_REPEATED, _UNSETTLED)]
-        of = np.flatnonzero(state == _OPEN)
+        of = np.flatnonzero((state == _OPEN) | (state == _PERIODIC))
         of = of[np.argsort(trigger[of])]
         new = _first_of(trigger[of])
         alone = new & np.append(new[1:], True) if len(new) else new
-        of = of[~alone]
+        of = of[~alone | (state[of] == _PERIODIC)]
         of = of[np.lexsort((at[of], doc[of], content[of], trigger[of]))]
-        trigger, content, doc, at, n = (c[of] for c in (trigger, content, doc, at, n))
+        periodic, trigger, content, doc, at, n = (c[of] for c in (state == _PERIODIC, trigger, content, doc, at, n))
         new = _first_of(trigger, content)
         repeated = _repeats(new, doc, windows)
-        # A trigger within one phrase only is settled; others leave first occurrences open.
+        # A trigger that stands once in one phrase is settled; others leave first occurrences open.
         by_trigger = np.cumsum(_first_of(trigger)) - 1
         phrases = np.bincount(by_trigger, weights=new) if len(new) else np.empty(0)
-        unsettled = ~repeated & (phrases[by_trigger] > 1) if len(new) else repeated
+        unsettled = ~repeated & (periodic | (phrases[by_trigger] > 1)) if len(new) else repeated
         order = np.flatnonzero(repeated)
         order = order[np.lexsort((at[order], doc[order]))]
         return _to_documents(

@@ -61,6 +61,15 @@ def test_words(documents, seed):
     assert {r.doc_id: (r["size"], sum(s.length for s in r.removed), bytes(r.kept)) for r in got} == want
 
 
+def test_text_that_repeats_itself_in_one_document_only(documents):
+    """Invented texts of short periods; none has a companion that would bring its windows up for comparison."""
+    rows = [(i, " ".join(f"w{i}x{k % period}" for k in range(length))) for i, (period, length) in enumerate([(1, 20), (1, 21), (1, 300), (5, 25), (7, 90), (12, 33), (19, 60), (20, 40), (33, 99)])]
+    rows += [(20, " ".join(f"u{k}" for k in range(40)) + " na" * 35 + " " + " ".join(f"v{k}" for k in range(40)))]
+    want = {i: (n, g, b" ".join(k)) for i, n, g, k in every_window(rows, 20, lambda t: t.encode().split(), True)}
+    got = remove_repeated_word_passages(documents(rows)).collect()
+    assert {r.doc_id: (r["size"], sum(s.length for s in r.removed), bytes(r.kept)) for r in got} == want
+
+
 def test_repeated_and_missing_ids_and_more_columns(documents):
     one, two = "first passage " * 9, "another text, quite different " * 6
     rows = [(1, one, 5), (1, one, 6), (1, two, 7), (2, two, 8), (None, one, 9)]
