@@ -117,11 +117,16 @@ def _first_of(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def _repeats(new: np.ndarray, doc: np.ndarray, windows: Windows) -> np.ndarray:
-    """Which elements repeat an earlier one: groups start at ``new`` and are in document order."""
-    if windows.within_documents:
+def _repeats(new: np.ndarray, doc: np.ndarray, at: np.ndarray, windows: Windows) -> np.ndarray:
+    """Which elements repeat an earlier one: groups start at ``new`` and are in document order.
+
+    Rows of equal id and text hold the same elements at the same places; none of them is earlier.
+    """
+    if not len(doc):
         return ~new
-    return doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1] if len(doc) else ~new
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = doc > doc[first]
+    return later | ((doc == doc[first]) & (at > at[first])) if windows.within_documents else later
 
 
 def _dealt(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -160,7 +165,7 @@ def _cut(windows: Windows, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]],
             doc, at, n, trigger, content, periodic = (c[order] for c in (doc, at, n, trigger, content, periodic))
         order = np.argsort(content, kind="stable")
         repeated = np.zeros(len(doc), bool)
-        repeated[order] = _repeats(_first_of(content[order]), doc[order], windows)
+        repeated[order] = _repeats(_first_of(content[order]), doc[order], at[order], windows)
         covered = _joined_spans(doc[repeated], at[repeated], n[repeated])
         doc, at, n, trigger, content, periodic = (c[~repeated] for c in (doc, at, n, trigger, content, periodic))
         order = np.lexsort((content, trigger))
@@ -222,7 +227,7 @@ def _compare_phrases(windows: Windows, n_parts: int) -> Callable[[pa.Table], pa.
         of = of[np.lexsort((at[of], doc[of], content[of], trigger[of]))]
         periodic, trigger, content, doc, at, n = (c[of] for c in (state == _PERIODIC, trigger, content, doc, at, n))
         new = _first_of(trigger, content)
-        repeated = _repeats(new, doc, windows)
+        repeated = _repeats(new, doc, at, windows)
         # A trigger that stands once in one phrase is settled; others leave first occurrences open.
         by_trigger = np.cumsum(_first_of(trigger)) - 1
         phrases = np.bincount(by_trigger, weights=new) if len(new) else np.empty(0)
@@ -241,7 +246,12 @@ def _spans_by_row(docs: pa.Table, spans: tuple[np.ndarray, ...]) -> tuple[np.nda
     state, doc, at, n = spans
     marks, at = at >> np.uint64(32), (at & np.uint64(0xFFFFFFFF)).astype(np.int64)
     ids, row_marks = docs["doc"].to_numpy(), docs["mark"].to_numpy().astype(np.uint64)
-    order = np.lexsort((marks, doc))
+    if row_marks.any():
+        # Equal rows have each sent the same spans.
+        order = np.lexsort((state, n, at, marks, doc))
+        order = order[_first_of(*(c[order] for c in (doc, marks, at, n, state)))]
+    else:
+        order = np.argsort(doc, kind="stable")
     key = np.rec.fromarrays([doc[order], marks[order]], names="doc,mark") if row_marks.any() else doc[order]
     rows = np.rec.fromarrays([ids, row_marks], names="doc,mark") if row_marks.any() else ids
     first, last = np.searchsorted(key, rows, "left"), np.searchsorted(key, rows, "right")
@@ -273,7 +283,7 @@ def _read_windows(windows: Windows, n_parts: int) -> Callable[[pa.Table, pa.Tabl
         key, doc, start = (np.concatenate(c) for c in zip(*found, strict=True))
         order = np.lexsort((start, doc, key))
         key, doc, start = key[order], doc[order], start[order]
-        repeated = _repeats(_first_of(key), doc, windows)
+        repeated = _repeats(_first_of(key), doc, start, windows)
         order = np.flatnonzero(repeated)
         order = order[np.lexsort((start[order], doc[order]))]
         more = _joined_spans(doc[order], start[order], np.ones(len(order), np.uint32))
@@ -301,7 +311,7 @@ def _compare_windows(windows: Windows, n_parts: int) -> Callable[[pa.Table], pa.
         known = state == _REPEATED
         of = np.flatnonzero(~known)
         of = of[np.lexsort((at[of], doc[of], key[of]))]
-        of = of[_repeats(_first_of(key[of]), doc[of], windows)]
+        of = of[_repeats(_first_of(key[of]), doc[of], at[of], windows)]
         of = of[np.lexsort((at[of], doc[of]))]
         return _to_documents(n_parts, (_REPEATED, doc[known], at[known], n[known]), (_REPEATED, *_joined_spans(doc[of], at[of], n[of])))
 

@@ -78,6 +78,16 @@ def test_repeated_and_missing_ids_and_more_columns(documents):
     assert gone == sorted([("1", len(one), 0), ("1", len(one), 0), ("1", len(two), 0), ("2", len(two), len(two)), ("None", len(one), len(one))])
 
 
+def test_word_passages_of_repeated_and_missing_ids(documents):
+    """Invented texts: rows of equal id and text are one text, which must not vanish from all of them."""
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(45)) for name in "abcd")
+    rows = [(1, one), (1, one), (1, two), (2, one), (2, two + " own words"), (3, three + " " + three), (3, three + " " + three)]
+    rows += [(None, four), (None, four), (None, four), (None, one)]
+    got = remove_repeated_word_passages(documents(rows)).collect()
+    want = [(1, one), (1, one), (1, two), (2, ""), (2, "own words"), (3, three), (3, three), (None, four), (None, four), (None, four), (None, "")]
+    assert sorted((str(r.doc_id), r.kept.decode()) for r in got) == sorted((str(i), t) for i, t in want)
+
+
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     assert remove_repeated_word_passages(documents([])).collect() == []
