@@ -19,7 +19,8 @@ have equal triggers, whatever surrounds them, so they always meet:
 The result covers all documents whole, with no cap on how often a window or a
 trigger occurs. A trigger that occurs in very many phrases of a task skips
 step 2, where it could crowd one group, and goes straight to step 3, whose keys
-are spread over the windows. Hashes have 64 bits.
+are spread over the windows. Hashes have 64 bits, of which at least 56 travel to
+decide whether phrases or windows are equal.
 """
 
 from __future__ import annotations
@@ -179,9 +180,10 @@ def _cut(windows: Windows, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]],
         return _dealt(
             np.concatenate([part, _part_of_document(covered[0], n_parts)]),
             np.concatenate([state, np.full(len(zeros), _REPEATED, np.uint8)]),
-            # The part already tells the lowest bits apart.
-            np.concatenate([trigger >> np.uint64(16), zeros]),
-            np.concatenate([content.astype(np.uint32), zeros.astype(np.uint32)]),
+            # Triggers that are mixed up only open more windows, and the part tells their lowest bits
+            # apart. Contents that are mixed up would delete text, so most of the volume is theirs.
+            np.concatenate([trigger >> np.uint64(32), zeros]).astype(np.uint32),
+            np.concatenate([content >> np.uint64(8), zeros]),
             *(np.concatenate(pair) for pair in zip((doc, at, n), covered, strict=True)),
         )
 
@@ -204,7 +206,7 @@ def _cut(windows: Windows, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]],
     return cut
 
 
-_PHRASE = (np.uint8, np.uint64, np.uint32, np.int64, np.uint64, np.uint32)
+_PHRASE = (np.uint8, np.uint32, np.uint64, np.int64, np.uint64, np.uint32)
 _SPAN = (np.uint8, np.int64, np.uint64, np.uint32)
 _WINDOW = (np.uint8, np.uint64, np.int64, np.uint64, np.uint32)
 

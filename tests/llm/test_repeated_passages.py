@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from pretlake.llm import text_arrays as ta
 from pretlake.llm.byte_dedup import remove_repeated_passages
 from pretlake.llm.passage_dedup import remove_repeated_word_passages
 
@@ -88,6 +90,23 @@ def test_word_passages_of_repeated_and_missing_ids(documents):
     assert sorted((str(r.doc_id), r.kept.decode()) for r in got) == sorted((str(i), t) for i, t in want)
 
 
+def test_different_surroundings_of_a_common_passage_stay(documents):
+    """Invented letters around one passage. Among so many, some differ although half the bits of their hashes agree."""
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, 1 << 20, dtype=np.uint8)
+    least = int(np.argmin(ta.gram_hashes(ta.running_sums(ta.byte_symbols(letters)), 24)))
+    texts = rng.integers(97, 123, (250_000, 50), dtype=np.uint8)
+    texts[:, 13:37] = letters[least : least + 24]
+    starts = np.arange(len(texts)) * 50
+    half = ta.span_hashes(ta.running_sums(ta.byte_symbols(texts.ravel())), starts, starts + 50).astype(np.uint32)
+    order = np.argsort(half)
+    alike = np.flatnonzero(half[order][1:] == half[order][:-1])
+    chosen = np.union1d(order[alike], order[alike + 1])
+    assert len(chosen) > 1
+    rows = [(int(i), texts[i].tobytes().decode()) for i in chosen]
+    assert sorted((r.doc_id, r.kept.decode()) for r in remove_repeated_passages(documents(rows)).collect()) == rows
+
+
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     assert remove_repeated_word_passages(documents([])).collect() == []
