@@ -1,22 +1,25 @@
 """Finds license statements in documents.
 
-A block of text, one line, matches a license template if it holds at least
-``threshold`` of the template's distinct words. Words are ordered by how many
-lines of the corpus hold them, rarest first. A line can match only if
+A block of text matches a license template if it holds at least ``threshold`` of
+the template's distinct words. Statements are often wrapped, so a block is a run
+of lines: from each line on, as many as a statement of the template's length can
+reach that begins in it. Words are ordered by how many lines of the corpus hold
+them, rarest first. A block can match only if
 
 * it has one of the template's first ``n - needed + 1`` words in that order, as
   ``needed`` of all ``n`` are to be found (prefix filter),
-* it has at least ``needed`` distinct words (length filter), and
+* it has at least ``needed`` words (length filter), and
 * the template has enough words left from the first shared one on (positional
   filter).
 
-Whatever passes is compared in full, so that every matching line is found and
+Whatever passes is compared in full, so that every matching block is found and
 common words never cause a comparison.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,17 +83,44 @@ class _Templates:
             needed = math.ceil(threshold * len(ordered))
             for at, word in enumerate(ordered[: len(ordered) - needed + 1]):
                 self.by_word.setdefault(word, []).append((len(self.sets), at))
-            self.sets.append((frozenset(ordered), needed, label))
-
-    def matches(self, line: set[bytes]) -> dict[str, float]:
-        """Labels of the templates that the line matches, and the share of words found."""
-        found = {}
-        for word in self.by_word.keys() & line:
-            for template, at in self.by_word[word]:
-                own, needed, label = self.sets[template]
-                # Another shared word may stand earlier; its own position then passes.
-                if label not in found and len(line) >= needed and len(own) - at >= needed and (n := len(own & line)) >= needed:
-                    found[label] = n / len(own)
+            self.sets.append((frozenset(ordered), needed, label, len(_plain_words(text.encode()))))
+
+    def matches(self, lines: list[list[bytes]]) -> dict[str, float]:
+        """Labels of the templates that a block of the lines matches, and the largest share of words found."""
+        lines = [line for line in lines if line]
+        ends = list(accumulate(map(len, lines)))
+        near: dict[int, set[int]] = {}
+        for i, line in enumerate(lines):
+            for word in self.by_word.keys() & line:
+                for template, at in self.by_word[word]:
+                    own, needed, *_ = self.sets[template]
+                    # Another shared word may stand earlier; its own position then passes.
+                    if len(own) - at >= needed:
+                        near.setdefault(template, set()).add(i)
+        found: dict[str, float] = {}
+        for template, places in near.items():
+            own, needed, label, length = self.sets[template]
+            starts = set()
+            for i in places:
+                start = i
+                # A statement that begins with the last word of a line reaches length - 1 words further.
+                while start >= 0 and (start == i or ends[i - 1] - ends[start] < length - 1):
+                    starts.add(start)
+                    start -= 1
+            shared: dict[int, set[bytes]] = {}
+            for start in starts:
+                stop = start + 1
+                while stop < len(lines) and ends[stop - 1] - ends[start] < length - 1:
+                    stop += 1
+                if ends[stop - 1] - ends[start] + len(lines[start]) < needed:
+                    continue
+                block: set[bytes] = set()
+                for i in range(start, stop):
+                    if i not in shared:
+                        shared[i] = own.intersection(lines[i])
+                    block |= shared[i]
+                if len(block) >= needed:
+                    found[label] = max(found.get(label, 0.0), len(block) / len(own))
         return found
 
 
@@ -115,12 +145,8 @@ def license_findings(text: Column, counts: dict[bytes, int], templates: dict[str
         words = lined.split()
         places, labels, score = [], set(), 0.0
         if not ordered.by_word.keys().isdisjoint(words):
-            for line in lined.split(b"\n"):
-                own = set(line.split())
-                if not ordered.by_word.keys().isdisjoint(own):
-                    for label, share in ordered.matches(own).items():
-                        labels.add(label)
-                        score = max(score, share)
+            matched = ordered.matches([line.split() for line in lined.split(b"\n")])
+            labels, score = set(matched), max(matched.values(), default=0.0)
         joined = b" %b " % b" ".join(words)
         base = set()
         for phrase, label in sought:

@@ -1,4 +1,4 @@
-"""License findings against a comparison of every line with every template, on invented texts."""
+"""License findings against a comparison of every block of lines with every template, on invented texts."""
 
 from __future__ import annotations
 
@@ -12,6 +12,14 @@ def plain(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
 
 
+def blocks(text, length):
+    """Every line, and the lines that any ``length`` consecutive words touch, each from its first to its last."""
+    lines = [plain(line) for line in (text or "").split("\n")]
+    of = [i for i, line in enumerate(lines) for _ in line]
+    runs = {(i, i) for i in of} | {(of[k], of[min(k + length, len(of)) - 1]) for k in range(len(of))}
+    return [{w for line in lines[a : b + 1] for w in line} for a, b in runs]
+
+
 def test_findings(documents):
     rng = random.Random(7)
     pieces = [w for t in TEMPLATES for w in t.split()] + ["é", "other", "words", "\n", "\n", "CC-BY", "cc  by", "MIT.License"]
@@ -23,9 +31,9 @@ def test_findings(documents):
         words = plain(text)
         places = [(i, label) for p, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
         matched = {}
-        for line in (text or "").split("\n"):
-            for template, label in TEMPLATES.items():
-                share = len(set(plain(template)) & set(plain(line))) / len(set(plain(template)))
+        for template, label in TEMPLATES.items():
+            for block in blocks(text, len(plain(template))):
+                share = len(set(plain(template)) & block) / len(set(plain(template)))
                 if share >= 0.8:
                     matched[label] = max(share, matched.get(label, 0))
         at = [i for i, _ in places]
@@ -34,5 +42,15 @@ def test_findings(documents):
         assert r.score == (1.0 if places else max(matched.values(), default=0.0))
 
 
+def test_wrapped_statements(documents):
+    bsd = "All rights reserved.\n\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met:"
+    mit = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated documentation files"
+    words = "\n".join("Licensed under CC BY-SA 4.0".split())
+    apart = "Redistribution and use in source and binary forms\n" + "something else entirely\n" * 6 + "with or without modification, are permitted"
+    found = scan_licenses(documents([(1, bsd), (2, mit), (3, words), (4, apart)])).collect()
+    labels = {r.doc_id: (r.labels, r.score) for r in found}
+    assert labels[1] == (["bsd-terms"], 1.0) and labels[2] == (["mit-terms"], 1.0) and "cc-by-sa" in labels[3][0] and labels[4] == ([], 0.0)
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).collect() == []
