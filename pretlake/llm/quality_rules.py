@@ -29,31 +29,25 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 def _repeated_words(all_words: Column) -> Column:
     """Words in three-word windows that the text holds twice or more.
 
-    Each window becomes one number, its hash in the high bits and its position
-    in the low ones. Sorted, equal windows are neighbours.
+    Each window becomes its hash and its position. Sorted, equal windows are
+    neighbours.
     """
 
-    def shift(name: str, value: Column, bits: Column) -> Column:
-        return F.call_function(name, value, bits)
-
-    def covered(text: Column) -> Column:
-        own, bits = text["words"], text["bits"]
-        low = shift("shiftleft", F.lit(1).cast("long"), bits) - 1
-
+    def covered(own: Column) -> Column:
         def window(at: Column) -> Column:
-            return shift("shiftleft", F.xxhash64(F.get(own, at), F.get(own, at + 1), F.get(own, at + 2)), bits).bitwiseOR(at.cast("long"))
+            return F.struct(F.xxhash64(F.get(own, at), F.get(own, at + 1), F.get(own, at + 2)).alias("hash"), at.cast("long").alias("at"))
 
         def repeated(keys: Column) -> Column:
-            same = lambda a, b: F.coalesce(shift("shiftrightunsigned", a, bits) == shift("shiftrightunsigned", b, bits), F.lit(False))
+            same = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
             return F.filter(keys, lambda key, at: same(F.get(keys, at + 1), key) | same(F.get(keys, at - 1), key))
 
         keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(own) - 3), window))
-        places = F.sort_array(F.transform(named(keys, repeated), lambda key: key.bitwiseAND(low)))
+        places = F.sort_array(F.transform(named(keys, repeated), lambda key: key["at"]))
         start = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("end"))
         add = lambda sofar, at: F.struct((sofar["total"] + at + 3 - F.greatest(at, sofar["end"])).alias("total"), (at + 3).alias("end"))
         return F.when(F.size(own) < 3, F.lit(0).cast("long")).otherwise(F.aggregate(places, start, add, lambda sofar: sofar["total"]))
 
-    return named(F.struct(all_words.alias("words"), F.length(F.bin(F.size(all_words))).alias("bits")), covered)
+    return named(all_words, covered)
 
 
 def text_statistics(text: Column) -> Column:

@@ -31,6 +31,13 @@ def test_statistics(documents):
         assert tuple(r)[1:6] == plain_statistics(rows[r.doc_id][1]), rows[r.doc_id]
 
 
+def test_long_text_without_repeats(spark):
+    """Among millions of windows some would look equal if their hashes were shortened."""
+    numbers = F.array_join(F.sequence(F.lit(1), F.col("id")), " ")
+    found = spark.range(4_200_000, 4_200_001).select(text_statistics(numbers).alias("s")).select("s.n_words", "s.n_repeat_words").first()
+    assert tuple(found) == (4_200_000, 0)
+
+
 def invented(n: int, seed: int):
     """Documents of odd ids are bad: shouted, full of symbols, or pieces of tables."""
     rng = random.Random(seed)
