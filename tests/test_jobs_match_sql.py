@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_matches_sql, duck, sf_dir
+from comparison import assert_matches_sql, duck, sf_dir
 
 from pretlake import jobs
 from pretlake.operators import marts

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import sf_dir
+from comparison import sf_dir
 from pyspark.sql import functions as F
 
 from pretlake import jobs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sf_dir
+from comparison import sf_dir
 from pyspark.sql import functions as F
 
 from pretlake import jobs, models

@@ -4,7 +4,7 @@ Python, and results that do not depend on the number of shuffle partitions."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_rows_equal, rows_of, sf_dir
+from comparison import assert_rows_equal, rows_of, sf_dir
 
 from pretlake import jobs
 

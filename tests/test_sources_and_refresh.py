@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_rows_equal, rows_of, sf_dir
+from comparison import assert_rows_equal, rows_of, sf_dir
 from fixture import raw_applications, raw_offers
 from pyspark.sql import functions as F
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_rows_equal, rows_of, sf_dir
+from comparison import assert_rows_equal, rows_of, sf_dir
 from pyspark.sql import functions as F
 
 from pretlake import jobs, schemas
