@@ -24,11 +24,24 @@ def stored(df: DataFrame) -> DataFrame:
     A lost executor then costs no recomputation of what led to them, and plans
     built on the result start from it.
     """
-    context = df.sparkSession.sparkContext
+    _shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, but as Parquet: for wide rows that are read again a few columns at a time."""
+    path = f"{_shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set here only where the session has none."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None) or df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
         context.setCheckpointDir(f"{root.rstrip('/')}/checkpoints-{uuid.uuid4().hex}")
-    return df.checkpoint(eager=True)
+    return context.getCheckpointDir()
 
 
 def document_order(column: str = "doc_id") -> Column:
