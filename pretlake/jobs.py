@@ -94,12 +94,12 @@ def bank_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_performance(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
-    return marts.source_performance(lay.silver_applications, lay.silver_offers)
+    return marts.source_performance(lay.silver_applications, lay.offers_of_applications)
 
 
 def source_performance_per_application(spark: SparkSession, folder: str) -> DataFrame:
     lay = layers(spark, folder)
-    return marts.source_performance_per_application(lay.silver_applications, lay.silver_offers)
+    return marts.source_performance_per_application(lay.silver_applications, lay.offers_of_applications)
 
 
 def conversion_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +272,7 @@ STAGE_TRANSITIONS_STATEMENT = versions.STAGE_TRANSITIONS_SQL
 
 
 def application_offer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.application_offer_summary(layers(spark, folder).silver_offers)
+    return analytics.application_offer_summary(layers(spark, folder).offers_of_applications)
 
 
 def _current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,11 +315,11 @@ def offer_counter_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_offer_per_application(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.best_offer_per_application(layers(spark, folder).silver_offers)
+    return analytics.best_offer_per_application(layers(spark, folder).offers_of_applications)
 
 
 def offer_rate_spread(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.offer_rate_spread(layers(spark, folder).silver_offers)
+    return analytics.offer_rate_spread(layers(spark, folder).offers_of_applications)
 
 
 def bank_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,15 +397,15 @@ OFFERS_BEFORE_APPLICATION_STATEMENT = analytics.OFFERS_BEFORE_APPLICATION_SQL
 
 
 def amortization_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.amortization_schedule(layers(spark, folder).silver_offers)
+    return loans.amortization_schedule(layers(spark, folder).offers_of_applications)
 
 
 def actuarial_apr(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.actuarial_apr(layers(spark, folder).silver_offers)
+    return loans.actuarial_apr(layers(spark, folder).offers_of_applications)
 
 
 def loan_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return loans.loan_cost_summary(layers(spark, folder).silver_offers)
+    return loans.loan_cost_summary(layers(spark, folder).offers_of_applications)
 
 
 def refinancing_candidates(spark: SparkSession, folder: str) -> DataFrame:

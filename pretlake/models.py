@@ -14,13 +14,14 @@ tree structures, whose size does not grow with the data, reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pretlake.functions import rules
@@ -107,8 +108,29 @@ def conversion_propensity_scores(bronze_apps: DataFrame) -> DataFrame:
         model = Pipeline(stages=cat_stages + [raw_numeric, scaler, assembler, logistic]).fit(train)
     finally:
         train.unpersist()
-    scored = model.transform(frame.where(~F.col("_train")))
-    return scored.select("opportunity_id", vector_to_array("probability")[1].alias("probabilite"))
+    return frame.where(~F.col("_train")).select("opportunity_id", _win_probability(model, dense).alias("probabilite"))
+
+
+def _win_probability(model: PipelineModel, numeric: list[str]) -> Column:
+    """The fitted model as one expression over channel and numeric fields.
+
+    Plans then hold its coefficients alone, and the scores join to other tables like any column.
+    """
+    channels, scaler, logistic = model.stages[0], model.stages[-3], model.stages[-1]
+    weights = logistic.coefficients.toArray().tolist()
+    of_channels = weights[: -len(numeric)]
+    labels = channels.labelsArray[0]
+    # Null and unknown channels come after the known ones.
+    other = F.lit(of_channels[len(labels)] if len(labels) < len(of_channels) else 0.0)
+    known = {label: weight for label, weight in zip(labels, of_channels)}
+    channel = F.create_map(*(F.lit(v) for pair in known.items() for v in pair))[F.col("origine")] if known else F.lit(None)
+    scaled = [
+        (F.col(c) - mean) * (weight / deviation)
+        for c, mean, deviation, weight in zip(numeric, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist(), weights[-len(numeric) :], strict=True)
+        if deviation
+    ]
+    total = reduce(Column.__add__, scaled, F.coalesce(channel, other) + float(logistic.intercept))
+    return 1 / (1 + F.exp(-total))
 
 
 def conversion_propensity(spark: SparkSession, folder: str) -> DataFrame:

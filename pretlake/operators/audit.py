@@ -70,7 +70,7 @@ def column_profile(raw_apps: DataFrame) -> DataFrame:
             F.max(F.length(kept[header])).alias("longueur_max"),
         )
 
-    counted = raw_apps.agg(F.array(*map(counts, headers)).alias("columns")).select(F.inline("columns")).where("lignes > 0")
+    counted = raw_apps.agg(F.array(*map(counts, headers)).alias("columns")).select(F.inline("columns"))
     values = _long(raw_apps.select(*(value.alias(h) for h, value in kept.items())), headers).where("value is not null").distinct()
     distinct = values.groupBy("column_name").agg(F.count("*").alias("distincts"))
     return counted.join(distinct, "column_name", "left").select(

@@ -21,12 +21,16 @@ ALL = "Tous"
 
 
 def headline_kpis(bank_metrics: DataFrame) -> DataFrame:
-    """One row: banks, offers, unweighted mean amount and mean rate over banks."""
+    """One row: banks, offers, unweighted mean amount and mean rate over banks.
+
+    The mean rate is 0 for an empty scorecard and null if no bank has a rate.
+    """
+    no_banks = F.count(F.lit(1)) == 0
     return bank_metrics.agg(
         F.countDistinct("partenaire_id").alias("nombre_banques"),
         F.coalesce(F.sum("nombre_propositions"), F.lit(0)).cast("long").alias("nombre_propositions"),
         F.avg("montant_moyen").alias("montant_moyen"),
-        F.coalesce(F.avg("taux_moyen_hors_assurance"), F.lit(0.0)).alias("taux_moyen_hors_assurance"),
+        F.when(no_banks, F.lit(0.0)).otherwise(F.avg("taux_moyen_hors_assurance")).alias("taux_moyen_hors_assurance"),
     )
 
 
@@ -162,7 +166,7 @@ HEADLINE_KPIS_SQL = """
 SELECT CAST(count(DISTINCT partenaire_id) AS BIGINT) AS nombre_banques,
   CAST(coalesce(sum(nombre_propositions), 0) AS BIGINT) AS nombre_propositions,
   avg(montant_moyen) AS montant_moyen,
-  coalesce(avg(taux_moyen_hors_assurance), 0.0) AS taux_moyen_hors_assurance
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE avg(taux_moyen_hors_assurance) END AS taux_moyen_hors_assurance
 FROM bank_metrics
 """
 

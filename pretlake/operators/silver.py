@@ -53,6 +53,10 @@ def application_outcomes(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _attributes(applications: DataFrame, key: Column) -> DataFrame:
+    return applications.select(key.alias("_app_key"), *[F.col(src).alias(f"_app_{dst}") for src, dst in schemas.OFFER_APPLICATION_ATTRIBUTES])
+
+
 def _join_key(id_column: str, spread: Column) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.when(F.col(id_column).isNull(), spread).otherwise(0).alias("spread"))
 
@@ -65,16 +69,31 @@ def offers_with_application(offers: DataFrame, applications: DataFrame) -> DataF
     match nothing, so the second part of the join key spreads them over all
     tasks instead of sending them to one.
     """
-    app = applications.select(
-        _join_key("opportunity_id", F.lit(-1)).alias("_app_key"),
-        *[F.col(src).alias(f"_app_{dst}") for src, dst in schemas.OFFER_APPLICATION_ATTRIBUTES],
-    )
     keyed = offers.withColumn("_key", _join_key("opportunity_id", F.pmod(F.xxhash64("proposition_id"), F.lit(100_000)).cast("int")))
-    return keyed.join(app, F.col("_key") == F.col("_app_key"), "left").drop("_key", "_app_key")
+    attributes = _attributes(applications, _join_key("opportunity_id", F.lit(-1)))
+    return keyed.join(attributes, F.col("_key") == F.col("_app_key"), "left").drop("_key", "_app_key")
+
+
+def named_offers_with_application(offers: DataFrame, applications: DataFrame) -> DataFrame:
+    """The same join for offers that name an application only.
+
+    It leaves the offers partitioned by application id, so what is computed per
+    application afterwards needs no further shuffle.
+    """
+    attributes = _attributes(applications, F.col("opportunity_id"))
+    return offers.where("opportunity_id IS NOT NULL").join(attributes, F.col("opportunity_id") == F.col("_app_key"), "left").drop("_app_key")
 
 
 def silver_offers(offers: DataFrame, applications: DataFrame) -> DataFrame:
-    joined = offers_with_application(offers, applications)
+    return _enriched(offers_with_application(offers, applications))
+
+
+def silver_offers_of_applications(offers: DataFrame, applications: DataFrame) -> DataFrame:
+    """Enriched offers without those that name no application, for queries per application."""
+    return _enriched(named_offers_with_application(offers, applications))
+
+
+def _enriched(joined: DataFrame) -> DataFrame:
     nominal = F.col("taux_hors_assurance")
     status = F.col("etape_source")
     return joined.select(

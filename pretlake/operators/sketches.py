@@ -58,10 +58,11 @@ def heavy_hitter_banks(raw_offers: DataFrame, share: float = HEAVY_SHARE) -> Dat
 
 
 def sampled_conversion_rate(current_raw_apps: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
-    sample = current_raw_apps.sample(withReplacement=False, fraction=fraction, seed=seed)
-    agg = sample.groupBy("Origine__c").agg(
-        F.count(F.lit(1)).alias("taille_echantillon"),
-        F.count_if(F.col("StageName").startswith(rules.WON_PREFIX)).alias("_won"),
+    """Conversion rate of each channel over a random share of its applications; null for a channel without sampled ones."""
+    sampled = F.rand(seed) < fraction
+    agg = current_raw_apps.withColumn("_sampled", sampled).groupBy("Origine__c").agg(
+        F.count_if("_sampled").alias("taille_echantillon"),
+        F.count_if(F.col("_sampled") & F.col("StageName").startswith(rules.WON_PREFIX)).alias("_won"),
     )
     return agg.select(
         "Origine__c", "taille_echantillon", rules.percent(F.col("_won"), F.col("taille_echantillon")).alias("taux_estime")

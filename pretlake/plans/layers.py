@@ -46,3 +46,7 @@ class Layers:
     @cached_property
     def silver_offers(self) -> DataFrame:
         return silver.silver_offers(self.bronze_offers, self.bronze_applications)
+
+    @cached_property
+    def offers_of_applications(self) -> DataFrame:
+        return silver.silver_offers_of_applications(self.bronze_offers, self.bronze_applications)

@@ -27,9 +27,9 @@ def test_won_applications_score_higher(spark):
     """Chance that a won application scores above a lost one, over the held-out months."""
     folder = sf_dir("sf0.01")
     current = jobs.dedupe_opportunities(spark, folder, ["Id", "StageName"])
-    stages = current.select(F.col("Id").alias("opportunity_id"), F.col("StageName").startswith("7-").alias("won")).toPandas()
-    scored = models.conversion_propensity(spark, folder).toPandas().merge(stages, on="opportunity_id")
+    stages = current.select(F.col("Id").alias("opportunity_id"), F.col("StageName").startswith("7-").alias("won"))
+    scored = models.conversion_propensity(spark, folder).join(stages, "opportunity_id").toPandas()
     ranks, wins = scored.probabilite.rank(), scored.won.sum()
     losses = len(scored) - wins
-    assert wins > 30 and losses > 30
+    assert wins > 30 and losses > 30 and scored.probabilite.between(0, 1).all()
     assert (ranks[scored.won].sum() - wins * (wins + 1) / 2) / (wins * losses) >= 0.62

@@ -32,6 +32,19 @@ def test_marts_are_hash_aggregations(spark):
         assert "SortAggregate" not in text, name
 
 
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("offer_rate_spread", 2), ("best_offer_per_application", 2), ("amortization_schedule", 2), ("source_performance", 5)],
+)
+def test_offers_are_shuffled_once_per_application(spark, name, most):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("Exchange hashpartitioning") <= most, text
+
+
 @pytest.mark.parametrize("name", ["bank_metrics", "rates_by_profile", "source_performance", "offer_rate_spread"])
 def test_results_do_not_depend_on_partitioning(spark, name):
     results = []
