@@ -516,6 +516,12 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_figures(store, as_of=AS_OF, days=TRAILING_DAYS)
 
 
+def dashboard_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's answer to every choice of period and segments."""
+    store, _ = _refreshed_store(spark, folder, "dashboard-choices")
+    return dashboard.dashboard_choices(store, AS_OF)
+
+
 CHECKED_REFRESH_STATEMENT = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS relation, 'pass' AS status, CAST(count(*) AS BIGINT) AS rows, CAST(0 AS BIGINT) AS violations FROM {name}"
     for name in refresh.RELATIONS
@@ -683,27 +689,6 @@ source_freshness = _measures(*MEASURE_GROUPS["source_freshness"])
 segment_freshness = _measures(*MEASURE_GROUPS["segment_freshness"])
 
 
-MEASURE_STATEMENTS = {
-    name: f"SELECT {', '.join(keys + cols)} FROM {mart.__name__}" for name, (mart, keys, cols) in MEASURE_GROUPS.items()
-}
-RULE_STATEMENTS = {
-    "sales_phase": "SELECT opportunity_id, etape, phase_commerciale FROM silver_opportunities",
-    "total_loan": (
-        "SELECT opportunity_id, montant_pret_principal, montant_total_pret FROM silver_opportunities"
-    ),
-    "age_segment": "SELECT opportunity_id, age_emprunteur, segment_age FROM silver_opportunities",
-    "income_segment": (
-        "SELECT opportunity_id, total_revenus, segment_revenus FROM silver_opportunities"
-    ),
-    "rate_band": "SELECT proposition_id, taux_hors_assurance, categorie_taux FROM silver_offers",
-    "offer_eligibility": "SELECT proposition_id, etape_source, eligibilite FROM silver_offers",
-    "monthly_payment": (
-        "SELECT proposition_id, montant_pret_principal, taux_hors_assurance, duree_pret_mois, "
-        "mensualite_approximative FROM silver_offers"
-    ),
-}
-
-
 # Sources and sinks on their own ------------------------------------------------
 
 
@@ -761,8 +746,6 @@ RENAME_COLUMNS_STATEMENT = "SELECT {} FROM ({})".format(
         f'CASE WHEN "{h}" IN ({parsing.TOKEN_LIST}) THEN NULL ELSE "{h}" END AS "{h}"' for h in schemas.APPLICATION_HEADERS
     ) + " FROM opportunites",
 )
-CAST_COLUMNS_STATEMENT = "SELECT * EXCLUDE (_loaded_at, _source_file) FROM bronze_offers"
-VIEW_PUBLISH_STATEMENT = "SELECT * FROM bank_metrics"
 
 
 
@@ -789,7 +772,6 @@ FROM opportunites
 UNION ALL
 SELECT 'raw_propositions', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM propositions
 """
-TABLE_SCAN_STATEMENT = "SELECT * FROM silver_offers"
 
 def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
@@ -797,6 +779,4 @@ def statements() -> dict[str, str]:
     for name, value in globals().items():
         if name.endswith("_STATEMENT"):
             out[name[: -len("_STATEMENT")].lower()] = value
-    out.update(MEASURE_STATEMENTS)
-    out.update(RULE_STATEMENTS)
     return out

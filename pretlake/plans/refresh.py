@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from pretlake import schemas
 from pretlake.operators import bronze, marts, quality, silver, validate, versions
+from pretlake.sources.extracts import csv_scan
 from pretlake.sources.tables import TableStore
 
 RELATIONS = [
@@ -207,12 +208,31 @@ def refresh_from_extracts(
     return checked_refresh(store, load_time, **options)
 
 
+def daily_refresh(store: TableStore, applications: str, offers: str, load_time: str) -> tuple[DataFrame, DataFrame | None]:
+    """Load two CSV extracts into a lasting store, rebuild and check every layer, and publish the result.
+
+    Returns the report of the refresh and that of the published names. If a
+    check fails, nothing is published and the names keep showing the refresh
+    before. A session whose catalog does not outlast it publishes the store
+    again with :func:`publish_catalog`.
+    """
+    spark = store.spark
+    result = refresh_from_extracts(
+        store,
+        csv_scan(spark, applications, schemas.APPLICATION_HEADERS),
+        csv_scan(spark, offers, schemas.OFFER_HEADERS),
+        load_time,
+    )
+    passed = set(result.statuses.values()) == {"pass"}
+    return result.report, publish_catalog(store) if passed else None
+
+
 def mart_reconciliation(store: TableStore) -> DataFrame:
     """Row counts compared from raw extracts through bronze, the quarantines, silver and the marts."""
     read = store.read
 
     def count(name: str) -> int:
-        return store.commit_of(name).rows
+        return read(name).count()
 
     def rejected(quarantine: str) -> int:
         return read(quarantine).where("field_number = 1").count()
@@ -309,24 +329,35 @@ def publish_catalog(store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+#: Columns that name an application in one of the stored tables.
+_APPLICATION_IDS = ("Id", "Opportunity__c", "opportunity_id")
+
+
 def erase_deleted_applications(store: TableStore, updates: DataFrame, load_time: str) -> DataFrame:
     """Erase applications that a re-export marks as deleted, with their offers, from every current table.
 
-    Their raw rows go first; bronze, silver, the quarantines and the marts are
-    then rebuilt from what remains. Returns the rows of each relation before and
-    after. Superseded table versions still hold the erased rows until the
-    store's retention removes them.
+    All tables of the store that name an application lose its rows: raw tables,
+    merged applications, histories and what streams keep. Bronze, silver, the
+    quarantines and the marts are then rebuilt from what remains. Returns the
+    rows of each relation before and after.
+
+    The store never deletes files, so superseded versions still hold the erased
+    rows. Delete the folders that ``store.superseded_folders()`` lists to
+    complete the erasure.
     """
     before = {name: store.commit_of(name).rows for name in CATALOG}
-    apps, offers = store.read(schemas.RAW_APPLICATIONS), store.read(schemas.RAW_OFFERS)
-    erased = versions.deleted_applications(apps, updates).select(F.col("Id").alias("_erased"))
-    store.replace_all(
-        {
-            schemas.RAW_APPLICATIONS: apps.join(erased, F.col("Id") == F.col("_erased"), "left_anti"),
-            schemas.RAW_OFFERS: offers.join(erased, F.col("Opportunity__c") == F.col("_erased"), "left_anti"),
-        },
-        f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}",
-    )
+    erased = versions.deleted_applications(store.read(schemas.RAW_APPLICATIONS), updates).select(F.col("Id").alias("_erased")).persist()
+    rebuilt = {*RELATIONS, QUARANTINE_APPLICATIONS, QUARANTINE_OFFERS}
+    remaining = {}
+    for name in store.tables():
+        rows = store.read(name)
+        ids = [c for c in _APPLICATION_IDS if c in rows.columns]
+        if ids and name not in rebuilt:
+            remaining[name] = reduce(lambda kept, c: kept.join(erased, F.col(c) == F.col("_erased"), "left_anti"), ids, rows)
+    try:
+        store.replace_all(remaining, f"{version_of(load_time)}-{uuid.uuid4().hex[:12]}")
+    finally:
+        erased.unpersist()
     statuses = checked_refresh(store, load_time).statuses
     stale = [name for name, status in statuses.items() if status == "skipped"]
     if stale:

@@ -100,12 +100,12 @@ class TableStore:
 
         If one can't be written, none changes.
         """
-        commits = [self._write(df, name, f"version={version}", version) for name, df in tables.items()]
+        commits = [self._write(df, name, version) for name, df in tables.items()]
         self._append_log(*commits)
         return {c.table_name: c for c in commits}
 
-    def _write(self, df: DataFrame, name: str, folder: str, version: str) -> Commit:
-        path = f"{self.root}/{name}/{folder}/attempt={uuid.uuid4().hex}"
+    def _write(self, df: DataFrame, name: str, version: str) -> Commit:
+        path = f"{self.root}/{name}/version={version}/attempt={uuid.uuid4().hex}"
         counter = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return Commit(name, version, path, int(counter.get["rows"]))
@@ -125,23 +125,13 @@ class TableStore:
             raise KeyError(f"none of the tables {names} is stored under {self.root}")
         return found[-1]
 
-    def add_part(self, df: DataFrame, name: str, part: str) -> Commit:
-        """Adds ``df`` as one more part of an append-only table; adding the same
-        part again is a no-op, so a replayed stream batch is stored once."""
-        done = self.commit_of(name, part)
-        if done is not None:
-            return done
-        commit = self._write(df, name, f"part={part}", part)
-        self._append_log(commit)
-        return commit
-
-    def read_parts(self, name: str, schema: T.StructType | str, after: str | None = None) -> DataFrame:
-        """Parts of an append-only table, all of them or those added after part
-        ``after`` (empty with ``schema`` if none)."""
-        paths = [c.path for c in self._log() if c.table_name == name and (after is None or c.version > after)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def tables(self) -> list[str]:
+        return list(dict.fromkeys(c.table_name for c in self._log()))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of table versions that newer ones have replaced."""
+        current = {self.commit_of(name).path for name in self.tables()}
+        return [c.path for c in self._log() if c.path not in current]
 
     def read(self, name: str) -> DataFrame:
         commit = self.commit_of(name)

@@ -1,28 +1,26 @@
 """Structured Streaming jobs over extract files arriving in a folder.
 
-Every job reads headed CSV extract files as a stream, checkpoints its progress
-and state, and stores its output so that the final result does not depend on
-how the files were split into micro-batches or on restarts:
+Every job reads headed CSV extract files as a stream and checkpoints its
+progress, so that the final result does not depend on how the files were split
+into micro-batches or on restarts:
 
 * ``ingest_offer_files`` appends raw offers through the Parquet file sink,
   whose commit log makes the output exactly-once across restarts;
-* ``current_offers`` stores the latest version of every id in each batch and,
-  once all waiting files are read, the current offers table from them;
-* ``channel_funnel`` compares each batch's latest versions with the stored ones
-  and adds the moves between funnel groups to the stored funnel;
-* ``bank_scorecard`` adds each batch's sums per bank to the stored ones and
-  rewrites the small scorecard.
-
-What a batch changes is stored first, once per batch id, and totals are updated
-from there: a batch that is repeated after a failure finds its changes and
-counts them once. Changes are folded into a compact base every few batches.
-
-No watermark is set: late rows are never dropped.
+* the other jobs are streaming aggregations, kept by Spark in its state store:
+  the latest version of every offer or application, sums per bank and
+  application, first dates per application. After each batch the job's result is
+  derived from them and replaces the stored table. A batch that is repeated after
+  a failure starts from the state before it and replaces the table once more.
+
+No watermark is set: late rows are never dropped, so state grows with the number
+of ids. Choose Spark's RocksDB state store where it exceeds executor memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,157 +86,95 @@ def ingest_offer_files(
     return spark.read.parquet(table)
 
 
-# Current versions -----------------------------------------------------------
-
-
-def _latest_versions(rows: DataFrame, headers: list[str]) -> DataFrame:
-    """Latest version of each id, with what orders versions."""
-    order = F.struct(parsing.to_wallclock("LastModifiedDate").alias("modified"), F.col("LastModifiedDate"))
-    return rows.groupBy(F.col("Id").alias("_id")).agg(
-        F.max_by(F.struct(*[F.col(parsing.quoted(h)) for h in headers]), order).alias("_row"),
-        F.max(order).alias("_order"),
-    )
-
+# Tables derived from streaming state -----------------------------------------
 
-def _latest_of_changes(changes: DataFrame, headers: list[str]) -> DataFrame:
-    best = changes.groupBy("_id").agg(F.max_by("_row", "_order").alias("_row"))
-    return best.select(*[F.col(f"_row.{parsing.quoted(h)}").alias(h) for h in headers])
 
+def _keep_table(
+    state: DataFrame, result: Callable[[DataFrame], DataFrame], store: TableStore, name: str, checkpoint: str
+) -> DataFrame:
+    """Stores ``result`` of all rows of a streaming aggregation as table ``name`` after each batch."""
 
-def _change_schema(headers: list[str]) -> T.StructType:
-    order = T.StructType(
-        [T.StructField("modified", T.TimestampNTZType()), T.StructField("LastModifiedDate", T.StringType())]
-    )
-    return T.StructType(
-        [
-            T.StructField("_id", T.StringType()),
-            T.StructField("_row", text_schema(headers)),
-            T.StructField("_order", order),
-        ]
-    )
-
+    def replace(rows: DataFrame, batch_id: int) -> None:
+        store.replace(result(rows), name, f"{batch_id:012d}")
 
-# Change parts are folded into a compact base table every this many batches.
-COMPACT_EVERY = 8
+    _run(state.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+    # Without any file there has been no batch.
+    return store.read(name) if store.exists(name) else result(store.spark.createDataFrame([], state.schema))
 
 
-def _part(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def _written() -> Column:
+    """What orders the versions of a record."""
+    return F.struct(parsing.to_wallclock("LastModifiedDate").alias("modified"), F.col("LastModifiedDate").alias("text"))
 
 
-def _since_base(store: TableStore, changes: str, schema: T.StructType | str) -> DataFrame:
-    """Latest compact base (if any) plus the change parts added after it."""
-    base = store.commit_of(f"{changes}_base")
-    if base is None:
-        return store.read_parts(changes, schema)
-    return store.read(f"{changes}_base").unionByName(store.read_parts(changes, schema, after=base.version))
+CURRENT_OFFERS = "offres_courantes"
 
 
-def _compact(store: TableStore, changes: str, batch_id: int, every: int, rows: DataFrame) -> None:
-    if (batch_id + 1) % every == 0:
-        store.replace(rows, f"{changes}_base", _part(batch_id), resume=True)
+def current_offers(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Current version of every offer id, whatever the arrival order, stored as ``offres_courantes``."""
+    offers = read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch)
+    latest = offers.groupBy("Id").agg(F.max_by(F.struct(*schemas.OFFER_HEADERS), _written()).alias("latest"))
+    return _keep_table(latest, lambda rows: rows.select("latest.*"), store, CURRENT_OFFERS, checkpoint)
 
 
-OFFER_CHANGES, CURRENT_OFFERS = "offres_courantes_changements", "offres_courantes"
+FUNNEL_TABLE = "entonnoir_canaux"
 
 
-def current_offers(
-    spark: SparkSession,
-    source: str,
-    store: TableStore,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+def channel_funnel(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Current version of every offer id, whatever the arrival order.
+    """Applications and wins per channel and creation month, over the latest valid version of every application id."""
+    rows = validate.accepted_applications(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch))
+    outcome = F.struct(
+        F.col("Origine__c").alias("origine"),
+        rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
+        rules.converted_flag(F.col("StageName")).cast("int").alias("converted"),
+    )
+    latest = rows.groupBy("Id").agg(F.max_by(outcome, _written()).alias("latest"))
 
-    The result is stored as ``offres_courantes`` after the waiting files are read.
-    """
-    headers = schemas.OFFER_HEADERS
-    schema = _change_schema(headers)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        store.add_part(_latest_versions(batch, headers), OFFER_CHANGES, _part(batch_id))
-        # One row per id: the latest of the base and the parts since.
-        latest = _since_base(store, OFFER_CHANGES, schema).groupBy("_id").agg(
-            F.max_by("_row", "_order").alias("_row"), F.max("_order").alias("_order")
+    def funnel(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("latest.origine", "latest.mois_creation").agg(
+            F.count(F.lit(1)).alias("nombre_opportunites"), F.sum("latest.converted").alias("nombre_converties")
         )
-        _compact(store, OFFER_CHANGES, batch_id, compact_every, latest)
-
-    offers = read_extract_stream(spark, source, headers, files_per_batch)
-    _run(offers.writeStream.foreachBatch(store_batch), checkpoint)
-    current = _latest_of_changes(_since_base(store, OFFER_CHANGES, schema), headers)
-    last = store.commit_of(OFFER_CHANGES)
-    if last is None:
-        return current
-    store.replace(current, CURRENT_OFFERS, last.version, resume=True)
-    return store.read(CURRENT_OFFERS)
 
+    return _keep_table(latest, funnel, store, FUNNEL_TABLE, checkpoint)
 
-# Channel funnel -------------------------------------------------------------
 
-FUNNEL_TABLE = "entonnoir_canaux"
-FUNNEL_VERSIONS = "entonnoir_canaux_versions"
-_VERSION = "struct<written: struct<modified: timestamp_ntz, text: string>, origine: string, mois_creation: timestamp_ntz, converted: int>"
+UNANSWERED = "opportunites_sans_reponse"
 
 
-def channel_funnel(
+def unanswered_applications(
     spark: SparkSession,
-    source: str,
+    applications: str,
+    offers: str,
     store: TableStore,
     checkpoint: str,
+    as_of: str,
+    days: int = 14,
     files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Applications and wins per channel and creation month, over the latest
-    valid version of every application id, updated after each batch.
+    """Applications that no bank answered within ``days``, as of a given time.
 
-    Valid rows get the enriched layer's channel, month and conversion rules as
-    they arrive. Each id's latest version in the batch is joined to the stored
-    one. If it is newer, the application leaves its old funnel group and joins
-    the new one; an older version arriving late changes nothing.
+    Both folders are read as one stream of dated events per application, so it
+    does not matter which is ahead. An offer that arrives late but is dated in
+    time takes its application off the list.
     """
-    rows = validate.accepted_applications(read_extract_stream(spark, source, schemas.APPLICATION_HEADERS, files_per_batch))
-    written = F.struct(parsing.to_wallclock("LastModifiedDate").alias("modified"), F.col("LastModifiedDate").alias("text"))
-    arriving = rows.select(
-        F.col("Id").alias("_id"),
-        F.struct(
-            written.alias("written"),
-            F.col("Origine__c").alias("origine"),
-            rules.month_start(parsing.to_wallclock("CreatedDate")).alias("mois_creation"),
-            rules.converted_flag(F.col("StageName")).cast("int").alias("converted"),
-        ).alias("now"),
-    )
-    groups = ["origine", "mois_creation"]
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("_id").agg(F.max_by("now", "now.written").alias("now"))
-
-    def stored_versions() -> DataFrame:
-        return latest(_since_base(store, FUNNEL_VERSIONS, f"_id string, now {_VERSION}"))
-
-    def add_moves(batch: DataFrame, batch_id: int) -> None:
-        before = stored_versions().select(F.col("_id").alias("_known"), F.col("now").alias("before"))
-        newer = latest(batch).join(before, F.col("_id").eqNullSafe(F.col("_known")), "left").drop("_known")
-        newer = newer.where(F.col("before").isNull() | (F.col("now.written") > F.col("before.written")))
-        moved = spark.read.parquet(store.add_part(newer, FUNNEL_VERSIONS, _part(batch_id)).path)
-        left = moved.where(F.col("before").isNotNull()).select("before.*", F.lit(-1).alias("step"))
-        steps = left.unionByName(moved.select("now.*", F.lit(1).alias("step")))
-        funnel = steps.select(
-            *groups, F.col("step").alias("nombre_opportunites"), (F.col("step") * F.col("converted")).alias("nombre_converties")
-        )
-        if store.exists(FUNNEL_TABLE):
-            funnel = funnel.unionByName(store.read(FUNNEL_TABLE))
-        totals = funnel.groupBy(*groups).agg(*(F.sum(c).alias(c) for c in ("nombre_opportunites", "nombre_converties")))
-        store.replace(totals.where("nombre_opportunites > 0"), FUNNEL_TABLE, _part(batch_id), resume=True)
-        _compact(store, FUNNEL_VERSIONS, batch_id, compact_every, stored_versions())
-
-    _run(arriving.writeStream.foreachBatch(add_moves), checkpoint)
-    if store.exists(FUNNEL_TABLE):
-        return store.read(FUNNEL_TABLE)
-    return spark.createDataFrame(
-        [], "origine string, mois_creation timestamp_ntz, nombre_opportunites bigint, nombre_converties bigint"
+    apps = validate.accepted_applications(read_extract_stream(spark, applications, schemas.APPLICATION_HEADERS, files_per_batch))
+    quoted = validate.accepted_offers(read_extract_stream(spark, offers, schemas.OFFER_HEADERS, files_per_batch))
+    created = parsing.to_wallclock("CreatedDate")
+    events = apps.select(F.col("Id").alias("opportunity_id"), created.alias("created")).unionByName(
+        quoted.where("Opportunity__c IS NOT NULL").select(F.col("Opportunity__c").alias("opportunity_id"), created.alias("offered")), allowMissingColumns=True
     )
+    first = events.groupBy("opportunity_id").agg(F.min("created").alias("date_creation"), F.min("offered").alias("premiere_proposition"))
+
+    def unanswered(rows: DataFrame) -> DataFrame:
+        due = rows.select("opportunity_id", "date_creation", (F.col("date_creation") + F.make_dt_interval(F.lit(days))).alias("echeance"), "premiere_proposition")
+        in_time = F.coalesce(F.col("premiere_proposition") <= F.col("echeance"), F.lit(False))
+        return due.where((F.col("echeance") <= F.lit(as_of).cast("timestamp_ntz")) & ~in_time)
+
+    return _keep_table(first, unanswered, store, UNANSWERED, checkpoint)
 
 
 # Bank scorecard -------------------------------------------------------------
@@ -334,7 +270,7 @@ def _scorecard(partials: DataFrame) -> DataFrame:
     )
 
 
-BANK_PAIRS, BANK_SUMS, SCORECARD = "banques_opportunites", "banques_agregats_partiels", "metriques_banques"
+SCORECARD = "metriques_banques"
 TYPED_APPLICATIONS = "opportunites_typees"
 
 
@@ -346,39 +282,21 @@ def bank_scorecard(
     checkpoint: str,
     load_time: str,
     files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Bank scorecard kept current as offer files arrive.
 
     ``applications`` is the static raw applications table. It is typed and
-    stored once per call; each offer batch is validated, typed and enriched
-    against it as in the batch pipeline. A batch is summed per bank and
-    application; an application adds to its bank's distinct ones the first time
-    the two meet.
+    stored once per call; offers are validated, typed and enriched against it as
+    in the batch pipeline, and summed per bank and application.
     """
     typed = bronze.bronze_opportunities(validate.accepted_applications(applications), load_time)
     used = ["opportunity_id", *(name for name, _ in schemas.OFFER_APPLICATION_ATTRIBUTES)]
     store.replace(typed.select(*used), TYPED_APPLICATIONS, load_time)
-    typed = store.read(TYPED_APPLICATIONS)
-    pair = ["partenaire_id", "opportunity_id"]
-
-    def known_pairs() -> DataFrame:
-        return _since_base(store, BANK_PAIRS, "partenaire_id string, opportunity_id string, applications int").where("applications = 1")
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        offers = bronze.bronze_offers(validate.accepted_offers(batch), load_time)
-        sums = _partials(silver.silver_offers(offers, typed), *pair)
-        known = known_pairs().select(F.col("partenaire_id").alias("_bank"), F.col("opportunity_id").alias("_application"), "applications")
-        same = F.col("partenaire_id").eqNullSafe(F.col("_bank")) & (F.col("opportunity_id") == F.col("_application"))
-        first_met = F.col("opportunity_id").isNotNull() & F.col("applications").isNull()
-        marked = sums.join(known, same, "left").withColumn("applications", first_met.cast("int")).drop("_bank", "_application")
-        changes = spark.read.parquet(store.add_part(marked, BANK_PAIRS, _part(batch_id)).path).drop("opportunity_id")
-        if store.exists(BANK_SUMS):
-            changes = changes.unionByName(store.read(BANK_SUMS))
-        store.replace(_merge_partials(changes), BANK_SUMS, _part(batch_id), resume=True)
-        store.replace(_scorecard(store.read(BANK_SUMS)), SCORECARD, _part(batch_id), resume=True)
-        _compact(store, BANK_PAIRS, batch_id, compact_every, known_pairs())
+    rows = validate.accepted_offers(read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch))
+    offers = silver.silver_offers(bronze.bronze_offers(rows, load_time), store.read(TYPED_APPLICATIONS))
 
-    offers = read_extract_stream(spark, source, schemas.OFFER_HEADERS, files_per_batch)
-    _run(offers.writeStream.foreachBatch(merge_batch), checkpoint)
-    return store.read(SCORECARD)
+    def scorecard(sums: DataFrame) -> DataFrame:
+        applications_met = F.col("opportunity_id").isNotNull().cast("int")
+        return _scorecard(_merge_partials(sums.withColumn("applications", applications_met).drop("opportunity_id")))
+
+    return _keep_table(_partials(offers, "partenaire_id", "opportunity_id"), scorecard, store, SCORECARD, checkpoint)

@@ -8,7 +8,8 @@ import datetime as dt
 import pytest
 from fixture import raw_applications, raw_offers
 
-from pretlake.operators import marts, quality, reports
+from pretlake import jobs
+from pretlake.operators import audit, marts, quality, reports, sketches
 from pretlake.plans.layers import Layers
 
 
@@ -83,6 +84,51 @@ def test_bank_metrics(lay):
     assert b1["taux_moyen_residence_principale"] == pytest.approx(4.25)
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The extracts of the fixture as jobs read them."""
+    root = str(tmp_path_factory.mktemp("extracts"))
+    raw_applications(spark).write.parquet(f"{root}/opportunites.parquet")
+    raw_offers(spark).write.parquet(f"{root}/propositions.parquet")
+    return root
+
+
+LOADED = "2025-01-01 00:00:00"
+MEASURES = {
+    "bank_amount_stats": ("B1", (150000.0, 200000.0, 550000 / 3)),
+    "bank_activity_span": ("B1", (dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 4))),
+    "bank_volumes": ("B2", (2, 2)),
+    "bank_eligibility_share": ("B1", (200 / 3,)),
+    "segment_conversion": ("Temporaire", (1, 0, 0.0)),
+    "segment_offer_coverage": ("Temporaire", (1, 100.0)),
+    "segment_value": ("Temporaire", (None, 100000.0, 400.0, None)),
+    "segment_freshness": ("Temporaire", (LOADED,)),
+}
+
+
+@pytest.mark.parametrize("name", MEASURES)
+def test_measure_groups(spark, folder, name):
+    key, expected = MEASURES[name]
+    row = next(tuple(r) for r in getattr(jobs, name)(spark, folder).collect() if key in tuple(r))
+    found = row[-len(jobs.MEASURE_GROUPS[name][2]) :][: len(expected)]
+    for value, want in zip(found, expected, strict=True):
+        assert value == (pytest.approx(want) if isinstance(want, float) else want)
+
+
+def test_conversion_by_segment(spark):
+    """Two groups of made-up applications: one with nulls in every measure, one without a win."""
+    keys = (dt.datetime(2024, 5, 1), 2024, "Web", "Jeune", "Revenus moyens", "Stable", "Acquisition", "Résidence principale")
+    other = (None, None, None, "Senior", "Non défini", "Autre", None, None)
+    rows = [(*keys, 1, 1, 100000.0, 500.0, LOADED), (*keys, 1, 0, None, None, LOADED), (*keys, 0, 1, 300000.0, 200.0, "2025-01-03 00:00:00")]
+    rows += [(*other, 0, 0, 80000.0, None, LOADED), (*other, 0, 0, None, None, LOADED)]
+    kinds = "mois_creation timestamp_ntz, annee_creation int, origine string, segment_age string, segment_revenus string, segment_emploi string, type_projet string, usage_bien string"
+    kinds += ", is_converted int, has_propositions int, montant_total_pret double, esperance_gain_plateforme double, _loaded_at string"
+    found = {r.segment_age: tuple(r)[8:] for r in marts.conversion_by_segment(spark.createDataFrame(rows, kinds)).collect()}
+    assert found["Jeune"] == (3, 2, pytest.approx(200 / 3), 2, pytest.approx(200 / 3), 100000.0, 200000.0, 700.0, 500.0, "2025-01-03 00:00:00")
+    assert found["Senior"] == (2, 0, 0.0, 0, 0.0, None, 80000.0, None, None, LOADED)
+    assert len(found) == 2
+
+
 def test_source_performance_keeps_offer_weighting(lay):
     rows = {(r.origine, r.mois_acquisition): r for r in marts.source_performance(
         lay.silver_applications, lay.silver_offers).collect()}
@@ -154,6 +200,25 @@ def test_empty_scorecard_reports(spark, lay):
     assert reports.term_distribution(empty).count() == 0
 
 
+def test_headline_rate_without_rated_banks(lay):
+    banks = marts.bank_metrics(lay.silver_offers).where("partenaire_id IS NULL")
+    assert tuple(reports.headline_kpis(banks).first()) == (0, 1, None, None)
+
+
+def test_profile_of_an_empty_extract(spark):
+    profile = audit.column_profile(raw_applications(spark).limit(0)).collect()
+    assert len(profile) == len(raw_applications(spark).columns)
+    assert {tuple(r)[1:] for r in profile} == {(0, 0, 0, 0, 0, None)}
+
+
+def test_sampled_rate_keeps_channels_without_sampled_rows(spark):
+    rows = [("Web", "7-Gagnée")] * 2000 + [("Web", "6-Perdue")] * 2000 + [(f"rare {n}", "7-Gagnée") for n in range(30)]
+    found = {r.Origine__c: r for r in sketches.sampled_conversion_rate(spark.createDataFrame(rows, "Origine__c string, StageName string")).collect()}
+    assert len(found) == 31
+    assert abs(found["Web"].taux_estime - 50) < 10 and abs(found["Web"].taille_echantillon - 400) < 80
+    assert {r.taux_estime for name, r in found.items() if name != "Web"} <= {None, 100.0}
+
+
 def test_declared_checks_pass_and_catch_damage(lay):
     banks = marts.bank_metrics(lay.silver_offers)
     results = quality.quality_checks(lay.silver_applications, banks).collect()

@@ -9,7 +9,7 @@ from comparison import assert_rows_equal, rows_of, sf_dir
 from pretlake import jobs
 
 # Jobs whose plans are checked without running them.
-PLANNED = sorted(n for n in jobs.statements()) + ["amortization_schedule", "actuarial_apr", "sampled_conversion_rate",
+PLANNED = sorted({*jobs.statements(), *jobs.MEASURE_GROUPS}) + ["amortization_schedule", "actuarial_apr", "sampled_conversion_rate",
                                                    "approx_rate_quartiles_by_profile", "heavy_hitter_banks"]
 
 

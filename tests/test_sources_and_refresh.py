@@ -151,6 +151,13 @@ def test_rerun_after_interruption_equals_clean_run(spark, scratch_dir):
     assert len(TableStore(spark, root)._log()) == commits
 
 
+def test_parquet_sink_replaces_what_it_wrote_before(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "offers.parquet")
+    for rows in (raw_offers(spark), raw_offers(spark).limit(2).repartition(2)):
+        extracts.write_parquet(rows, path)
+        assert_rows_equal(rows_of(extracts.parquet_scan(spark, path).toPandas()), rows_of(rows.toPandas()))
+
+
 def test_month_partitions_replace_only_written_months(spark, scratch_dir):
     folder = sf_dir("sf0.001")
     from pretlake.plans.layers import Layers

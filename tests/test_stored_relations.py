@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from itertools import product
+from urllib.parse import unquote
+
 import pytest
 from comparison import assert_rows_equal, rows_of, sf_dir
 from pyspark.sql import functions as F
 
 from pretlake import jobs, schemas
 from pretlake.operators import versions
-from pretlake.plans import refresh
+from pretlake import nightly
+from pretlake.plans import dashboard, refresh
 from pretlake.sources import extracts
 from pretlake.sources.tables import TableStore
 
@@ -40,14 +45,21 @@ def test_catalog_names_show_the_latest_refresh_and_erasure_reaches_every_table(s
         F.lit("TRUE").alias("IsDeleted"),
     )
     updates = updates.unionByName(deleted)
+    refresh.add_to_history(store, read(spark, "opportunites"), LOADED)
+    refresh.refresh_after_upsert(store, updates.where("Id = 'none'"), LOADED)
     sizes = {r.relation: r for r in refresh.erase_deleted_applications(store, updates, LOADED).collect()}
     assert sizes["raw_opportunites"].lignes_apres < sizes["raw_opportunites"].lignes_avant
     assert sizes["silver_offers"].lignes_apres < sizes["silver_offers"].lignes_avant
     erased = {r.Id for r in versions.deleted_applications(read(spark, "opportunites"), updates).collect()}
     assert busy in erased
     for name, column in [("raw_opportunites", "Id"), ("raw_propositions", "Opportunity__c"), ("bronze_opportunities", "opportunity_id"),
-                         ("silver_offers", "opportunity_id"), (refresh.QUARANTINE_APPLICATIONS, "Id")]:
+                         ("silver_offers", "opportunity_id"), (refresh.QUARANTINE_APPLICATIONS, "Id"), (refresh.CURRENT_APPLICATIONS, "Id"),
+                         (refresh.CURRENT_SILVER, "opportunity_id"), (refresh.ALL_VERSIONS, "Id"), (refresh.HISTORY, "Id")]:
         assert store.read(name).where(F.col(column).isin(list(erased))).count() == 0, name
+    # Whatever file still names an erased application lies in a folder that the store lists as superseded.
+    files = spark.read.option("recursiveFileLookup", True).schema("Id string, opportunity_id string, Opportunity__c string").parquet(store.root)
+    naming = files.where(" OR ".join(f"{c} = '{busy}'" for c in files.columns)).select(F.input_file_name().alias("file")).distinct().collect()
+    assert naming and all(any(folder in unquote(r.file) for folder in store.superseded_folders()) for r in naming)
     again = refresh.erase_deleted_applications(store, updates, LOADED).collect()
     assert all(r.lignes_avant == r.lignes_apres for r in again)
     shown = {(r.schema_name, r.table_name): r.nombre_lignes for r in refresh.publish_catalog(store).collect()}
@@ -85,3 +97,37 @@ def test_channel_funnel_reads_each_extract_once(spark):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert plan.count("FileScan parquet") <= scans, job
+
+
+def test_nightly_run_replaces_the_day_before(spark, scratch_dir):
+    root, store = os.path.join(scratch_dir, "store"), None
+    for night, share in (("2025-01-01 00:00:00", 1.0), ("2025-01-02 00:00:00", 0.5), ("2025-01-02 00:00:00", 0.5)):
+        paths = [os.path.join(scratch_dir, f"{name}-{os.urandom(4).hex()}") for name in ("apps", "offers")]
+        rows = [read(spark, "opportunites").sample(share, 5), read(spark, "propositions").sample(share, 5)]
+        for path, table, headers in zip(paths, rows, (schemas.APPLICATION_HEADERS, schemas.OFFER_HEADERS), strict=True):
+            extracts.write_extract_csv(table.select(*headers), path)
+        assert nightly.main([*paths, root, "--load-time", night]) == 0
+        store = TableStore(spark, root)
+        shown = {(r.schema_name, r.table_name): r for r in refresh.publish_catalog(store).collect()}
+        assert len(shown) == 10 and {r.derniere_mise_a_jour for r in shown.values()} == {night}
+        assert shown["source", "raw_opportunites"].nombre_lignes == rows[0].count()
+        assert spark.table("main_bronze.bronze_propositions").count() == shown["main_bronze", "bronze_propositions"].nombre_lignes
+
+
+def test_every_dashboard_choice_equals_the_single_figures(store):
+    from pretlake.operators import reports
+
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in dashboard.dashboard_choices(store, "2025-01-01").collect()}
+    assert len(found) == 192
+    funnel, profiles = store.read("source_performance"), store.read("rates_by_profile")
+    some = [("Dernier trimestre", "Tous", "Tous", "Tous"), ("Toutes les données", "Jeune", "Revenus élevés", "Tous"), ("Dernier mois", "Senior", "Tous", "Investissement locatif")]
+    for choice in some:
+        totals = reports.funnel_totals(reports.trailing_period(funnel, "2025-01-01", dashboard.PERIODS[choice[0]])).first()
+        kept = reports.segment_filter(profiles, *choice[1:])
+        sums = kept.agg(F.sum("nombre_propositions"), F.avg("taux_moyen_hors_assurance")).first()
+        top = reports.top_occupations(kept).first()
+        assert found[choice][:3] == (*totals, sums[0] or 0)
+        assert found[choice][3] == pytest.approx(sums[1]) and found[choice][4] == (top and top.categorie_professionnelle)
+    one = dashboard.dashboard_choices(store, "2025-01-01", **dict(zip(("periode", "segment_age", "segment_revenus", "usage_bien"), some[1], strict=True)))
+    assert [tuple(r) for r in one.collect()] == [some[1] + found[some[1]]]
+    assert set(found) == set(product(dashboard.PERIODS, ["Tous", *dashboard.CHOICES["segment_age"]], ["Tous", *dashboard.CHOICES["segment_revenus"]], ["Tous", *dashboard.CHOICES["usage_bien"]]))

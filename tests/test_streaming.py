@@ -3,6 +3,7 @@ from the checkpoint neither loses nor doubles rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -44,15 +45,13 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch_dir):
     assert got.where(F.col(schemas.LOADED_AT).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")).count() == got.count()
 
 
-@pytest.mark.parametrize("files,compact_every", [(1, 8), (4, 8), (5, 2)])
-def test_current_offers_match_batch_dedupe(spark, scratch_dir, files, compact_every):
+@pytest.mark.parametrize("files", [1, 4])
+def test_current_offers_match_batch_dedupe(spark, scratch_dir, files):
     offers = extracts.extract_table(spark, sf_dir(FOLDER), "propositions")
     source = os.path.join(scratch_dir, "in")
     deliver(offers, schemas.OFFER_HEADERS, source, files)
     store = TableStore(spark, os.path.join(scratch_dir, "tables"))
-    got = extract_streams.current_offers(
-        spark, source, store, os.path.join(scratch_dir, "cp"), compact_every=compact_every
-    )
+    got = extract_streams.current_offers(spark, source, store, os.path.join(scratch_dir, "cp"), 2)
     expected = jobs.dedupe_offers(spark, sf_dir(FOLDER))
     assert_rows_equal(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
@@ -97,18 +96,17 @@ def run_with_stop(spark, scratch_dir, run, table):
     return run(TableStore(spark, root), checkpoint)
 
 
-@pytest.mark.parametrize("table", [extract_streams.OFFER_CHANGES, f"{extract_streams.OFFER_CHANGES}_base"])
-def test_current_offers_after_a_stop(spark, scratch_dir, table):
+def test_current_offers_after_a_stop(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     deliver(extracts.extract_table(spark, sf_dir(FOLDER), "propositions"), schemas.OFFER_HEADERS, source, 3)
-    run = lambda store, checkpoint: extract_streams.current_offers(spark, source, store, checkpoint, 1, compact_every=2)
-    got = run_with_stop(spark, scratch_dir, run, table)
+    run = lambda store, checkpoint: extract_streams.current_offers(spark, source, store, checkpoint, 1)
+    got = run_with_stop(spark, scratch_dir, run, extract_streams.CURRENT_OFFERS)
     assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.dedupe_offers(spark, sf_dir(FOLDER)).toPandas()))
     stored = TableStore(spark, os.path.join(scratch_dir, "tables")).read(extract_streams.CURRENT_OFFERS)
     assert stored.count() == got.count()
 
 
-@pytest.mark.parametrize("table", [None, extract_streams.BANK_PAIRS, extract_streams.BANK_SUMS, extract_streams.SCORECARD])
+@pytest.mark.parametrize("table", [None, extract_streams.SCORECARD])
 def test_bank_scorecard_stream_equals_batch(spark, scratch_dir, table):
     folder = sf_dir(FOLDER)
     source = os.path.join(scratch_dir, "in")
@@ -116,20 +114,20 @@ def test_bank_scorecard_stream_equals_batch(spark, scratch_dir, table):
     apps = extracts.extract_table(spark, folder, "opportunites")
 
     def run(store, checkpoint):
-        return extract_streams.bank_scorecard(spark, source, apps, store, checkpoint, DEFAULT_LOAD_TIME, 1, compact_every=2)
+        return extract_streams.bank_scorecard(spark, source, apps, store, checkpoint, DEFAULT_LOAD_TIME, 1)
 
     got = run_with_stop(spark, scratch_dir, run, table)
     assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.bank_metrics(spark, folder).toPandas()), rel=1e-9)
 
 
-@pytest.mark.parametrize("table", [None, extract_streams.FUNNEL_VERSIONS, extract_streams.FUNNEL_TABLE])
+@pytest.mark.parametrize("table", [None, extract_streams.FUNNEL_TABLE])
 @pytest.mark.parametrize("folder", [FOLDER, "odd"])
 def test_channel_funnel_stream_equals_batch(spark, scratch_dir, folder, table):
     apps = extracts.extract_table(spark, sf_dir(folder), "opportunites")
     source = os.path.join(scratch_dir, "in")
     # Newest versions first, so that older ones arrive late.
     deliver(apps.orderBy(F.col("LastModifiedDate").desc()), schemas.APPLICATION_HEADERS, source, 3)
-    run = lambda store, checkpoint: extract_streams.channel_funnel(spark, source, store, checkpoint, 1, compact_every=2)
+    run = lambda store, checkpoint: extract_streams.channel_funnel(spark, source, store, checkpoint, 1)
     got = run_with_stop(spark, scratch_dir, run, table)
     latest_valid = versions.dedupe_opportunities(validate.accepted_applications(apps))
     current = silver.silver_opportunities(bronze.bronze_opportunities(latest_valid, DEFAULT_LOAD_TIME))
@@ -139,6 +137,36 @@ def test_channel_funnel_stream_equals_batch(spark, scratch_dir, folder, table):
     assert_rows_equal(rows_of(got.toPandas()), rows_of(expected.toPandas()))
 
 
+@pytest.mark.parametrize("table", [None, extract_streams.UNANSWERED])
+def test_unanswered_applications(spark, scratch_dir, table):
+    """Equal to a search over all offers of each application, with late files and after a stop."""
+    folder = sf_dir(FOLDER)
+    apps, offers = os.path.join(scratch_dir, "apps"), os.path.join(scratch_dir, "offers")
+    deliver(extracts.extract_table(spark, folder, "opportunites"), schemas.APPLICATION_HEADERS, apps, 2)
+    deliver(extracts.extract_table(spark, folder, "propositions").orderBy(F.col("CreatedDate").desc()), schemas.OFFER_HEADERS, offers, 3)
+    run = lambda store, checkpoint: extract_streams.unanswered_applications(spark, apps, offers, store, checkpoint, "2024-10-01 00:00:00", 14, 1)
+    got = rows_of(run_with_stop(spark, scratch_dir, run, table).toPandas())
+    created, quoted = {}, {}
+    lay = jobs.layers(spark, folder)
+    for found, rows in ((created, lay.bronze_applications), (quoted, lay.bronze_offers)):
+        for r in rows.select("opportunity_id", "date_creation").collect():
+            if r.date_creation is not None:
+                found[r.opportunity_id] = min(r.date_creation, found.get(r.opportunity_id, r.date_creation))
+    expected = []
+    for app, date in created.items():
+        due, first = date + dt.timedelta(days=14), quoted.get(app)
+        if due <= dt.datetime(2024, 10, 1) and (first is None or first > due):
+            expected.append((app, date, due, first))
+    assert len(expected) > 10
+    assert_rows_equal(got, expected)
+
+
+def test_no_files_yet(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    os.makedirs(source)
+    assert extract_streams.current_offers(spark, source, TableStore(spark, scratch_dir), os.path.join(scratch_dir, "cp")).collect() == []
+
+
 def test_file_with_other_headers_stops_the_stream(spark, scratch_dir):
     source = os.path.join(scratch_dir, "in")
     offers = extracts.extract_table(spark, sf_dir(FOLDER), "propositions")
