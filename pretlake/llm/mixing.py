@@ -1,14 +1,15 @@
 """Mixes the documents of several sources so that each makes up its target share.
 
-Every source is one long stream of words, cut into blocks of fixed length. The
-mix consists of slots that hold one block each. Each slot draws its output
-shard, so the numbers of blocks that a shard takes from the sources are
-multinomial, while the source totals stay exactly at their targets. The slots of
-a source pass through a pseudorandom permutation of its block numbers, again and
-again if it is repeated, and slots and blocks meet by block number.
+Every source is one long stream of words, cut into blocks of 512; only its last
+block may be shorter. The mix consists of slots that hold one block each. Each
+slot draws its output shard, so the numbers of blocks that a shard takes from the
+sources are multinomial, while the source totals stay exactly at their targets.
+The slots of a source pass through a pseudorandom permutation of its blocks, with
+another key each time if it is repeated, and slots and blocks meet by block
+number. The last slot is cut where the source reaches its target.
 
 A source's documents are dealt into groups, and positions are counted within a
-group, so that no task sees a whole source.
+group first and then over groups, so that no task sees a whole source.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ from pyspark.sql import functions as F
 from pretlake.llm.common import documents_of, stored
 from pretlake.llm.native_text import named, word_count, words
 
-#: Words of a block; sources with under ``_LEAST_BLOCKS`` such blocks get shorter ones.
+#: Words of a block.
 BLOCK_WORDS = 512
-_LEAST_BLOCKS = 512
 _GROUP_DOCUMENTS = 4_000
 _SLOTS_AT_ONCE = 10_000
-#: Primes above any number of blocks: multiplying by them permutes the numbers below it.
-_PRIMES = (1_000_000_000_039, 1_000_000_000_061, 1_000_000_000_063, 1_000_000_000_091, 1_000_000_000_121)
+#: Rounds of the permutation, and how often it is applied to numbers that it sends out of range.
+_ROUNDS, _MOST_WALKS = 4, 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
@@ -69,60 +69,71 @@ def _placed(documents: DataFrame, *more: str) -> DataFrame:
 
 
 def _planned(placed: DataFrame, weights: tuple[int, ...], most_repeats: int) -> DataFrame:
-    """One row for each group of a source: its first block, and what holds for the source."""
+    """One row for each group of a source: the words before it in the source, and what holds for the source."""
     groups = stored(placed.groupBy("source", "stream", "group").agg(F.sum("size").alias("group_size")))
     targets = source_targets(groups.groupBy("source").agg(F.sum("group_size").alias("source_size")), weights, most_repeats)
-    length = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.expr(f"source_size div {_LEAST_BLOCKS}")))
     joined = groups.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    counted = joined.withColumn("length", length).withColumn("n", F.ceil(F.col("group_size") / F.col("length")))
-    source = Window.partitionBy("source")
-    before = source.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = F.sum("n").over(source)
-    slots = F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size"))).otherwise(0).cast("long")
-    return stored(
-        counted.select(
-            "source", "stream", "group", "source_size", "target", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_block"), blocks.alias("blocks"), slots.alias("slots")
-        )
-    )
+    before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    return stored(joined.select("source", "stream", "group", "source_size", "target", F.coalesce(F.sum("group_size").over(before), F.lit(0)).alias("first")))
+
+
+def permuted(number: Column, count: Column, *key: Column) -> Column:
+    """Another number below ``count`` for each number below it, in an order that only the key tells.
+
+    A Feistel network: the number's place in a grid of ``count`` cells or a few
+    more, whose row and column shift each other by turns. A number sent to one of
+    the few cells beyond ``count`` is sent on until it comes back.
+    """
+    rows = F.ceil(F.sqrt(count.cast("double"))).cast("long")
+    columns = F.ceil(count / rows).cast("long")
 
+    def shuffled(value: Column) -> Column:
+        own, other = (F.floor(value / columns), rows), (value % columns, columns)
+        for turn in range(_ROUNDS):
+            own, other = other, (F.pmod(own[0] + F.pmod(F.xxhash64(F.lit(turn), other[0], *key), own[1]), own[1]), own[1])
+        return own[0] * columns + other[0]
 
-def _permuted(number: Column, key: Column, blocks: Column) -> Column:
-    """A number below ``blocks`` for each number below it, in an order that depends on the key."""
-    factor = F.get(F.array(*map(F.lit, _PRIMES)), F.pmod(F.xxhash64(key), F.lit(len(_PRIMES))).cast("int"))
-    shift = F.pmod(F.xxhash64(F.lit("shift"), key), blocks)
-    return F.pmod((number.cast("decimal(19,0)") * factor.cast("decimal(14,0)") + shift), blocks.cast("decimal(19,0)")).cast("long")
+    walks = F.sequence(F.lit(1), F.lit(_MOST_WALKS))
+    return F.aggregate(walks, shuffled(number), lambda value, _: F.when(value < count, value).otherwise(shuffled(value)))
 
 
 def _slots(plan: DataFrame, shards: int) -> DataFrame:
-    """Source, block number, output shard and place in it of every slot of the mix."""
-    sources = plan.where("slots > 0").select("stream", "blocks", "slots").distinct()
+    """Source, block number, words taken of the block, output shard and place in it of every slot of the mix."""
+    words = F.round("target").cast("long")
+    whole, rest = F.expr("words div source_size"), F.expr("words % source_size")
+    sources = plan.where("source_size > 0").select("stream", "source_size", words.alias("words")).distinct().where("words > 0")
+    sources = sources.withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
+    sources = sources.withColumn("slots", whole * F.col("blocks") + F.ceil(rest / BLOCK_WORDS))
     chunk = F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {_SLOTS_AT_ONCE}"))).alias("chunk")
     chunks = sources.select("*", chunk).repartition("stream", "chunk")
     first = F.col("chunk") * _SLOTS_AT_ONCE
-    numbered = chunks.select("stream", "blocks", F.explode(F.sequence(first, F.least(F.col("slots"), first + _SLOTS_AT_ONCE) - 1)).alias("slot"))
-    drawn = F.xxhash64(F.lit("shard"), "stream", "slot")
-    turn = F.struct("stream", F.expr("slot div blocks"))
+    numbered = chunks.select("*", F.explode(F.sequence(first, F.least(F.col("slots"), first + _SLOTS_AT_ONCE) - 1)).alias("slot"))
+    turn, place = F.expr("slot div blocks"), F.expr("slot % blocks")
+    # A short last block ends each pass, so that all slots before a pass is cut off are full.
+    full = F.expr(f"source_size div {BLOCK_WORDS}")
     return numbered.select(
         "stream",
-        _permuted(F.col("slot") % F.col("blocks"), turn, F.col("blocks")).alias("block"),
-        F.pmod(drawn, F.lit(shards)).cast("int").alias("shard"),
+        F.when(place < full, permuted(place, full, F.col("stream"), turn)).otherwise(place).alias("block"),
+        (F.col("words") - turn * F.col("source_size") - place * BLOCK_WORDS).alias("wanted"),
+        F.pmod(F.xxhash64(F.lit("shard"), "stream", "slot"), F.lit(shards)).cast("int").alias("shard"),
         F.xxhash64(F.lit("place"), "stream", "slot").alias("place"),
     )
 
 
 def _blocks(placed: DataFrame, plan: DataFrame) -> DataFrame:
-    """The part of every document that lies in each block."""
+    """The part of every document that lies in each block, and where in the block it begins."""
     # The plan grows with the corpus, so it is not to be broadcast; both sides are dealt by these keys already.
-    own = placed.where("size > 0").join(plan.select("stream", "group", "length", "first_block").hint("merge"), ["stream", "group"])
-    start, end, length = F.col("start"), F.col("start") + F.col("size"), F.col("length")
+    own = placed.where("size > 0").join(plan.select("stream", "group", "first").hint("merge"), ["stream", "group"])
+    start = F.col("first") + F.col("start")
+    end = start + F.col("size")
 
     def part(all_words: Column, number: Column) -> Column:
-        first = F.greatest(start, number * length)
-        last = F.least(end, (number + 1) * length)
+        first = F.greatest(start, number * BLOCK_WORDS)
+        last = F.least(end, (number + 1) * BLOCK_WORDS)
         taken = F.slice(all_words, (first - start + 1).cast("int"), (last - first).cast("int"))
-        return F.struct((F.col("first_block") + number).alias("block"), first.alias("at"), F.array_join(taken, " ").alias("text"))
+        return F.struct(number.alias("block"), (first - number * BLOCK_WORDS).alias("at"), F.array_join(taken, " ").alias("text"))
 
-    numbers = F.sequence(F.expr("start div length"), F.expr("(start + size - 1) div length"))
+    numbers = F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
     parts = named(words(F.col("text")), lambda all_words: F.transform(numbers, lambda number: part(all_words, number)))
     return own.select("doc_id", "source", "stream", "group", "start", F.explode(parts).alias("part")).select(
         "doc_id", "source", "stream", "group", "start", "part.*"
@@ -131,7 +142,9 @@ def _blocks(placed: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _mixed(documents: DataFrame, plan: DataFrame, shards: int) -> DataFrame:
     # Slots are as many as blocks: never broadcast, whatever size Spark expects.
-    return _blocks(_placed(documents, "text"), plan).join(_slots(plan, shards).hint("merge"), ["stream", "block"])
+    mixed = _blocks(_placed(documents, "text"), plan).join(_slots(plan, shards).hint("merge"), ["stream", "block"]).where("at < wanted")
+    cut = F.array_join(F.slice(F.split("text", " "), F.lit(1), (F.col("wanted") - F.col("at")).cast("int")), " ")
+    return mixed.withColumn("text", F.when(F.col("wanted") < BLOCK_WORDS, cut).otherwise(F.col("text")))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_repeats: int = 3, shards: int = 64) -> DataFrame:
@@ -142,8 +155,9 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
     ``doc_id`` and ``text``, its words joined by one space. As many words as
     ``documents`` has are taken, the sources near their targets (see
     :func:`source_targets`) and no document over ``most_repeats`` times. Null
-    and empty texts have no words; a null source counts as a source. Reruns give
-    the same mix.
+    and empty texts have no words; a null source counts as a source. Repeated
+    rows and rows without an id are documents of their own. Reruns give the same
+    mix.
     """
     plan = _planned(_placed(documents), weights, most_repeats)
     return _mixed(documents, plan, shards).select("shard", "place", "at", "source", "doc_id", "text")

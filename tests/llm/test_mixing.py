@@ -6,8 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from pretlake.llm.mixing import mix_sources, source_targets, taken_words
+from pretlake.llm.mixing import BLOCK_WORDS, mix_sources, permuted, source_targets, taken_words
 
 
 def reshared(sizes: dict, most: int = 3) -> dict:
@@ -51,12 +52,39 @@ def test_taken_words(documents):
         assert r.target == pytest.approx(want[source_of[r.doc_id]])
         taken[source_of[r.doc_id]] += r.taken
     for source, target in want.items():
-        assert taken[source] == pytest.approx(target, rel=0.03, abs=1)
+        assert abs(taken[source] - target) <= 0.5
     assert sorted(map(str, taken_words(table.repartition(7)).collect())) == sorted(map(str, found)), "reruns agree"
     said = Counter(w for r in mix_sources(table).collect() for w in r.text.split())
     own = {w for _, text, _ in rows for w in (text or "").split()}
     assert set(said) <= own and sum(said.values()) == sum(taken.values())
 
 
+def test_blocks_have_one_length(documents):
+    """Whatever the size of the source; only its last block and the slot that reaches the target are shorter."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(rng.choice([3, 90, 1500]))), source) for i, source in enumerate(["a"] * 60 + ["b"] * 8 + ["c"] * 3)]
+    rows.append((900, "word " * 300_000, "long"))
+    lengths = defaultdict(Counter)
+    for r in mix_sources(documents(rows, "doc_id long, text string, source string")).collect():
+        lengths[r.source][r.shard, r.place] += len(r.text.split())
+    for source, blocks in lengths.items():
+        repeats = 3
+        assert sum(n != BLOCK_WORDS for n in blocks.values()) <= repeats + 1, source
+        assert max(blocks.values()) <= BLOCK_WORDS
+
+
+@pytest.mark.parametrize("count", [1, 2, 3, 5, 97, 100, 4097])
+def test_permutation_is_keyed_and_scattered(spark, count):
+    numbers = spark.range(count)
+    found = numbers.select(*(permuted(F.col("id"), F.lit(count).cast("long"), F.lit(key)).alias(key) for key in ("a", "b"))).collect()
+    for key in ("a", "b"):
+        assert sorted(r[key] for r in found) == list(range(count))
+    if count > 50:
+        order = [r["a"] for r in found]
+        assert sum(x["a"] == x["b"] for x in found) < count / 10
+        steps = Counter((y - x) % count for x, y in zip(order, order[1:], strict=False))
+        assert max(steps.values()) < count / 10 + 5, "no fixed stride"
+
+
 def test_empty_table(documents):
     assert taken_words(documents([], "doc_id long, text string, source string")).collect() == []
