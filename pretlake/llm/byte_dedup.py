@@ -1,12 +1,9 @@
 """Removes passages that earlier documents already hold, byte for byte.
 
-Prefix-free parsing adapted to a cluster: wherever a rolling hash is the
-smallest of its surroundings it triggers a phrase end, so repeated text is cut
-alike wherever it stands. The distinct phrases are the dictionary, their
-occurrences in the documents the parse. Suffixes of dictionary phrases are put
-in order by their first ``length`` bytes, represented by a hash, which brings
-equal strings together; the parse then says where each of them stands. Highly
-repetitive text costs little, since a repeated phrase is compared once.
+Documents are cut into phrases where the smallest rolling hash among neighbouring
+bytes changes, so repeated text is cut alike wherever it stands. Phrases are
+compared by hashes of their content first; only those that share a cutting point
+but differ are compared string by string. See :mod:`pretlake.llm.repeats`.
 """
 
 from __future__ import annotations

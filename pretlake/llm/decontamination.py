@@ -7,7 +7,8 @@ document has at least ``threshold`` of an item's ``s`` shingles, it has one of
 any ``s - ceil(threshold s) + 1`` of them, so that many smallest hashes miss no
 such document. Items are partitioned by size; in a partition only document
 hashes up to its largest representative are looked up. Documents that hold one
-are then compared with the item's shingles themselves.
+are then compared with the item's shingles themselves. An item with fewer words than
+a shingle is one shorter shingle.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from pretlake.llm.common import documents_of
 ITEM_BLOCK_BYTES = 16_000_000
 
 
-def _shingles(text: str | None, size: int) -> list[bytes]:
+def _shingles(text: str | None, size: int, least: int) -> list[bytes]:
+    """Distinct shingles of an item; its whole word sequence if that is shorter; none below ``least`` words."""
     words = (text or "").encode().translate(ta.PLAIN).split()
-    return sorted({b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)})
+    size = min(size, len(words))
+    return sorted({b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}) if len(words) >= max(1, least) else []
 
 
 def _shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,21 +43,23 @@ def _shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[n
     return ta.gram_hashes(ta.running_sums(ta.word_hashes(plain, starts, ends)), size), rows
 
 
-def _representatives(items: list[list[bytes]], size: int, threshold: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each size partition: the items' smallest shingle hashes in order, and the item of each."""
-    found: dict[int, list[tuple[int, int]]] = {}
+def _representatives(items: list[list[bytes]], threshold: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size partition: words of a shingle, the items' smallest shingle hashes in order, and the item of each."""
+    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for item, shingles in enumerate(items):
         if shingles:
+            size = shingles[0].count(b" ") + 1
             data, offsets = ta.text_buffer(pa.array([s.decode() for s in shingles]))
             hashes = np.sort(_shingle_hashes(data, offsets, size)[0][::size])
-            needed = len(shingles) - math.ceil(threshold * len(shingles)) + 1
-            found.setdefault(len(shingles).bit_length(), []).extend((int(h), item) for h in hashes[:needed])
-    return [(np.array([h for h, _ in rows], np.uint64), np.array([i for _, i in rows])) for rows in map(sorted, found.values())]
+            # What rounding adds to a whole number must not ask for one shingle more.
+            needed = len(shingles) - math.ceil(threshold * len(shingles) - 1e-9) + 1
+            found.setdefault((size, len(shingles).bit_length()), []).extend((int(h), item) for h in hashes[:needed])
+    return [(size, np.array([h for h, _ in rows], np.uint64), np.array([i for _, i in rows])) for (size, _), rows in ((k, sorted(v)) for k, v in found.items())]
 
 
-def _search(items: pa.Table, size: int, threshold: float) -> Callable[[pa.Array], pa.Array]:
-    shingles = [_shingles(t, size) for t in items["text"].to_pylist()]
-    partitions = _representatives(shingles, size, threshold)
+def _search(items: pa.Table, size: int, threshold: float, least: int) -> Callable[[pa.Array], pa.Array]:
+    shingles = [_shingles(t, size, least) for t in items["text"].to_pylist()]
+    partitions = _representatives(shingles, threshold)
     ids = pa.concat_arrays(items["item_id"].chunks) if items["item_id"].num_chunks else pa.array([], items["item_id"].type)
 
     def search(texts: pa.Array) -> pa.Array:
@@ -62,9 +67,10 @@ def _search(items: pa.Table, size: int, threshold: float) -> Callable[[pa.Array]
         found: list[tuple[int, int, float]] = []
         for i, j in ta.slices(offsets):
             own = data[offsets[i] : offsets[j]]
-            hashes, rows = _shingle_hashes(own, offsets[i : j + 1] - offsets[i], size)
+            by_size = {n: _shingle_hashes(own, offsets[i : j + 1] - offsets[i], n) for n in {n for n, _, _ in partitions}}
             candidates = set()
-            for keys, item in partitions:
+            for words_each, keys, item in partitions:
+                hashes, rows = by_size[words_each]
                 at = np.flatnonzero(hashes <= keys[-1])
                 first = np.searchsorted(keys, hashes[at])
                 hit = keys[first] == hashes[at]
@@ -88,7 +94,7 @@ def _search(items: pa.Table, size: int, threshold: float) -> Callable[[pa.Array]
     return search
 
 
-def _with_matches(documents: DataFrame, items: DataFrame, shingle: int, threshold: float) -> list[Callable]:
+def _with_matches(items: DataFrame, shingle: int, threshold: float, least: int) -> list[Callable]:
     """One function of a text column for each block of items; it lists the items a text holds."""
     items = items.select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -96,7 +102,7 @@ def _with_matches(documents: DataFrame, items: DataFrame, shingle: int, threshol
     kind = T.ArrayType(T.StructType([T.StructField("item_id", items.schema["item_id"].dataType), T.StructField("containment", T.DoubleType())]))
 
     def searched(block: int) -> Callable:
-        search = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow(), shingle, threshold)
+        search = _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow(), shingle, threshold, least)
 
         def matches(texts: pa.Array) -> pa.Array:
             return search(texts)
@@ -111,20 +117,25 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, shingle: int = 5,
 
     Returns ``doc_id``, ``item_id`` and ``containment``, the share of the item's
     distinct word shingles that the document has, from ``threshold`` up. Case
-    and punctuation do not count. Null texts match nothing, nor do items with
-    fewer words than a shingle, which would also appear in clean documents.
-    Repeated rows of either table give repeated matches.
+    and punctuation do not count. An item with fewer words than a shingle matches
+    where they stand one after the other. Null texts and texts without a word
+    match nothing, and an empty table gives no rows. Repeated rows of either
+    table give repeated matches.
     """
     found = None
-    for matches in _with_matches(documents, items, shingle, threshold):
+    for matches in _with_matches(items, shingle, threshold, least=1):
         rows = documents.select("doc_id", F.explode(matches("text")).alias("match")).select("doc_id", "match.*")
         found = rows if found is None else found.union(rows)
     return found
 
 
-def without_benchmark_items(documents: DataFrame, items: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents that hold no item, with all their columns."""
-    for matches in _with_matches(documents, items, shingle, threshold):
+def without_benchmark_items(documents: DataFrame, items: DataFrame, shingle: int = 5, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+    """The documents that hold no item of ``least_words`` words or more, with all their columns.
+
+    Shorter items, such as single words, also stand in clean documents. An empty
+    table of items leaves all documents.
+    """
+    for matches in _with_matches(items, shingle, threshold, least_words):
         documents = documents.where(F.size(matches(documents["text"])) == 0)
     return documents
 

@@ -9,11 +9,13 @@ them, rarest first. A block can match only if
 * it has one of the template's first ``n - needed + 1`` words in that order, as
   ``needed`` of all ``n`` are to be found (prefix filter),
 * it has at least ``needed`` words (length filter), and
-* the template has enough words left from the first shared one on (positional
-  filter).
+* template and block have enough words left from the first shared one on
+  (positional filter).
 
-Whatever passes is compared in full, so that every matching block is found and
-common words never cause a comparison.
+The positional filter counts what either side has left: from its rarest shared
+word on, a block must still hold enough words that any template uses. Whatever
+passes is compared in full, so that every matching block is found and common
+words never cause a comparison.
 """
 
 from __future__ import annotations
@@ -40,6 +42,28 @@ TEMPLATES = {
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit-terms",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd-terms",
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+    persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+    this permission notice shall be included in all copies or substantial portions of the Software.""": "mit-full",
+    """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution.""": "bsd-2-clause",
+    """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+    the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+    applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+    WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+    governing permissions and limitations under the License.""": "apache-full",
+    """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+    License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+    version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+    details.""": "gpl-full",
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies.""": "isc-terms",
 }
 
 _FOUND = "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, score double"
@@ -78,13 +102,23 @@ class _Templates:
 
     def __init__(self, templates: dict[str, str], counts: dict[bytes, int], threshold: float):
         self.sets, self.by_word = [], {}
+        known = {w for text in templates for w in _plain_words(text.encode())}
+        self.rank = {word: rank for rank, word in enumerate(sorted(known, key=lambda w: (counts[w], w)))}
         for text, label in templates.items():
             ordered = sorted(set(_plain_words(text.encode())), key=lambda w: (counts[w], w))
-            needed = math.ceil(threshold * len(ordered))
-            for at, word in enumerate(ordered[: len(ordered) - needed + 1]):
-                self.by_word.setdefault(word, []).append((len(self.sets), at))
+            # What rounding adds to a whole number must not ask for one word more.
+            needed = math.ceil(threshold * len(ordered) - 1e-9)
+            for word in ordered[: len(ordered) - needed + 1]:
+                self.by_word.setdefault(word, []).append(len(self.sets))
             self.sets.append((frozenset(ordered), needed, label, len(_plain_words(text.encode()))))
 
+    def enough_left(self, template: int, ranks: set[int]) -> bool:
+        """Whether a block with words of these ranks can share enough words with the template: none of
+        them is rarer than the first shared one, from which on both must have as many as needed."""
+        own, needed, *_ = self.sets[template]
+        first = min((rank for w in own if (rank := self.rank[w]) in ranks), default=len(self.rank))
+        return sum(rank >= first for rank in ranks) >= needed
+
     def matches(self, lines: list[list[bytes]]) -> dict[str, float]:
         """Labels of the templates that a block of the lines matches, and the largest share of words found."""
         lines = [line for line in lines if line]
@@ -92,11 +126,9 @@ class _Templates:
         near: dict[int, set[int]] = {}
         for i, line in enumerate(lines):
             for word in self.by_word.keys() & line:
-                for template, at in self.by_word[word]:
-                    own, needed, *_ = self.sets[template]
-                    # Another shared word may stand earlier; its own position then passes.
-                    if len(own) - at >= needed:
-                        near.setdefault(template, set()).add(i)
+                for template in self.by_word[word]:
+                    near.setdefault(template, set()).add(i)
+        ranks = [{self.rank[w] for w in self.rank.keys() & line} for line in lines] if near else []
         found: dict[str, float] = {}
         for template, places in near.items():
             own, needed, label, length = self.sets[template]
@@ -114,6 +146,8 @@ class _Templates:
                     stop += 1
                 if ends[stop - 1] - ends[start] + len(lines[start]) < needed:
                     continue
+                if not self.enough_left(template, set().union(*ranks[start:stop])):
+                    continue
                 block: set[bytes] = set()
                 for i in range(start, stop):
                     if i not in shared:
@@ -166,9 +200,14 @@ def license_findings(text: Column, counts: dict[bytes, int], templates: dict[str
     return findings(text)
 
 
-def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(
+    documents: DataFrame, templates: dict[str, str] | DataFrame = TEMPLATES, phrases: dict[str, str] = PHRASES, threshold: float = 0.8
+) -> DataFrame:
     """License phrases and statements in every document.
 
+    ``templates`` maps wordings to labels; it may be a small table with columns
+    ``text`` and ``label``, such as a collection of full license texts.
+
     Words are runs of letters and digits, in lower case. Returns ``doc_id``,
     ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word``
     (where the first and last of them start), ``base_labels`` (of phrases),
@@ -176,6 +215,8 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, p
     else the largest share of a matching template's words, else 0. Null texts
     count as empty; every row gets a result.
     """
+    if isinstance(templates, DataFrame):
+        templates = {r.text: r.label for r in templates.where("text IS NOT NULL AND label IS NOT NULL").select("text", "label").collect()}
     counts = template_word_counts(documents, templates)
     found = license_findings(F.col("text"), counts, templates, phrases, threshold)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")

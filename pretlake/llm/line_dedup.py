@@ -61,6 +61,11 @@ def remove_repeated_lines(documents: DataFrame, lines: int = 3) -> DataFrame:
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
+def with_length(documents: DataFrame) -> DataFrame:
+    """The same documents with ``n_chars`` set to the length of their text."""
+    return documents.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the lines that repeat earlier ones."""
-    return remove_repeated_lines(documents_of(spark, folder))
+    return with_length(remove_repeated_lines(documents_of(spark, folder)))

@@ -1,12 +1,9 @@
 """Removes word passages that already occurred earlier in the corpus.
 
-The corpus is a de Bruijn graph: each window of consecutive words is an edge
-between its first and its last words. Runs of edges that share their smallest
-word hash travel as one path. A path that is the only one through its trigger
-does not branch and is compacted: all its occurrences are compared at once.
-Where paths branch, their edges are read back from the documents at their
-source coordinates and verified one by one; joins bring both kinds back to the
-documents, where adjacent edges make up the long repeated spans.
+Windows of consecutive words that share their smallest word hash travel as one
+phrase. Phrases are compared by hashes of their content first; only those that
+share this word run but differ are read back from the documents and compared
+window by window. See :mod:`pretlake.llm.repeats`.
 """
 
 from __future__ import annotations

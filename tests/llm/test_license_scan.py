@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from pretlake.llm.license_scan import PHRASES, TEMPLATES, scan_licenses
+from pretlake.llm.license_scan import PHRASES, TEMPLATES, _Templates, scan_licenses
 
 
 def plain(text):
@@ -52,5 +52,25 @@ def test_wrapped_statements(documents):
     assert labels[1] == (["bsd-terms"], 1.0) and labels[2] == (["mit-terms"], 1.0) and "cc-by-sa" in labels[3][0] and labels[4] == ([], 0.0)
 
 
+def test_positional_filter_rejects_without_losing_a_match():
+    """Common words before the rarest shared one do not help a block."""
+    words = {f"w{n}".encode(): n for n in range(12)}
+    ordered = _Templates({"w2 w4 w6 w8 w10": "even", " ".join(w.decode() for w in words): "all"}, words, 0.8)
+    assert ordered.enough_left(0, {2, 4, 6, 8})
+    assert not ordered.enough_left(0, {0, 1, 3, 4, 10}), "five known words, but only two from the first shared one on"
+
+
+def test_templates_from_a_table(documents):
+    table = documents([("all rights of this made up text are reserved", "made-up"), (None, "x"), ("y", None)], "text string, label string")
+    rows = [(1, "Note:\nAll rights of this made-up\ntext are reserved."), (2, "all rights reserved"), (3, "word " * 200_000)]
+    assert {r.doc_id: r.labels for r in scan_licenses(documents(rows), table).collect()} == {1: ["made-up"], 2: [], 3: []}
+
+
+def test_full_notices(documents):
+    full = {label: text for text, label in TEMPLATES.items() if len(text) > 120}
+    found = scan_licenses(documents([(i, f"{text}\nOther words follow.") for i, text in enumerate(full.values())])).collect()
+    assert len(full) == 5 and all(list(full)[r.doc_id] in r.labels for r in found)
+
+
 def test_empty_table(documents):
     assert scan_licenses(documents([])).collect() == []
