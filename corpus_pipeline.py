@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pretlake.llm import decontamination, line_dedup, mixing, quality_rules, simhash
 
@@ -19,7 +18,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.with_length(line_dedup.remove_repeated_lines(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
