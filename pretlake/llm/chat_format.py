@@ -30,7 +30,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Returns ``conv_id``, ``text`` and ``pieces``: the same text in pieces, each
     with ``learned``, true for exactly the texts that the assistant says. Rows
     go by turn, then role and text; null roles and texts count as empty, and
-    rows without a conversation id form one conversation.
+    rows without a conversation id form one conversation. Repeated rows are turns
+    of their own.
     """
     said = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))

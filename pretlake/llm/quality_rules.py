@@ -193,7 +193,8 @@ def judge_documents(documents: DataFrame, labels: DataFrame, examples: int = EXA
     """All columns of ``documents`` in ``row``, with ``counts``, ``base_failed`` and ``kept``; and the rules.
 
     A document is kept if neither the base rule nor a learned one rejects it.
-    Null and empty texts fail the base rule. Labels (``doc_id``, ``quality``: 0
+    Null and empty texts fail the base rule. Repeated rows are judged alike, and a
+    document that is labelled twice is two examples. Labels (``doc_id``, ``quality``: 0
     is bad) without a value are ignored.
     """
     rules = learn_rules(_examples(documents, labels, examples), FEATURES)
