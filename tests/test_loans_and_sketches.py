@@ -145,8 +145,13 @@ def test_sampled_conversion_within_bound(spark):
         F.count(F.lit(1)).alias("n"), (F.avg(F.col("StageName").startswith("7-").cast("double")) * 100).alias("p")
     )
     est = sketches.sampled_conversion_rate(current)
-    for r in est.join(truth, est.Origine__c.eqNullSafe(truth.Origine__c)).collect():
+    compared = est.join(truth, est.Origine__c.eqNullSafe(truth.Origine__c)).collect()
+    assert len(compared) == truth.count()
+    for r in compared:
         assert abs(r.taille_echantillon - 0.1 * r.n) <= 4 * math.sqrt(0.1 * r.n)
+        assert (r.taux_estime is None) == (r.taille_echantillon == 0)
+        if r.taux_estime is None:
+            continue
         assert abs(r.taux_estime - r.p) <= 4 * math.sqrt(r.p * (100 - r.p) / (0.1 * r.n)) + 1e-9
 
 
