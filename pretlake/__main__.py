@@ -19,11 +19,12 @@ def available_jobs() -> dict:
     found = {}
     for module in (jobs, models):
         for name, fn in vars(module).items():
-            if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
+            if name.startswith("_") or not inspect.isfunction(fn):
                 continue
             signature = inspect.signature(fn)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
             returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
-            if list(signature.parameters) == ["spark", "folder"] and returns_frame:
+            if needed == ["spark", "folder"] and returns_frame:
                 found[name] = fn
     return found
 
