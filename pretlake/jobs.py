@@ -13,6 +13,7 @@ name of its job; used by the tests.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,21 @@ from pyspark.sql import functions as F
 from pretlake import schemas
 from pretlake.functions import parsing
 from pretlake.functions.rules import PROPERTY_USES
-from pretlake.operators import analytics, audit, loans, marts, quality, reports, silver, sketches, validate, versions
+from pretlake.operators import (
+    advice,
+    analytics,
+    audit,
+    lifecycles,
+    loans,
+    marts,
+    publication,
+    quality,
+    reports,
+    silver,
+    sketches,
+    validate,
+    versions,
+)
 from pretlake.plans import dashboard, refresh
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts
@@ -30,6 +45,10 @@ from pretlake.sources.tables import TableStore, read_month_partitions, write_mon
 # Reference date of the dashboard figures: the day the extracts were taken.
 AS_OF = "2025-01-01"
 TRAILING_DAYS = 365
+# The later re-export was taken a week after the extracts.
+OBSERVED_UNTIL = "2025-01-08 00:00:00"
+# Rates quoted in the 90 days before the reference date count as today's.
+RECENT_SINCE = "2024-10-03 00:00:00"
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
@@ -393,6 +412,55 @@ BANK_HEAD_TO_HEAD_STATEMENT = analytics.BANK_HEAD_TO_HEAD_SQL
 OFFERS_BEFORE_APPLICATION_STATEMENT = analytics.OFFERS_BEFORE_APPLICATION_SQL
 
 
+# Histories, advice and publication -------------------------------------------
+
+
+def _versions(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    applications = extracts.extract_table(spark, folder, extracts.APPLICATIONS)
+    return versions.merge_versions(applications, extracts.extract_table(spark, folder, extracts.APPLICATION_UPDATES), columns)
+
+
+def current_layers(spark: SparkSession, folder: str) -> Layers:
+    """Layers over the current version of every application and offer."""
+    return Layers(dedupe_opportunities(spark, folder), dedupe_offers(spark, folder))
+
+
+def offer_at_application_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer with its application as it stood when the bank quoted."""
+    return lifecycles.offers_at_application_state(
+        current_layers(spark, folder).bronze_offers, _versions(spark, folder, lifecycles.STATE_FIELDS)
+    )
+
+
+def application_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each channel's applications still open after so many days."""
+    history = versions.application_history(_versions(spark, folder, ["StageName", "Origine__c", "CreatedDate"]))
+    return lifecycles.application_survival(history, OBSERVED_UNTIL)
+
+
+def undominated_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers worth showing to a client: no other of the same term has both rates as low."""
+    return advice.undominated_offers(current_layers(spark, folder).bronze_offers)
+
+
+def banks_to_consult(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to three banks for each open application that lately quoted similar borrowers the lowest rates."""
+    lay = current_layers(spark, folder)
+    return advice.banks_to_consult(lay.silver_applications, lay.bronze_offers, RECENT_SINCE)
+
+
+def public_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Stores public tables of applications and offers and returns the applications.
+
+    Keep the secret to get the same keys in a later file; without one, a new one is drawn and forgotten.
+    """
+    lay = current_layers(spark, folder)
+    store = TableStore(spark, work_folder(spark, "public"))
+    return publication.publish_extract(
+        store, lay.silver_applications, lay.bronze_offers, secret or secrets.token_hex(32), refresh.version_of(DEFAULT_LOAD_TIME)
+    )
+
+
 # Loans, sketches and audits ------------------------------------------------
 
 

@@ -77,18 +77,19 @@ def upsert_opportunities(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
 
 
-def merge_versions(known: DataFrame, added: DataFrame) -> DataFrame:
+def merge_versions(known: DataFrame, added: DataFrame, columns: list[str] = schemas.APPLICATION_HEADERS) -> DataFrame:
     """Every version of every application, deletions included, once.
 
     A version is an id at a modification time; where both tables hold one, the
     added row counts, so adding the same rows again changes nothing. Either
-    table may lack ``IsDeleted``.
+    table may lack ``IsDeleted``. Of the other fields, ``columns`` are kept.
     """
-    fields = [*schemas.APPLICATION_HEADERS, "IsDeleted"]
+    columns = list(dict.fromkeys(["Id", "LastModifiedDate", *columns]))
+    fields = [*columns, "IsDeleted"]
 
     def flagged(df: DataFrame, priority: int) -> DataFrame:
         known_flag = F.col("IsDeleted") if "IsDeleted" in df.columns else F.lit(None).cast("string").alias("IsDeleted")
-        return df.select(*schemas.APPLICATION_HEADERS, known_flag, F.lit(priority).alias("_prio"))
+        return df.select(*columns, known_flag, F.lit(priority).alias("_prio"))
 
     rows = flagged(known, 0).unionByName(flagged(added, 1))
     packed = rows.select("Id", _modified(rows).alias("_at"), F.struct("_prio", "LastModifiedDate").alias("_order"), F.struct(*fields).alias(_ROW))
