@@ -421,8 +421,13 @@ def _versions(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame
 
 
 def current_layers(spark: SparkSession, folder: str) -> Layers:
-    """Layers over the current version of every application and offer."""
-    return Layers(dedupe_opportunities(spark, folder), dedupe_offers(spark, folder))
+    """Layers over the current version of every application and offer, without notes and names."""
+    applications = extracts.extract_table(spark, folder, extracts.APPLICATIONS)
+    offers = extracts.extract_table(spark, folder, extracts.OFFERS)
+    return Layers(
+        versions.dedupe_opportunities(applications, [header for header, _, _ in schemas.APPLICATION_COLUMNS]),
+        versions.dedupe_offers(offers, [header for header, _, _ in schemas.OFFER_COLUMNS]),
+    )
 
 
 def offer_at_application_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,6 +495,15 @@ def approx_rate_quartiles_by_profile(spark: SparkSession, folder: str) -> DataFr
     return sketches.approx_rate_quartiles_by_profile(layers(spark, folder).silver_offers)
 
 
+def rate_quartiles_from_sketches(
+    spark: SparkSession, folder: str, first_month: str = "2024-01-01", last_month: str = "2024-12-01"
+) -> DataFrame:
+    """Stores the offers' rates as sketches per bank and month, then reads the banks' quartiles for a period from them."""
+    path = work_folder(spark, "rate-sketches")
+    write_month_partitions(sketches.monthly_rate_sketches(current_layers(spark, folder).bronze_offers), path, "mois_offre")
+    return sketches.rate_quartiles_of_period(read_month_partitions(spark, path), first_month, last_month, ["partenaire_id"])
+
+
 def heavy_hitter_banks(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitter_banks(extracts.extract_table(spark, folder, extracts.OFFERS))
 

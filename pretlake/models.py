@@ -5,6 +5,7 @@
 * ``offer_rate_model`` predicts the nominal rate a bank quotes: a local linear
   market trend over all training months, recent ones weighing more, plus a linear model of each
   bank's, term's and profile's spread around that trend;
+* ``offer_choice_model`` tells which of an application's offers the client will pick;
 * ``bank_rate_clusters`` groups banks by their pricing spread over calendar
   quarters and borrower segments with k-means.
 
@@ -24,8 +25,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pretlake import jobs
 from pretlake.functions import rules
-from pretlake.operators import bronze, marts, validate, versions
+from pretlake.operators import bronze, choice, marts, validate, versions
 from pretlake.plans.layers import DEFAULT_LOAD_TIME, Layers
 from pretlake.sources import extracts
 
@@ -214,6 +216,60 @@ def offer_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     return offer_rate_predictions(Layers.from_folder(spark, folder).silver_offers)
 
 
+# Chosen offers ----------------------------------------------------------------
+
+# What distinguishes the offers to one application: both rates, years between the
+# offer's term and the wanted one, weeks of waiting and whether it was refused.
+CHOICE_FEATURES = ["nominal_rate", "insurance_rate", "term_gap", "waiting", "not_eligible"]
+CHOICE_SPLIT = "2024-07-01 00:00:00"
+
+
+def choice_frame(applications: DataFrame, offers: DataFrame) -> DataFrame:
+    """Offers with their features, each as its difference from the application's mean.
+
+    ``picked`` tells whether the client took the offer; it is null where that isn't
+    known: the application is not won, or its final offer is none of these. A missing
+    value counts as the mean. Both tables hold one typed row per id.
+    """
+    known = applications.select(
+        F.col("opportunity_id").alias("_id"), "etape", "proposition_finale", "duree_souhaitee", F.col("date_creation").alias("application_date")
+    )
+    joined = offers.join(known, F.col("opportunity_id") == F.col("_id"))
+    values = {
+        "nominal_rate": F.col("taux_hors_assurance"),
+        "insurance_rate": F.col("taux_assurance"),
+        "term_gap": F.abs(F.col("duree_pret_mois") - F.col("duree_souhaitee")) / 12.0,
+        "waiting": F.datediff(F.col("date_creation").cast("date"), F.col("application_date").cast("date")) / 7.0,
+        "not_eligible": (rules.offer_eligibility(F.col("etape_source")) == "Non éligible").cast("double"),
+    }
+    application = Window.partitionBy("opportunity_id")
+    taken = F.coalesce(F.col("proposition_id") == F.col("proposition_finale"), F.lit(False))
+    decided = F.col("etape").startswith(rules.WON_PREFIX) & F.max(taken).over(application)
+    return joined.withColumns(values).select(
+        "opportunity_id", "proposition_id", "partenaire_id", "etape", "application_date",
+        F.when(decided, taken).alias("picked"),
+        *[F.coalesce(F.col(c) - F.avg(c).over(application), F.lit(0.0)).alias(c) for c in CHOICE_FEATURES],
+    )
+
+
+def offer_choice_predictions(applications: DataFrame, offers: DataFrame) -> DataFrame:
+    """Chance of each offer to be picked, for applications that are open or were won from 2024-07-01 on.
+
+    The weights come from applications created and won before. ``choisie`` is null while the choice is open.
+    """
+    frame = choice_frame(applications, offers)
+    recent = F.col("application_date") >= F.lit(CHOICE_SPLIT).cast("timestamp_ntz")
+    weights = choice.fit_choice(frame.where(F.col("picked").isNotNull() & ~recent), CHOICE_FEATURES)
+    is_open = rules.sales_phase(F.col("etape")).isin(rules.OPEN_PHASES)
+    scored = choice.choice_chances(frame.where(is_open | (F.col("picked").isNotNull() & recent)), CHOICE_FEATURES, weights)
+    return scored.select("opportunity_id", "proposition_id", "partenaire_id", "probabilite", "rang", F.col("picked").cast("int").alias("choisie"))
+
+
+def offer_choice_model(spark: SparkSession, folder: str) -> DataFrame:
+    lay = jobs.current_layers(spark, folder)
+    return offer_choice_predictions(lay.bronze_applications, lay.bronze_offers)
+
+
 # Bank clusters ------------------------------------------------------------------
 
 CLUSTERS = 4
