@@ -26,6 +26,7 @@ from pretlake.operators import (
     advice,
     analytics,
     audit,
+    bank_series,
     lifecycles,
     loans,
     marts,
@@ -49,6 +50,8 @@ TRAILING_DAYS = 365
 OBSERVED_UNTIL = "2025-01-08 00:00:00"
 # Rates quoted in the 90 days before the reference date count as today's.
 RECENT_SINCE = "2024-10-03 00:00:00"
+# A bank that is silent for longer has ended its run of offers.
+QUOTING_PAUSE_SECONDS = 6 * 3600
 
 
 def layers(spark: SparkSession, folder: str) -> Layers:
@@ -454,6 +457,21 @@ def banks_to_consult(spark: SparkSession, folder: str) -> DataFrame:
     return advice.banks_to_consult(lay.silver_applications, lay.bronze_offers, RECENT_SINCE)
 
 
+def quoting_sessions(spark: SparkSession, folder: str, pause_seconds: int = QUOTING_PAUSE_SECONDS) -> DataFrame:
+    """Each bank's bursts of offers, split at long pauses."""
+    return bank_series.quoting_sessions(current_layers(spark, folder).bronze_offers, pause_seconds)
+
+
+def rate_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a bank changed its price level relative to the market."""
+    return bank_series.rate_change_points(current_layers(spark, folder).bronze_offers)
+
+
+def conversion_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion for every combination of age, income and property use, with all subtotals."""
+    return analytics.conversion_cube(current_layers(spark, folder).silver_applications, ["segment_age", "segment_revenus", "usage_bien"])
+
+
 def public_extract(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
     """Stores public tables of applications and offers and returns the applications.
 

@@ -135,6 +135,24 @@ def cohort_outcomes(current_apps: DataFrame) -> DataFrame:
     return agg.withColumn("taux_gain_clos", rules.percent(F.col("gagnees"), closed))
 
 
+def conversion_cube(current_apps: DataFrame, segments: list[str]) -> DataFrame:
+    """Conversion for every combination of ``segments``, subtotals and the grand total included.
+
+    ``segments_choisis`` names the segments that a row tells apart, so that a missing
+    value differs from a subtotal. Applications are counted once per full combination;
+    the subtotals add up those counts.
+    """
+    counts = current_apps.groupBy(*segments).agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("is_converted") == 1).alias("_won"))
+    chosen = F.array_compact(F.array(*[F.when(F.grouping(s) == 0, F.lit(s)) for s in segments]))
+    cube = counts.cube(*segments).agg(
+        F.array_join(chosen, ",").alias("segments_choisis"), F.sum("_all").alias("nombre_opportunites"), F.sum("_won").alias("nombre_converties")
+    )
+    return cube.where("nombre_opportunites > 0").select(
+        "segments_choisis", *segments, "nombre_opportunites", "nombre_converties",
+        rules.percent(F.col("nombre_converties"), F.col("nombre_opportunites")).alias("taux_conversion"),
+    )
+
+
 def bank_eligibility_mix(silver_offers: DataFrame) -> DataFrame:
     counts = silver_offers.groupBy("partenaire_id", "source_proposition", "eligibilite").agg(
         F.count(F.lit(1)).alias("nombre")
