@@ -84,7 +84,7 @@ def merge_versions(known: DataFrame, added: DataFrame, columns: list[str] = sche
     added row counts, so adding the same rows again changes nothing. Either
     table may lack ``IsDeleted``. Of the other fields, ``columns`` are kept.
     """
-    columns = list(dict.fromkeys(["Id", "LastModifiedDate", *columns]))
+    columns = list(dict.fromkeys([*columns, "Id", "LastModifiedDate"]))
     fields = [*columns, "IsDeleted"]
 
     def flagged(df: DataFrame, priority: int) -> DataFrame:
