@@ -77,6 +77,11 @@ def upsert_opportunities(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
 
 
+def _flagged(df: DataFrame, priority: int, columns: list[str]) -> DataFrame:
+    known_flag = F.col("IsDeleted") if "IsDeleted" in df.columns else F.lit(None).cast("string").alias("IsDeleted")
+    return df.select(*columns, known_flag, F.lit(priority).alias("_prio"))
+
+
 def merge_versions(known: DataFrame, added: DataFrame, columns: list[str] = schemas.APPLICATION_HEADERS) -> DataFrame:
     """Every version of every application, deletions included, once.
 
@@ -86,16 +91,29 @@ def merge_versions(known: DataFrame, added: DataFrame, columns: list[str] = sche
     """
     columns = list(dict.fromkeys([*columns, "Id", "LastModifiedDate"]))
     fields = [*columns, "IsDeleted"]
-
-    def flagged(df: DataFrame, priority: int) -> DataFrame:
-        known_flag = F.col("IsDeleted") if "IsDeleted" in df.columns else F.lit(None).cast("string").alias("IsDeleted")
-        return df.select(*columns, known_flag, F.lit(priority).alias("_prio"))
-
-    rows = flagged(known, 0).unionByName(flagged(added, 1))
+    rows = _flagged(known, 0, columns).unionByName(_flagged(added, 1, columns))
     packed = rows.select("Id", _modified(rows).alias("_at"), F.struct("_prio", "LastModifiedDate").alias("_order"), F.struct(*fields).alias(_ROW))
     return packed.groupBy("Id", "_at").agg(F.max_by(_ROW, "_order").alias(_ROW)).select(f"{_ROW}.*")
 
 
+def merge_dated_versions(known: DataFrame, added: DataFrame) -> DataFrame:
+    """The rows of ``merge_versions`` with their period of validity, ``valide_du`` and ``valide_au``.
+
+    Rows are brought together by id once, and both steps then work in that order.
+    """
+    fields = [*schemas.APPLICATION_HEADERS, "IsDeleted"]
+    rows = _flagged(known, 0, schemas.APPLICATION_HEADERS).unionByName(_flagged(added, 1, schemas.APPLICATION_HEADERS))
+    together = rows.withColumn("valide_du", _modified(rows)).repartition("Id")
+    same_version = Window.partitionBy("Id", "valide_du").orderBy(F.desc("_prio"), F.desc("LastModifiedDate"))
+    once = together.withColumn("_rank", F.row_number().over(same_version)).where("_rank = 1")
+    end = F.lead("valide_du").over(Window.partitionBy("Id").orderBy("valide_du"))
+    return once.select(*fields, "valide_du", end.alias("valide_au"))
+
+
+def without_deletions(dated: DataFrame) -> DataFrame:
+    return dated.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
+
+
 def application_history(all_versions: DataFrame) -> DataFrame:
     """Versions with their period of validity, from ``merge_versions``.
 
@@ -104,8 +122,7 @@ def application_history(all_versions: DataFrame) -> DataFrame:
     """
     begin = _modified(all_versions)
     end = F.lead(begin).over(Window.partitionBy("Id").orderBy(begin))
-    dated = all_versions.select("*", begin.alias("valide_du"), end.alias("valide_au"))
-    return dated.where(~is_deleted(F.col("IsDeleted"))).drop("IsDeleted")
+    return without_deletions(all_versions.select("*", begin.alias("valide_du"), end.alias("valide_au")))
 
 
 def snapshot_diff(before: DataFrame, updates: DataFrame) -> DataFrame:

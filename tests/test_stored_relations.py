@@ -131,3 +131,11 @@ def test_every_dashboard_choice_equals_the_single_figures(store):
     one = dashboard.dashboard_choices(store, "2025-01-01", **dict(zip(("periode", "segment_age", "segment_revenus", "usage_bien"), some[1], strict=True)))
     assert [tuple(r) for r in one.collect()] == [some[1] + found[some[1]]]
     assert set(found) == set(product(dashboard.PERIODS, ["Tous", *dashboard.CHOICES["segment_age"]], ["Tous", *dashboard.CHOICES["segment_revenus"]], ["Tous", *dashboard.CHOICES["usage_bien"]]))
+
+
+def test_versions_and_their_periods_need_one_shuffle(spark):
+    known, updates = read(spark, "opportunites"), read(spark, "opportunites_maj")
+    dated = versions.merge_dated_versions(known, updates)
+    assert dated._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = versions.application_history(versions.merge_versions(known, updates))
+    assert_rows_equal(rows_of(versions.without_deletions(dated).toPandas()), rows_of(expected.toPandas()))
