@@ -40,6 +40,13 @@ OUTCOME_COLUMNS = {
 }
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to a fresh work folder: models read them many times."""
+    path = jobs.work_folder(df.sparkSession, name)
+    extracts.write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _month_index(ts) -> F.Column:
     return (F.year(ts) - 2000) * 12 + F.month(ts)
 
@@ -275,41 +282,50 @@ def offer_choice_model(spark: SparkSession, folder: str) -> DataFrame:
 CLUSTERS = 4
 
 
-def bank_pricing_profile(silver_offers: DataFrame) -> DataFrame:
-    """Per bank: mean spread of its nominal rate over the month's market mean,
-    for each calendar quarter and each age and income segment."""
-    offers = marts.with_profile_keys(silver_offers).where(
-        F.col("partenaire_id").isNotNull() & F.col("taux_hors_assurance").isNotNull() & F.col("mois_creation").isNotNull()
+def rate_sums(silver_offers: DataFrame) -> DataFrame:
+    """Number and sum of the nominal rates of each bank per month and borrower segments."""
+    offers = marts.with_profile_keys(silver_offers).where(F.col("partenaire_id").isNotNull() & F.col("taux_hors_assurance").isNotNull())
+    return offers.groupBy("partenaire_id", "mois_creation", "segment_age", "segment_revenus").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("taux_hors_assurance").alias("_total")
     )
-    monthly = offers.groupBy("mois_creation").agg(F.avg("taux_hors_assurance").alias("_market"))
-    spread = offers.join(monthly, "mois_creation").withColumn("_spread", F.col("taux_hors_assurance") - F.col("_market"))
-    keyed = spread.select(
+
+
+def bank_pricing_profile(sums: DataFrame) -> DataFrame:
+    """Per bank: mean spread of its nominal rate over the month's market mean,
+    for each calendar quarter and each age and income segment, from ``rate_sums``."""
+    dated = sums.where(F.col("mois_creation").isNotNull())
+    monthly = dated.groupBy("mois_creation").agg((F.sum("_total") / F.sum("_n")).alias("_market"))
+    keyed = dated.join(monthly, "mois_creation").select(
         "partenaire_id",
-        "_spread",
+        "_n",
+        (F.col("_total") - F.col("_n") * F.col("_market")).alias("_spread"),
         F.array(
             F.concat(F.lit("q"), F.year("mois_creation").cast("string"), F.lit("-"), F.quarter("mois_creation").cast("string")),
             F.concat(F.lit("age:"), F.col("segment_age")),
             F.concat(F.lit("rev:"), F.col("segment_revenus")),
         ).alias("_dims"),
-    ).select("partenaire_id", "_spread", F.explode("_dims").alias("dimension"))
+    ).select("partenaire_id", "_n", "_spread", F.explode("_dims").alias("dimension"))
     return keyed.groupBy("partenaire_id", "dimension").agg(
-        F.avg("_spread").alias("ecart_moyen"), F.count(F.lit(1)).alias("nombre_propositions")
+        (F.sum("_spread") / F.sum("_n")).alias("ecart_moyen"), F.sum("_n").alias("nombre_propositions")
     )
 
 
 def bank_rate_clusters_of(silver_offers: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    """One row per bank: its cluster, its overall spread and its offer count."""
-    profile = bank_pricing_profile(silver_offers)
+    """One row per bank: its cluster, its overall spread and its offer count.
+
+    The offers are read once, for sums per bank, month and segments; the market,
+    the profiles and the passes of k-means all start from those.
+    """
+    sums = _stored(rate_sums(silver_offers), "bank-rate-sums")
+    profile = bank_pricing_profile(sums)
     dims = sorted(r[0] for r in profile.select("dimension").distinct().collect())
     wide = profile.groupBy("partenaire_id").pivot("dimension", dims).agg(F.first("ecart_moyen")).fillna(0.0)
     assembler = VectorAssembler(inputCols=dims, outputCol="features")
     vectors = assembler.transform(wide)
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors).select("partenaire_id", F.col("cluster").cast("int").alias("cluster"))
-    overall = (
-        silver_offers.where(F.col("partenaire_id").isNotNull() & F.col("taux_hors_assurance").isNotNull())
-        .groupBy("partenaire_id")
-        .agg(F.count(F.lit(1)).alias("nombre_propositions"), F.avg("taux_hors_assurance").alias("taux_moyen"))
+    overall = sums.groupBy("partenaire_id").agg(
+        F.sum("_n").alias("nombre_propositions"), (F.sum("_total") / F.sum("_n")).alias("taux_moyen")
     )
     ranked = clustered.join(overall, "partenaire_id")
     order = Window.partitionBy("cluster")

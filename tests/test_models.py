@@ -33,3 +33,10 @@ def test_won_applications_score_higher(spark):
     losses = len(scored) - wins
     assert wins > 30 and losses > 30 and scored.probabilite.between(0, 1).all()
     assert (ranks[scored.won].sum() - wins * (wins + 1) / 2) / (wins * losses) >= 0.62
+
+
+def test_rates_are_joined_to_applications_once(spark):
+    """What is learned and returned starts from stored rows, not from the extracts again."""
+    for model in (models.bank_rate_clusters,):
+        read = model(spark, sf_dir("sf0.001")).inputFiles()
+        assert read and not [f for f in read if "propositions.parquet" in f], model.__name__
