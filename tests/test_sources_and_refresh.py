@@ -220,3 +220,12 @@ def test_dashboard_figures_from_stored_marts(spark, scratch_dir):
     assert narrowed[("funnel.total_opportunites", None)] == 1
     assert narrowed[("age.nombre_propositions", "Jeune")] == 3
     assert ("age.nombre_propositions", "Milieu de vie") not in narrowed
+
+
+def test_large_csv_extracts_are_split_into_files(spark, scratch_dir):
+    """A file with quoted line breaks is read by one task, so files must not grow with the table."""
+    rows = spark.range(10).selectExpr("cast(id as string) AS Id", "concat('a\n', id) AS Name").coalesce(1)
+    extracts.write_extract_csv(rows, f"{scratch_dir}/csv", rows_per_file=3)
+    got = extracts.csv_scan(spark, f"{scratch_dir}/csv")
+    assert len(got.inputFiles()) == 4
+    assert sorted(got.collect()) == sorted(rows.collect())
