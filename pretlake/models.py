@@ -52,9 +52,11 @@ def _month_index(ts) -> F.Column:
 
 
 def _categorical_stages(columns: list[str], prefix: str, one_hot: bool):
+    # One indexer for all columns counts their labels in a single pass.
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{prefix}{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in columns
+        StringIndexer(
+            inputCols=columns, outputCols=[f"{prefix}{c}_idx" for c in columns], handleInvalid="keep", stringOrderType="frequencyDesc"
+        )
     ]
     if not one_hot:
         return indexers, [f"{prefix}{c}_idx" for c in columns]
@@ -177,8 +179,12 @@ def _trend(train: DataFrame) -> DataFrame:
 
 
 def offer_rate_predictions(silver_offers: DataFrame) -> DataFrame:
-    """Predicted nominal rate for each offer created from 2024-10-01."""
-    offers = (
+    """Predicted nominal rate for each offer created from 2024-10-01.
+
+    The enriched offers are joined and compared once, then stored with the
+    columns that the trend and the model use.
+    """
+    offers = _stored(
         silver_offers.distinct()
         .where(F.col("taux_hors_assurance") > 0)
         .withColumns(
@@ -188,6 +194,8 @@ def offer_rate_predictions(silver_offers: DataFrame) -> DataFrame:
                 "_train": F.col("date_creation") < F.lit(RATE_CUTOFF).cast("timestamp_ntz"),
             }
         )
+        .select("proposition_id", "taux_hors_assurance", "_month", "_train", *PROFILE_CATEGORICAL, *PROFILE_NUMERIC),
+        "quoted-rates",
     )
     train = offers.where("_train")
     trend = _trend(train)

@@ -37,6 +37,6 @@ def test_won_applications_score_higher(spark):
 
 def test_rates_are_joined_to_applications_once(spark):
     """What is learned and returned starts from stored rows, not from the extracts again."""
-    for model in (models.bank_rate_clusters,):
+    for model in (models.bank_rate_clusters, models.offer_rate_model):
         read = model(spark, sf_dir("sf0.001")).inputFiles()
         assert read and not [f for f in read if "propositions.parquet" in f], model.__name__
