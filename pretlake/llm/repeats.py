@@ -42,6 +42,8 @@ _PACKED = "part int, data binary"
 _PRIME, _FACTOR = 2_147_483_647, 48_271
 #: Phrases that a task gathers before it looks for repeats among them and sends them on.
 _PHRASES_AT_ONCE = 2_000_000
+#: Text in one group at most, on average: a worker needs some thirty times as much memory for it.
+_BYTES_PER_GROUP = 12_000_000
 #: Phrases with one trigger that a task sends to the trigger's group at most.
 _PHRASES_PER_TRIGGER = 256
 
@@ -374,6 +376,11 @@ def _kept_words(data: np.ndarray, bounds: np.ndarray, words: tuple[np.ndarray, n
     return [b" ".join(text[a:b].split()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+def _groups(least: int, size: int) -> int:
+    """How many groups ``size`` bytes of text are dealt into: ``least``, or more where these would outgrow a worker."""
+    return max(least, -(-size // _BYTES_PER_GROUP))
+
+
 def without_repeats(documents: DataFrame, windows: Windows) -> DataFrame:
     """Removes every symbol that lies in a window with an earlier equal one.
 
@@ -386,9 +393,11 @@ def without_repeats(documents: DataFrame, windows: Windows) -> DataFrame:
     that repeat an id are told apart by their texts: equal ones get the same
     result, and different ones are compared as parts of one document.
     """
-    n_parts = parts(documents.sparkSession)
     rows = documents.select("doc_id", document_order().alias("doc"), "text")
-    repeated_ids = not rows.groupBy("doc").count().where("count > 1").isEmpty()
+    per_id = rows.groupBy("doc").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size"))
+    most, size = per_id.agg(F.max("n"), F.sum("size")).first()
+    repeated_ids = (most or 0) > 1
+    n_parts = _groups(parts(documents.sparkSession), size or 0)
     rows = rows.withColumn("mark", F.crc32(F.coalesce("text", F.lit(""))) if repeated_ids else F.lit(0).cast("long"))
     mixed = F.pmod(F.pmod("doc", F.lit(_PRIME)) * _FACTOR, F.lit(_PRIME))
     by_part = rows.withColumn("part", F.pmod(mixed, F.lit(n_parts)).cast("int")).groupBy("part")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from pretlake.llm import repeats
 from pretlake.llm import text_arrays as ta
 from pretlake.llm.byte_dedup import remove_repeated_passages
 from pretlake.llm.passage_dedup import remove_repeated_word_passages
@@ -110,3 +111,12 @@ def test_different_surroundings_of_a_common_passage_stay(documents):
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     assert remove_repeated_word_passages(documents([])).collect() == []
+
+
+def test_text_beyond_a_groups_share_is_dealt_into_more_groups(spark, monkeypatch):
+    assert repeats._groups(8, 6_000_000_000) * repeats._BYTES_PER_GROUP >= 6_000_000_000
+    assert repeats._groups(8, 100) == 8
+    documents = spark.createDataFrame(invented_corpus(3), "doc_id long, text string")
+    few = sorted(map(tuple, remove_repeated_passages(documents).collect()))
+    monkeypatch.setattr(repeats, "_BYTES_PER_GROUP", 500)
+    assert sorted(map(tuple, remove_repeated_passages(documents).collect())) == few
