@@ -229,3 +229,9 @@ def test_large_csv_extracts_are_split_into_files(spark, scratch_dir):
     got = extracts.csv_scan(spark, f"{scratch_dir}/csv")
     assert len(got.inputFiles()) == 4
     assert sorted(got.collect()) == sorted(rows.collect())
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace(spark.range(5), "numbers", "1")
+    assert all(".zstd." in f for f in store.read("numbers").inputFiles())
