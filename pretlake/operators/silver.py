@@ -57,40 +57,57 @@ def _attributes(applications: DataFrame, key: Column) -> DataFrame:
     return applications.select(key.alias("_app_key"), *[F.col(src).alias(f"_app_{dst}") for src, dst in schemas.OFFER_APPLICATION_ATTRIBUTES])
 
 
+#: Offers that one task joins at most, on average: it sorts them and their applications in memory.
+OFFERS_PER_TASK = 250_000
+
+
+def join_tasks(offers: int, least: int) -> int | None:
+    """How many tasks share the join of so many offers, or None where the session's ``least`` shuffle partitions do."""
+    needed = -(-offers // OFFERS_PER_TASK)
+    return needed if needed > least else None
+
+
+def _left_join(offers: DataFrame, applications: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    if tasks is not None:
+        offers, applications = offers.repartition(tasks, key), applications.repartition(tasks, "_app_key")
+    return offers.join(applications, F.col(key) == F.col("_app_key"), "left").drop("_app_key")
+
+
 def _join_key(id_column: str, spread: Column) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.when(F.col(id_column).isNull(), spread).otherwise(0).alias("spread"))
 
 
-def offers_with_application(offers: DataFrame, applications: DataFrame) -> DataFrame:
+def offers_with_application(offers: DataFrame, applications: DataFrame, tasks: int | None = None) -> DataFrame:
     """Left equi-join bringing the application attributes onto each offer.
 
     Orphan offers and offers without an application id keep null attributes;
     a repeated application id multiplies its offers. Offers without an id
     match nothing, so the second part of the join key spreads them over all
-    tasks instead of sending them to one.
+    tasks instead of sending them to one. ``tasks`` is for tables that would
+    outgrow the session's shuffle partitions (see :func:`join_tasks`).
     """
     keyed = offers.withColumn("_key", _join_key("opportunity_id", F.pmod(F.xxhash64("proposition_id"), F.lit(100_000)).cast("int")))
     attributes = _attributes(applications, _join_key("opportunity_id", F.lit(-1)))
-    return keyed.join(attributes, F.col("_key") == F.col("_app_key"), "left").drop("_key", "_app_key")
+    return _left_join(keyed, attributes, "_key", tasks).drop("_key")
 
 
-def named_offers_with_application(offers: DataFrame, applications: DataFrame) -> DataFrame:
+def named_offers_with_application(offers: DataFrame, applications: DataFrame, tasks: int | None = None) -> DataFrame:
     """The same join for offers that name an application only.
 
     It leaves the offers partitioned by application id, so what is computed per
     application afterwards needs no further shuffle.
     """
     attributes = _attributes(applications, F.col("opportunity_id"))
-    return offers.where("opportunity_id IS NOT NULL").join(attributes, F.col("opportunity_id") == F.col("_app_key"), "left").drop("_app_key")
+    return _left_join(offers.where("opportunity_id IS NOT NULL"), attributes, "opportunity_id", tasks)
 
 
-def silver_offers(offers: DataFrame, applications: DataFrame) -> DataFrame:
-    return _enriched(offers_with_application(offers, applications))
+def silver_offers(offers: DataFrame, applications: DataFrame, tasks: int | None = None) -> DataFrame:
+    return _enriched(offers_with_application(offers, applications, tasks))
 
 
-def silver_offers_of_applications(offers: DataFrame, applications: DataFrame) -> DataFrame:
+def silver_offers_of_applications(offers: DataFrame, applications: DataFrame, tasks: int | None = None) -> DataFrame:
     """Enriched offers without those that name no application, for queries per application."""
-    return _enriched(named_offers_with_application(offers, applications))
+    return _enriched(named_offers_with_application(offers, applications, tasks))
 
 
 def _enriched(joined: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from comparison import assert_rows_equal, rows_of, sf_dir
 
 from pretlake import jobs
+from pretlake.operators import silver
 
 # Jobs whose plans are checked without running them.
 PLANNED = sorted({*jobs.statements(), *jobs.MEASURE_GROUPS}) + ["amortization_schedule", "actuarial_apr", "sampled_conversion_rate",
@@ -57,6 +58,16 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     assert_rows_equal(results[0], results[1], rel=1e-12)
 
 
+@pytest.mark.parametrize("name", ["application_offer_summary", "offer_rate_spread", "silver_offers"])
+def test_more_offers_are_joined_by_more_tasks(spark, monkeypatch, name):
+    job, folder = getattr(jobs, name), sf_dir("sf0.001")
+    expected = rows_of(job(spark, folder).toPandas())
+    monkeypatch.setattr(silver, "OFFERS_PER_TASK", 50)
+    grown = job(spark, folder)
+    assert "REPARTITION_BY_NUM" in plan_text(grown)
+    assert_rows_equal(rows_of(grown.toPandas()), expected)
+
+
 def test_command_line_lists_every_job():
     from pretlake.__main__ import available_jobs
 
