@@ -71,13 +71,18 @@ def quantile_of_counts(value: str, fraction: float) -> Column:
 
 
 def application_offer_summary(silver_offers: DataFrame) -> DataFrame:
+    """Number of offers and banks, range of rates and first and last offer per application.
+
+    The sets of an application's offers and banks are small. Distinct counts
+    would copy every row and shuffle the copies.
+    """
     rate = F.col("taux_hors_assurance")
     return (
         silver_offers.where(F.col("opportunity_id").isNotNull())
         .groupBy("opportunity_id")
         .agg(
-            F.countDistinct("proposition_id").alias("nombre_offres"),
-            F.countDistinct("partenaire_id").alias("nombre_banques"),
+            F.size(F.collect_set("proposition_id")).cast("long").alias("nombre_offres"),
+            F.size(F.collect_set("partenaire_id")).cast("long").alias("nombre_banques"),
             F.min(rate).alias("taux_min"),
             F.max(rate).alias("taux_max"),
             F.min("date_creation").alias("premiere_offre"),

@@ -68,6 +68,10 @@ def test_more_offers_are_joined_by_more_tasks(spark, monkeypatch, name):
     assert_rows_equal(rows_of(grown.toPandas()), expected)
 
 
+def test_offers_are_counted_per_application_without_copies(spark):
+    assert "Expand" not in plan_text(jobs.application_offer_summary(spark, sf_dir("sf0.001")))
+
+
 def test_command_line_lists_every_job():
     from pretlake.__main__ import available_jobs
 
