@@ -66,6 +66,22 @@ def test_catalog_names_show_the_latest_refresh_and_erasure_reaches_every_table(s
     assert shown["source", "raw_opportunites"] == sizes["raw_opportunites"].lignes_apres
 
 
+def test_erasure_leaves_what_a_refresh_of_the_other_rows_gives(spark, scratch_dir):
+    apps, offers = read(spark, "opportunites"), read(spark, "propositions")
+    gone = offers.join(apps, F.col("Opportunity__c") == apps["Id"]).select(apps["Id"]).first().Id
+    # Made up: an offer to another application whose own id equals the erased application's.
+    namesake = offers.where(F.col("Opportunity__c") != gone).limit(1).withColumn("Id", F.lit(gone))
+    offers = offers.unionByName(namesake)
+    updates = apps.where(F.col("Id") == gone).limit(1).withColumns({"LastModifiedDate": F.lit("2030-01-01 00:00:00"), "IsDeleted": F.lit("true")})
+    erased, fresh = TableStore(spark, f"{scratch_dir}/erased"), TableStore(spark, f"{scratch_dir}/fresh")
+    refresh.refresh_from_extracts(erased, apps, offers, LOADED)
+    refresh.erase_deleted_applications(erased, updates, LOADED)
+    others = offers.where(F.col("Opportunity__c").isNull() | (F.col("Opportunity__c") != gone))
+    refresh.refresh_from_extracts(fresh, apps.where(F.col("Id") != gone), others, LOADED)
+    for name in refresh.CATALOG:
+        assert_rows_equal(rows_of(erased.read(name).toPandas()), rows_of(fresh.read(name).toPandas()))
+
+
 def test_reconciliation_notices_a_damaged_quarantine(spark, store):
     assert all(r.ok for r in refresh.mart_reconciliation(store).collect())
     quarantine = store.read(refresh.QUARANTINE_APPLICATIONS)
