@@ -173,3 +173,20 @@ def test_file_with_other_headers_stops_the_stream(spark, scratch_dir):
     deliver(offers, schemas.OFFER_HEADERS[::-1], source, 1)
     with pytest.raises(StreamingQueryException):
         extract_streams.ingest_offer_files(spark, source, os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "cp"))
+
+
+def state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "state", "0")))
+
+
+def test_larger_files_spread_current_offers_over_more_tasks(spark, scratch_dir, monkeypatch):
+    offers = extracts.extract_table(spark, sf_dir(FOLDER), "propositions")
+    source, checkpoint = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "cp")
+    deliver(offers, schemas.OFFER_HEADERS, source, 2)
+    least = int(spark.conf.get(extract_streams.SHUFFLE_PARTITIONS))
+    size = sum(os.path.getsize(os.path.join(source, f)) for f in os.listdir(source) if f.endswith(".csv"))
+    monkeypatch.setattr(extract_streams, "FILE_BYTES_PER_TASK", size // (least + 3) + 1)
+    got = extract_streams.current_offers(spark, source, TableStore(spark, os.path.join(scratch_dir, "tables")), checkpoint)
+    assert state_partitions(checkpoint) == least + 3
+    assert int(spark.conf.get(extract_streams.SHUFFLE_PARTITIONS)) == least
+    assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.dedupe_offers(spark, sf_dir(FOLDER)).toPandas()))
