@@ -190,3 +190,16 @@ def test_larger_files_spread_current_offers_over_more_tasks(spark, scratch_dir,
     assert state_partitions(checkpoint) == least + 3
     assert int(spark.conf.get(extract_streams.SHUFFLE_PARTITIONS)) == least
     assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.dedupe_offers(spark, sf_dir(FOLDER)).toPandas()))
+
+
+def test_larger_files_spread_the_bank_scorecard_over_more_tasks(spark, scratch_dir, monkeypatch):
+    offers, apps = (extracts.extract_table(spark, sf_dir(FOLDER), name) for name in ("propositions", "opportunites"))
+    source, checkpoint = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "cp")
+    deliver(offers, schemas.OFFER_HEADERS, source, 2)
+    least = int(spark.conf.get(extract_streams.SHUFFLE_PARTITIONS))
+    size = sum(os.path.getsize(os.path.join(source, f)) for f in os.listdir(source) if f.endswith(".csv"))
+    monkeypatch.setattr(extract_streams, "FILE_BYTES_PER_TASK", size // (least + 3) + 1)
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    got = extract_streams.bank_scorecard(spark, source, apps, store, checkpoint, DEFAULT_LOAD_TIME)
+    assert state_partitions(checkpoint) == least + 3
+    assert_rows_equal(rows_of(got.toPandas()), rows_of(jobs.bank_metrics(spark, sf_dir(FOLDER)).toPandas()))
