@@ -169,23 +169,43 @@ def with_profile_keys(silver_offers: DataFrame) -> DataFrame:
 def rates_by_profile(silver_offers: DataFrame) -> DataFrame:
     """Nominal-rate distribution per borrower profile.
 
-    The three exact quartiles come from one ``percentile`` aggregate with an
-    array of fractions, so each group keeps a single value-to-count buffer
-    (its size follows the number of distinct quoted rates, which is small).
+    Offers are first counted per profile and rate, and applications and banks
+    listed once per profile, by one aggregation over plain numbers. The exact
+    quartiles then come from the counted rates: beside a distinct count they
+    would be built for every application and merged.
     """
-    rate = F.col("taux_hors_assurance")
-    agg = with_profile_keys(silver_offers).groupBy(*PROFILE_KEYS).agg(
-        F.avg(rate).alias("taux_moyen_hors_assurance"),
+    part = F.col("_part")
+    quoted = part == "rate"
+    insurance = F.when(quoted, F.col("taux_assurance"))
+    counted = (
+        with_profile_keys(silver_offers)
+        .withColumn("_part", F.explode(F.array(F.lit("rate"), F.lit("application"), F.lit("bank"))))
+        .groupBy(
+            *PROFILE_KEYS,
+            F.when(quoted, F.col("taux_hors_assurance")).alias("_rate"),
+            F.when(part == "application", F.col("opportunity_id")).alias("_application"),
+            F.when(part == "bank", F.col("partenaire_id")).alias("_bank"),
+        )
+        .agg(
+            F.count_if(quoted).alias("_offers"),
+            F.sum(insurance).alias("_insurance_sum"),
+            F.count(insurance).alias("_insured"),
+            F.max("date_creation").alias("_last"),
+            F.max(rules.load_time_key(F.col(schemas.LOADED_AT))).alias("_loaded"),
+        )
+    )
+    rate, offers = F.col("_rate"), F.col("_offers")
+    agg = counted.groupBy(*PROFILE_KEYS).agg(
+        F.try_divide(F.sum(rate * offers), F.sum(F.when(rate.isNotNull(), offers))).alias("taux_moyen_hors_assurance"),
         F.min(rate).alias("taux_min_hors_assurance"),
         F.max(rate).alias("taux_max_hors_assurance"),
-        F.percentile(rate, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.avg("taux_assurance").alias("taux_moyen_assurance"),
-        F.count(F.lit(1)).alias("nombre_propositions"),
-        F.countDistinct("opportunity_id").alias("nombre_opportunites"),
-        # Banks are few, so a set of them is small; a second distinct count would copy every row.
-        F.size(F.collect_set("partenaire_id")).cast("long").alias("nombre_banques"),
-        F.max("date_creation").alias("derniere_date_proposition"),
-        rules.latest_load_time(F.col(schemas.LOADED_AT)).alias("derniere_mise_a_jour"),
+        F.percentile(rate, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), offers).alias("_q"),
+        F.try_divide(F.sum("_insurance_sum"), F.sum("_insured")).alias("taux_moyen_assurance"),
+        F.sum(offers).alias("nombre_propositions"),
+        F.count("_application").alias("nombre_opportunites"),
+        F.count("_bank").alias("nombre_banques"),
+        F.max("_last").alias("derniere_date_proposition"),
+        rules.load_time_text(F.max("_loaded")).alias("derniere_mise_a_jour"),
     )
     return agg.select(
         *PROFILE_KEYS,

@@ -72,6 +72,13 @@ def test_offers_are_counted_per_application_without_copies(spark):
     assert "Expand" not in plan_text(jobs.application_offer_summary(spark, sf_dir("sf0.001")))
 
 
+def test_quartiles_are_not_built_per_application(spark):
+    text = plan_text(jobs.rates_by_profile(spark, sf_dir("sf0.001")))
+    partial = [line for line in text.splitlines() if "partial_percentile" in line]
+    assert partial
+    assert not any("opportunity_id" in line for line in partial)
+
+
 def test_command_line_lists_every_job():
     from pretlake.__main__ import available_jobs
 
